@@ -126,3 +126,375 @@ def innings_runs_all_deliveries(spark: SparkSession, data_dir: str) -> DataFrame
 
 def running_totals_per_ball(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.running_totals_per_ball(read_table(spark, data_dir, "ball_by_ball"))
+
+
+# ---- enrichment ----------------------------------------------------------
+
+
+def enrich_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Legal deliveries with running totals and high-impact flag, as view ``ball_by_ball``."""
+    from crease.operators.enrich import enrich_deliveries as enrich
+
+    df = enrich(read_table(spark, data_dir, "ball_by_ball"))
+    df.createOrReplaceTempView("ball_by_ball")
+    return df
+
+
+def enrich_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matches with date parts, margin band and toss flag, as view ``match``."""
+    from crease.operators.enrich import enrich_matches as enrich
+
+    df = enrich(read_table(spark, data_dir, "matches"))
+    df.createOrReplaceTempView("match")
+    return df
+
+
+def enrich_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Players with clean names, defaults and batting style, as view ``player``."""
+    from crease.operators.enrich import enrich_players as enrich
+
+    df = enrich(read_table(spark, data_dir, "players"))
+    df.createOrReplaceTempView("player")
+    return df
+
+
+def enrich_appearances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Appearances with veteran status and years since season, as view ``player_match``."""
+    from crease.operators.enrich import enrich_appearances as enrich
+
+    df = enrich(read_table(spark, data_dir, "player_match"))
+    df.createOrReplaceTempView("player_match")
+    return df
+
+
+def batting_style_ignore_case(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every player with clean name, filled hand and case-insensitive style."""
+    from crease.operators.enrich import enrich_players as enrich
+
+    return enrich(read_table(spark, data_dir, "players"), ignore_case=True).select(
+        "player_id", "player_name", "batting_hand", "batting_style"
+    )
+
+
+def years_since_first_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    from crease.plans.seasons import years_since_first_season as report
+
+    return report(read_table(spark, data_dir, "player_match"))
+
+
+# ---- scorecards ----------------------------------------------------------
+
+
+def batting_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    from crease.plans.scorecards import batting_scorecard as report
+
+    return report(read_table(spark, data_dir, "ball_by_ball"))
+
+
+def bowling_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    from crease.plans.scorecards import bowling_scorecard as report
+
+    return report(read_table(spark, data_dir, "ball_by_ball"))
+
+
+def innings_over_progression(spark: SparkSession, data_dir: str) -> DataFrame:
+    from crease.plans.scorecards import innings_over_progression as report
+
+    return report(read_table(spark, data_dir, "ball_by_ball"))
+
+
+def high_impact_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    from crease.plans.scorecards import high_impact_summary as report
+
+    return report(read_table(spark, data_dir, "ball_by_ball"))
+
+
+def batter_bowler_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
+    from crease.plans.scorecards import batter_bowler_matchups as report
+
+    return report(read_table(spark, data_dir, "ball_by_ball"))
+
+
+def partnerships(spark: SparkSession, data_dir: str) -> DataFrame:
+    from crease.plans.scorecards import partnerships as report
+
+    return report(read_table(spark, data_dir, "ball_by_ball"))
+
+
+# ---- seasons -------------------------------------------------------------
+
+
+def _bm(spark: SparkSession, data_dir: str):
+    return read_table(spark, data_dir, "ball_by_ball"), read_table(spark, data_dir, "matches")
+
+
+def season_bowling_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    from crease.plans.seasons import season_bowling_leaders as report
+
+    return report(*_bm(spark, data_dir))
+
+
+def phase_run_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    from crease.plans.seasons import phase_run_rates as report
+
+    return report(*_bm(spark, data_dir))
+
+
+def dismissal_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from crease.plans.seasons import dismissal_type_counts as report
+
+    return report(*_bm(spark, data_dir))
+
+
+def extras_conceded_by_team(spark: SparkSession, data_dir: str) -> DataFrame:
+    from crease.plans.seasons import extras_conceded_by_team as report
+
+    return report(*_bm(spark, data_dir))
+
+
+def boundary_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from crease.plans.seasons import boundary_counts as report
+
+    return report(*_bm(spark, data_dir))
+
+
+def runs_pivot_by_over(spark: SparkSession, data_dir: str) -> DataFrame:
+    from crease.plans.seasons import runs_pivot_by_over as report
+
+    return report(*_bm(spark, data_dir))
+
+
+def season_team_runs_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    from crease.plans.seasons import season_team_runs_rollup as report
+
+    return report(*_bm(spark, data_dir))
+
+
+def veteran_batting_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    from crease.plans.seasons import veteran_batting_comparison as report
+
+    t = _t(spark, data_dir)
+    return report(t.deliveries, t.appearances)
+
+
+def batting_hand_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    from crease.plans.seasons import batting_hand_comparison as report
+
+    t = _t(spark, data_dir)
+    return report(t.deliveries, t.appearances, t.players)
+
+
+def player_career_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    from crease.plans.seasons import player_career_span as report
+
+    return report(read_table(spark, data_dir, "player_match"))
+
+
+# ---- teams and matches ---------------------------------------------------
+
+
+def head_to_head_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    from crease.plans.teams import head_to_head_records as report
+
+    return report(read_table(spark, data_dir, "matches"))
+
+
+def team_season_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    from crease.plans.teams import team_season_standings as report
+
+    return report(read_table(spark, data_dir, "matches"))
+
+
+def toss_decision_by_venue(spark: SparkSession, data_dir: str) -> DataFrame:
+    from crease.plans.teams import toss_decision_by_venue as report
+
+    return report(read_table(spark, data_dir, "matches"))
+
+
+def batting_first_win_share_by_venue(spark: SparkSession, data_dir: str) -> DataFrame:
+    from crease.plans.teams import batting_first_win_share_by_venue as report
+
+    return report(read_table(spark, data_dir, "matches"))
+
+
+def captain_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    from crease.plans.teams import captain_records as report
+
+    return report(read_table(spark, data_dir, "player_match"), read_table(spark, data_dir, "matches"))
+
+
+def man_of_match_awards(spark: SparkSession, data_dir: str) -> DataFrame:
+    from crease.plans.teams import man_of_match_awards as report
+
+    return report(read_table(spark, data_dir, "matches"))
+
+
+def monthly_match_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    from crease.plans.teams import monthly_match_calendar as report
+
+    return report(read_table(spark, data_dir, "matches"))
+
+
+def win_margin_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    from crease.plans.teams import win_margin_distribution as report
+
+    return report(read_table(spark, data_dir, "matches"))
+
+
+def team_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    from crease.plans.teams import team_name_variants as report
+
+    t = _t(spark, data_dir)
+    return report(t.teams, t.matches, t.appearances, t.deliveries)
+
+
+# ---- data quality --------------------------------------------------------
+
+
+def deduplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the de-duplicated delivery table under the shared folder and read it back."""
+    from crease.plans.quality import write_deduplicated_deliveries
+    from crease.session import new_output_dir
+
+    path = write_deduplicated_deliveries(
+        read_table(spark, data_dir, "ball_by_ball"), new_output_dir(spark, "deduplicated_deliveries")
+    )
+    return read_parquet(spark, path)
+
+
+def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    from crease.sources.schemas import DELIVERY_SCHEMA
+
+    return spark.read.schema(DELIVERY_SCHEMA).parquet(path)
+
+
+def delivery_key_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    from crease.plans.quality import delivery_key_repeats as report
+
+    return report(read_table(spark, data_dir, "ball_by_ball"))
+
+
+def duplicate_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    from crease.plans.quality import duplicate_dimension_keys as report
+
+    t = _t(spark, data_dir)
+    return report(t.matches, t.appearances, t.players)
+
+
+def merged_player_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    from crease.plans.quality import merged_player_names as report
+
+    return report(read_table(spark, data_dir, "players"))
+
+
+def orphan_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    from crease.plans.quality import orphan_deliveries as report
+
+    t = _t(spark, data_dir)
+    return report(t.deliveries, t.matches, t.appearances)
+
+
+def orphan_appearances(spark: SparkSession, data_dir: str) -> DataFrame:
+    from crease.plans.quality import orphan_appearances as report
+
+    t = _t(spark, data_dir)
+    return report(t.appearances, t.players, t.matches)
+
+
+def match_result_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    from crease.plans.quality import match_result_consistency as report
+
+    return report(read_table(spark, data_dir, "matches"))
+
+
+def quarantine_bad_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split deliveries into clean and quarantine tables; return the quarantine."""
+    from crease.plans.quality import write_quarantine_split
+    from crease.session import new_output_dir
+    from crease.sources.schemas import DELIVERY_COLUMNS
+
+    _, quarantine = write_quarantine_split(
+        read_table(spark, data_dir, "ball_by_ball"), new_output_dir(spark, "quarantine_split")
+    )
+    df = spark.read.parquet(quarantine)
+    return df.select(*DELIVERY_COLUMNS, "reason")
+
+
+# ---- analytics -----------------------------------------------------------
+
+
+def approx_distinct_batters_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    from crease.plans.analytics import approx_distinct_batters_by_season as report
+
+    return report(*_bm(spark, data_dir))
+
+
+def approx_innings_total_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    from crease.plans.analytics import approx_innings_total_quantiles as report
+
+    return report(*_bm(spark, data_dir))
+
+
+def innings_total_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    from crease.plans.analytics import innings_total_regression as report
+
+    return report(read_table(spark, data_dir, "ball_by_ball"))
+
+
+def teammate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    from crease.plans.analytics import teammate_components as report
+
+    return report(read_table(spark, data_dir, "player_match"))
+
+
+def match_winner_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    from crease.plans.analytics import match_winner_classifier as report
+
+    b, m = _bm(spark, data_dir)
+    return report(m, b)
+
+
+# ---- streaming -------------------------------------------------------------
+
+
+def _feed(spark: SparkSession, data_dir: str):
+    from crease.streaming.feeds import read_feed
+
+    return read_feed(spark, data_dir, file_glob="ball_by_ball.parquet")
+
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    from crease.session import new_output_dir
+
+    base = new_output_dir(spark, name)
+    return f"{base}/result", f"{base}/checkpoint"
+
+
+def stream_innings_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the innings stream over the delivery table's file(s) to the end."""
+    from crease.streaming.feeds import stream_innings_totals as job
+
+    return job(spark, _feed(spark, data_dir), *_stream_dirs(spark, "stream_innings_totals"))
+
+
+def stream_over_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    from crease.streaming.feeds import stream_over_summaries as job
+
+    return job(spark, _feed(spark, data_dir), *_stream_dirs(spark, "stream_over_summaries"))
+
+
+def stream_batter_season_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    from crease.streaming.feeds import stream_batter_season_runs as job
+
+    return job(
+        spark,
+        _feed(spark, data_dir),
+        read_table(spark, data_dir, "matches"),
+        *_stream_dirs(spark, "stream_batter_season_runs"),
+    )
+
+
+def stream_legal_deliveries_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    from crease.streaming.feeds import stream_legal_deliveries_sink as job
+
+    return job(spark, _feed(spark, data_dir), *_stream_dirs(spark, "stream_legal_deliveries_sink"))

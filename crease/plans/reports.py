@@ -396,7 +396,7 @@ HAVING COUNT(*) > 120
 
 
 POWERPLAY_ECONOMY_SQL = _economy_sql("b.over_id <= 6", "COUNT(b.bowler_wicket)")
-POWERPLAY_ECONOMY_TRUE_WICKETS_SQL = _economy_sql("b.over_id <= 6", "COUNT_IF(b.bowler_wicket)")
+POWERPLAY_ECONOMY_TRUE_WICKETS_SQL = _economy_sql("b.over_id <= 6", "COUNT(*) FILTER (WHERE b.bowler_wicket)")
 DEATH_OVERS_ECONOMY_SQL = _economy_sql("b.over_id BETWEEN 16 AND 20", "COUNT(b.bowler_wicket)")
 
 POWERPLAY_ECONOMY_TOP5_SQL = f"""
@@ -425,13 +425,13 @@ SELECT toss_winner, match_outcome, COUNT(*) AS matches FROM ({TOSS_OUTCOMES_SQL}
 
 TEAM_TOSS_PERFORMANCE_SQL = """
 SELECT team1, COUNT(*) AS matches_played,
-       CAST(COUNT_IF(toss_winner = match_winner) AS BIGINT) AS wins_after_toss
+       CAST(COUNT(*) FILTER (WHERE toss_winner = match_winner) AS BIGINT) AS wins_after_toss
 FROM matches WHERE toss_winner = team1 GROUP BY team1
 """
 
 TOSS_PERFORMANCE_EITHER_SIDE_SQL = """
 SELECT toss_winner, COUNT(*) AS matches_played,
-       CAST(COUNT_IF(toss_winner = match_winner) AS BIGINT) AS wins_after_toss
+       CAST(COUNT(*) FILTER (WHERE toss_winner = match_winner) AS BIGINT) AS wins_after_toss
 FROM matches GROUP BY toss_winner
 """
 
