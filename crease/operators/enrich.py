@@ -225,3 +225,55 @@ def enrich_appearances(
 ) -> DataFrame:
     """Appearances with veteran status and years since season added."""
     return years_since_season(classify_veterans(pm), as_of, from_debut)
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB) over the raw tables
+# --------------------------------------------------------------------------
+
+ENRICH_DELIVERIES_SQL = """
+SELECT *,
+       CAST(SUM(runs_scored) OVER (PARTITION BY match_id, innings_no ORDER BY over_id ASC NULLS FIRST
+            RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS running_total_runs,
+       COALESCE(runs_scored + extra_runs > 6, FALSE) OR COALESCE(bowler_wicket, FALSE) AS high_impact
+FROM ball_by_ball WHERE wides = 0 AND noballs = 0
+"""
+
+ENRICH_MATCHES_SQL = """
+SELECT *, CAST(year(match_date) AS INTEGER) AS year, CAST(month(match_date) AS INTEGER) AS month,
+       CAST(day(match_date) AS INTEGER) AS day,
+       CASE WHEN win_margin >= 100 THEN 'High' WHEN win_margin >= 50 AND win_margin < 100 THEN 'Medium'
+            ELSE 'Low' END AS win_margin_category,
+       CASE WHEN toss_winner = match_winner THEN 'Yes' ELSE 'No' END AS toss_match_winner
+FROM matches
+"""
+
+ENRICH_PLAYERS_SQL = """
+SELECT player_sk, player_id, lower(regexp_replace(player_name, '[^a-zA-Z0-9]', '', 'g')) AS player_name,
+       dob, COALESCE(batting_hand, 'unknown') AS batting_hand,
+       COALESCE(bowling_skill, 'unknown') AS bowling_skill, country_name,
+       CASE WHEN contains(COALESCE(batting_hand, 'unknown'), 'left') THEN 'Left-Handed'
+            ELSE 'Right-Handed' END AS batting_style
+FROM players
+"""
+
+ENRICH_APPEARANCES_SQL = """
+SELECT *, CASE WHEN age_as_on_match >= 35 THEN 'Veteran' ELSE 'Non-Veteran' END AS veteran_status,
+       CAST(year(current_date) - season_year AS INTEGER) AS years_since_debut
+FROM player_match
+"""
+
+BATTING_STYLE_IGNORE_CASE_SQL = """
+SELECT player_id, lower(regexp_replace(player_name, '[^a-zA-Z0-9]', '', 'g')) AS player_name,
+       COALESCE(batting_hand, 'unknown') AS batting_hand,
+       CASE WHEN contains(lower(COALESCE(batting_hand, 'unknown')), 'left') THEN 'Left-Handed'
+            ELSE 'Right-Handed' END AS batting_style
+FROM players
+"""
+
+YEARS_SINCE_FIRST_SEASON_SQL = """
+SELECT player_match_sk, match_id, player_id, season_year,
+       CAST(year(current_date) - MIN(season_year) OVER (PARTITION BY player_id) AS INTEGER)
+         AS years_since_debut
+FROM player_match
+"""

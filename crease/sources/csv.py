@@ -92,7 +92,7 @@ def _convert_cell(raw: Column, data_type) -> Column:
         )
     elif isinstance(data_type, DateType):
         value = F.when(
-            text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(text, F.lit("yyyy-MM-dd"))
+            text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(text, "yyyy-MM-dd")
         )
     elif isinstance(data_type, DecimalType):
         value = text.try_cast(data_type)
