@@ -498,3 +498,9 @@ def stream_legal_deliveries_sink(spark: SparkSession, data_dir: str) -> DataFram
     from crease.streaming.feeds import stream_legal_deliveries_sink as job
 
     return job(spark, _feed(spark, data_dir), *_stream_dirs(spark, "stream_legal_deliveries_sink"))
+
+
+def team_elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    from crease.plans.analytics import team_elo_ratings as report
+
+    return report(read_table(spark, data_dir, "matches"))

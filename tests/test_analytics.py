@@ -145,3 +145,39 @@ def test_partnerships_match_brute_force(spark, data_root):
     got = {(r.match_id, r.innings_no, r.wicket, r.batter_a, r.batter_b): (r.runs, r.balls)
            for r in partnerships(b).collect()}
     assert got == brute_force_partnerships(rows)
+
+
+def brute_force_elo(rows):
+    ratings, played = {}, {}
+    for r in sorted(rows, key=lambda r: (r.match_date, r.match_id, r.match_sk)):
+        rw, rl = ratings.get(r.winner, 1500.0), ratings.get(r.loser, 1500.0)
+        change = 20.0 * (1.0 - 1.0 / (1.0 + 10.0 ** ((rl - rw) / 400.0)))
+        ratings[r.winner], ratings[r.loser] = rw + change, rl - change
+        for team in {r.winner, r.loser}:
+            played[team] = played.get(team, 0) + 1
+    return {t: (ratings[t], played[t]) for t in ratings}
+
+
+@pytest.mark.parametrize("block_size", [250_000, 40])
+def test_elo_matches_sequential_brute_force(spark, sf_dir, block_size):
+    m = read_table(spark, sf_dir, "matches")
+    expected = brute_force_elo(analytics.rated_matches(m).collect())
+    got = {r.team: (r.rating, r.matches) for r in analytics.team_elo_ratings(m, block_size=block_size).collect()}
+    assert set(got) == set(expected)
+    for team, (rating, n) in expected.items():
+        assert got[team][1] == n
+        assert got[team][0] == pytest.approx(rating, abs=1e-9)
+
+
+def test_elo_counts_each_copy_once_and_skips_unrated(spark):
+    # Made-up matches: a repeated row, a winner naming neither team, no date.
+    from crease.sources.schemas import MATCH_SCHEMA
+
+    cols = ["match_sk", "match_id", "team1", "team2", "match_date", "match_winner"]
+    d = golden.D
+    rows = [(1, 1, "A", "B ", d("2020-01-01"), "a"), (1, 1, "A", "B ", d("2020-01-01"), "a"),
+            (2, 2, "A", "C", d("2020-01-02"), "X"), (3, 3, "B", "C", None, "B"),
+            (4, 4, "C", "B", d("2020-01-03"), None)]
+    m = golden.frame(spark, MATCH_SCHEMA, cols, rows)
+    got = {r.team: (round(r.rating, 6), r.matches) for r in analytics.team_elo_ratings(m).collect()}
+    assert got == {"a": (1510.0, 1), "b": (1490.0, 1)}
