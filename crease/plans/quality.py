@@ -57,13 +57,22 @@ def delivery_key_repeats(b: DataFrame) -> DataFrame:
     """Delivery positions held by more than one row (NULL equals NULL).
 
     ``distinct_rows = 1`` marks exact repeats; more means conflicting
-    records for one position.
+    records for one position.  Repeated positions are found on the four key
+    columns alone (a narrow aggregate); only rows at those positions are
+    then compared in full, so the wide 48-column aggregation sees a few
+    percent of the table instead of all of it.  The repeated keys are
+    broadcast only when adaptive execution measures them small.
     """
-    return (
-        _versions_per_key(b.select(*DELIVERY_COLUMNS), DELIVERY_KEY)
-        .filter(F.col("rows") > 1)
-        .withColumnRenamed("versions", "distinct_rows")
+    rows = b.select(*DELIVERY_COLUMNS)
+    repeated = (
+        rows.groupBy(*DELIVERY_KEY)
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .filter(F.col("_rows") > 1)
+        .select(*[F.col(k).alias(f"_{k}") for k in DELIVERY_KEY])
     )
+    on = [rows[k].eqNullSafe(repeated[f"_{k}"]) for k in DELIVERY_KEY]
+    at_repeats = rows.join(repeated, on, "left_semi")
+    return _versions_per_key(at_repeats, DELIVERY_KEY).withColumnRenamed("versions", "distinct_rows")
 
 
 def duplicate_dimension_keys(m: DataFrame, pm: DataFrame, p: DataFrame) -> DataFrame:
