@@ -110,24 +110,21 @@ def boundary_counts(b: DataFrame, m: DataFrame) -> DataFrame:
 def runs_pivot_by_over(b: DataFrame, m: DataFrame) -> DataFrame:
     """Runs per batting team and season, one column per over 1 to 20.
 
-    The pivot lists its values, so Spark needs no extra pass to discover
-    them; a team without a row for an over gets 0.
+    The pivot over the twenty known overs is done as twenty conditional
+    sums in the per-match aggregate, so each match contributes one row per
+    batting team (not one per over) to the join with the match table; a
+    team without a row for an over gets 0.
     """
+    r = runs_with_extras()
     per_match = _per_match(
         b.filter(F.col("over_id").between(1, 20)),
-        ["team_batting", "over_id"],
-        {"r": F.sum(runs_with_extras())},
+        ["team_batting"],
+        {f"_o{o}": F.sum(F.when(F.col("over_id") == o, r)) for o in OVERS},
     )
-    pivoted = (
+    return (
         _with_season(per_match, m)
         .groupBy("season_year", team_key("team_batting").alias("team"))
-        .pivot("over_id", OVERS)
-        .agg(F.sum("r"))
-    )
-    return pivoted.select(
-        "season_year",
-        "team",
-        *[F.coalesce(F.col(str(o)), F.lit(0)).cast("bigint").alias(f"over_{o}") for o in OVERS],
+        .agg(*[F.coalesce(F.sum(f"_o{o}"), F.lit(0)).cast("bigint").alias(f"over_{o}") for o in OVERS])
     )
 
 
