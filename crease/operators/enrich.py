@@ -176,23 +176,33 @@ def label_toss_outcome(m: DataFrame) -> DataFrame:
 def running_total_runs(b: DataFrame, per_ball: bool = False) -> DataFrame:
     """Add bigint ``running_total_runs`` within each match innings.
 
-    The frame is ``RANGE UNBOUNDED PRECEDING .. CURRENT ROW`` ordered by
-    ``over_id`` (NULLs first), so all balls of an over share the total
-    through the end of that over.  ``per_ball=True`` also orders by
-    ``ball_id``; rows at the same position still share a total, because the
-    table has no unique delivery key and a ROWS frame would be
-    nondeterministic.  The window partition is one innings, which is
-    naturally bounded in size.
+    The total runs through the end of the row's over, ordered by
+    ``over_id`` with NULLs first, so all balls of an over share it (a RANGE
+    frame).  ``per_ball=True`` orders by ``ball_id`` too; rows at the same
+    position still share a total, because the table has no unique delivery
+    key and a ROWS frame would be nondeterministic.
+
+    Runs are first summed per position (a partial aggregate, so even an
+    innings with a huge number of rows shrinks to one row per over), the
+    running sum is a window over those few rows per innings, and the totals
+    are joined back to every delivery on the position with NULL-safe
+    equality.  No task ever has to sort all deliveries of an innings, and a
+    very large position is split by adaptive skew handling of the join.
     """
-    order = [F.col("over_id").asc_nulls_first()]
-    if per_ball:
-        order.append(F.col("ball_id").asc_nulls_first())
+    position = ["over_id", "ball_id"] if per_ball else ["over_id"]
+    keys = ["match_id", "innings_no", *position]
+    per_position = b.groupBy(*keys).agg(F.sum("runs_scored").alias("_position_runs"))
     w = (
         Window.partitionBy("match_id", "innings_no")
-        .orderBy(*order)
+        .orderBy(*[F.col(c).asc_nulls_first() for c in position])
         .rangeBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    return b.withColumn("running_total_runs", F.sum("runs_scored").over(w))
+    totals = per_position.select(
+        *[F.col(k).alias(f"_rt_{k}") for k in keys],
+        F.sum("_position_runs").over(w).alias("running_total_runs"),
+    )
+    on = [b[k].eqNullSafe(totals[f"_rt_{k}"]) for k in keys]
+    return b.join(totals, on, "left").drop(*[f"_rt_{k}" for k in keys])
 
 
 # --------------------------------------------------------------------------

@@ -136,28 +136,35 @@ def partnerships(b: DataFrame) -> DataFrame:
     retirement, say) yields one row per pair.  ``runs`` includes extras,
     ``balls`` counts legal deliveries.
 
-    Both windows partition by the innings (the second by position within
-    it), so one shuffle on ``(match_id, innings_no)`` serves them.
+    Dismissals are first counted per position (a partial aggregate), the
+    wickets fallen before each position come from a window over those few
+    rows per innings, and the count is joined back to the deliveries on the
+    position with NULL-safe equality; no task sorts a whole innings.
     """
-    innings = ["match_id", "innings_no"]
-    order = [F.col("over_id").asc_nulls_first(), F.col("ball_id").asc_nulls_first()]
-    through = (
-        Window.partitionBy(*innings)
-        .orderBy(*order)
-        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    keys = ["match_id", "innings_no", "over_id", "ball_id"]
+    per_position = b.groupBy(*keys).agg(F.count("player_out").alias("_outs"))
+    w = (
+        Window.partitionBy("match_id", "innings_no")
+        .orderBy(F.col("over_id").asc_nulls_first(), F.col("ball_id").asc_nulls_first())
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    fallen = per_position.select(
+        *[F.col(k).alias(f"_p_{k}") for k in keys],
+        (F.coalesce(F.sum("_outs").over(w), F.lit(0)) + 1).cast("int").alias("wicket"),
     )
-    at_position = Window.partitionBy(*innings, "over_id", "ball_id")
-    out = F.col("player_out").isNotNull().cast("int")
+    on = [b[k].eqNullSafe(fallen[f"_p_{k}"]) for k in keys]
     return (
-        b.select(
-            *innings,
-            (F.sum(out).over(through) - F.sum(out).over(at_position) + 1).cast("int").alias("wicket"),
+        b.join(fallen, on, "left")
+        .select(
+            "match_id",
+            "innings_no",
+            "wicket",
             F.least("striker", "non_striker").alias("batter_a"),
             F.greatest("striker", "non_striker").alias("batter_b"),
             runs_with_extras().alias("_runs"),
             is_legal().alias("_legal"),
         )
-        .groupBy(*innings, "wicket", "batter_a", "batter_b")
+        .groupBy("match_id", "innings_no", "wicket", "batter_a", "batter_b")
         .agg(F.sum("_runs").alias("runs"), count_where(F.col("_legal")).alias("balls"))
     )
 
