@@ -130,10 +130,23 @@ def merged_player_names(p: DataFrame) -> DataFrame:
 
 
 def _missing(rows: DataFrame, keys: DataFrame, on: list[tuple[str, str]], label: str, cols) -> DataFrame:
-    """Rows of ``rows`` whose key has no row in ``keys`` (NULL keys never match)."""
-    right = keys.select(*[F.col(k).alias(f"_k{i}") for i, (_, k) in enumerate(on)]).distinct()
-    cond = [rows[left] == right[f"_k{i}"] for i, (left, _) in enumerate(on)]
-    return rows.join(right, cond, "left_anti").select(*cols, F.lit(label).alias("missing"))
+    """Rows of ``rows`` whose key has no row in ``keys`` (a NULL key never matches).
+
+    The check runs on distinct keys, not rows: the keys present in
+    ``rows`` (a partial aggregate, far fewer than rows) are anti-joined with
+    the dimension's keys, and only then are the rows holding a missing key
+    picked up with a NULL-safe semi join.  Missing keys are rare, so
+    adaptive execution can usually broadcast them and the rows are never
+    shuffled; if they are many, it falls back to a shuffle join.
+    """
+    left = [lk for lk, _ in on]
+    present = rows.select(*left).distinct()
+    known = keys.select(*[F.col(rk).alias(f"_k{i}") for i, (_, rk) in enumerate(on)]).distinct()
+    absent = present.join(
+        known, [present[lk] == known[f"_k{i}"] for i, lk in enumerate(left)], "left_anti"
+    ).select(*[F.col(lk).alias(f"_m{i}") for i, lk in enumerate(left)])
+    hit = [rows[lk].eqNullSafe(absent[f"_m{i}"]) for i, lk in enumerate(left)]
+    return rows.join(absent, hit, "left_semi").select(*cols, F.lit(label).alias("missing"))
 
 
 def orphan_deliveries(b: DataFrame, m: DataFrame, pm: DataFrame) -> DataFrame:
