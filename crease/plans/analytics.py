@@ -99,9 +99,12 @@ def innings_total_regression(b: DataFrame, powerplay_last_over: int = 6) -> Data
     slope = F.when(sxx != 0, sxy.cast("double") / sxx.cast("double"))
     mean_x = F.col("sx").cast("double") / F.col("n").cast("double")
     mean_y = F.col("sy").cast("double") / F.col("n").cast("double")
-    r2 = F.when((sxx != 0) & (syy != 0), (sxy.cast("double") * sxy.cast("double")) / (sxx.cast("double") * syy.cast("double")))
+    sxy_d, sxx_d, syy_d = sxy.cast("double"), sxx.cast("double"), syy.cast("double")
+    r2 = F.when((sxx != 0) & (syy != 0), (sxy_d * sxy_d) / (sxx_d * syy_d))
     return sums.select(
-        F.when(F.col("n") > 0, F.when(sxx != 0, mean_y - slope * mean_x).otherwise(mean_y)).alias("intercept"),
+        F.when(F.col("n") > 0, F.when(sxx != 0, mean_y - slope * mean_x).otherwise(mean_y)).alias(
+            "intercept"
+        ),
         slope.alias("slope"),
         r2.alias("r2"),
         F.col("n").cast("bigint").alias("n"),

@@ -10,8 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crease.plans import reports
+from crease import session
+from crease.operators import aggregates, enrich
+from crease.plans import analytics, quality, reports, scorecards, seasons, teams
+from crease.sources import schemas
 from crease.sources.tables import load_tables, read_table
+from crease.streaming import feeds
 
 
 def _t(spark: SparkSession, data_dir: str):
@@ -23,41 +27,35 @@ def _t(spark: SparkSession, data_dir: str):
 
 def season_batting_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs off the bat per clean player name and season, sorted by season then runs."""
-
     t = _t(spark, data_dir)
     return reports.season_batting_leaders(t.deliveries, t.matches, t.appearances, t.players)
 
 
 def powerplay_economy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs per legal ball and wicket flags per bowler in overs 1-6, over 120 balls, most economical first."""
-
     t = _t(spark, data_dir)
     return reports.powerplay_economy(t.deliveries, t.appearances, t.players)
 
 
 def toss_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each match with a toss decision, labelled Won or Lost for the toss winner, by match id."""
-
     return reports.toss_outcomes(read_table(spark, data_dir, "matches"))
 
 
 def batting_in_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean runs per ball and balls faced per batter in matches the batter's team won."""
-
     t = _t(spark, data_dir)
     return reports.batting_in_wins(t.deliveries, t.matches, t.appearances, t.players)
 
 
 def venue_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average and highest match run total per venue, highest average first."""
-
     t = _t(spark, data_dir)
     return reports.venue_scoring(t.deliveries, t.matches)
 
 
 def team_toss_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tosses won as the team listed first, and matches then won, per team."""
-
     return reports.team_toss_performance(read_table(spark, data_dir, "matches"))
 
 
@@ -66,109 +64,91 @@ def team_toss_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def season_batting_leaders_by_player(spark: SparkSession, data_dir: str) -> DataFrame:
     """Season run totals per player id and clean name, keeping namesakes apart."""
-
     t = _t(spark, data_dir)
     return reports.season_batting_leaders_by_player(t.deliveries, t.matches, t.appearances, t.players)
 
 
 def season_top_batsmen(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten highest run scorers of each season with their rank."""
-
     t = _t(spark, data_dir)
     return reports.season_top_batsmen(t.deliveries, t.matches, t.appearances, t.players)
 
 
 def powerplay_economy_true_wickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Powerplay economy counting only wickets the bowler took."""
-
     t = _t(spark, data_dir)
     return reports.powerplay_economy_true_wickets(t.deliveries, t.appearances, t.players)
 
 
 def death_overs_economy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The economy measure for overs 16 to 20."""
-
     t = _t(spark, data_dir)
     return reports.death_overs_economy(t.deliveries, t.appearances, t.players)
 
 
 def powerplay_economy_top5(spark: SparkSession, data_dir: str) -> DataFrame:
     """First five rows of the powerplay economy report."""
-
     t = _t(spark, data_dir)
     return reports.powerplay_economy_top5(t.deliveries, t.appearances, t.players)
 
 
 def most_economical_bowlers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten powerplay bowlers with the fewest runs per ball."""
-
     t = _t(spark, data_dir)
     return reports.most_economical_bowlers(t.deliveries, t.appearances, t.players)
 
 
 def toss_outcomes_first5(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five toss outcomes with the smallest match ids."""
-
     return reports.toss_outcomes_first5(read_table(spark, data_dir, "matches"))
 
 
 def toss_performance_either_side(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tosses won and matches then won per toss winner, either side of the fixture."""
-
     return reports.toss_performance_either_side(read_table(spark, data_dir, "matches"))
 
 
 def toss_outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toss outcomes counted per toss winner and outcome (the toss-impact chart data)."""
-
-    from crease.operators.aggregates import toss_outcome_counts as counts
-
-    return counts(read_table(spark, data_dir, "matches"))
+    return aggregates.toss_outcome_counts(read_table(spark, data_dir, "matches"))
 
 
 def batting_in_wins_per_innings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean runs per innings in won matches per batter, counting innings."""
-
     t = _t(spark, data_dir)
     return reports.batting_in_wins_per_innings(t.deliveries, t.matches, t.appearances, t.players)
 
 
 def batting_in_wins_top5(spark: SparkSession, data_dir: str) -> DataFrame:
     """First five rows of the batting-in-wins report."""
-
     t = _t(spark, data_dir)
     return reports.batting_in_wins_top5(t.deliveries, t.matches, t.appearances, t.players)
 
 
 def top_scorers_in_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten batters with the highest mean runs per ball in won matches."""
-
     t = _t(spark, data_dir)
     return reports.top_scorers_in_wins(t.deliveries, t.matches, t.appearances, t.players)
 
 
 def match_run_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs off the bat per match and venue over legal deliveries."""
-
     t = _t(spark, data_dir)
     return reports.match_run_totals(t.deliveries, t.matches)
 
 
 def innings_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total and mean runs off the bat per match innings over legal deliveries."""
-
     return reports.innings_runs(read_table(spark, data_dir, "ball_by_ball"))
 
 
 def innings_runs_all_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total and mean runs off the bat per match innings over every delivery."""
-
     return reports.innings_runs_all_deliveries(read_table(spark, data_dir, "ball_by_ball"))
 
 
 def running_totals_per_ball(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running run total of each legal delivery through the delivery itself."""
-
     return reports.running_totals_per_ball(read_table(spark, data_dir, "ball_by_ball"))
 
 
@@ -177,55 +157,42 @@ def running_totals_per_ball(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Legal deliveries with running totals and high-impact flag, as view ``ball_by_ball``."""
-    from crease.operators.enrich import enrich_deliveries as enrich
-
-    df = enrich(read_table(spark, data_dir, "ball_by_ball"))
+    df = enrich.enrich_deliveries(read_table(spark, data_dir, "ball_by_ball"))
     df.createOrReplaceTempView("ball_by_ball")
     return df
 
 
 def enrich_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matches with date parts, margin band and toss flag, as view ``match``."""
-    from crease.operators.enrich import enrich_matches as enrich
-
-    df = enrich(read_table(spark, data_dir, "matches"))
+    df = enrich.enrich_matches(read_table(spark, data_dir, "matches"))
     df.createOrReplaceTempView("match")
     return df
 
 
 def enrich_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """Players with clean names, defaults and batting style, as view ``player``."""
-    from crease.operators.enrich import enrich_players as enrich
-
-    df = enrich(read_table(spark, data_dir, "players"))
+    df = enrich.enrich_players(read_table(spark, data_dir, "players"))
     df.createOrReplaceTempView("player")
     return df
 
 
 def enrich_appearances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Appearances with veteran status and years since season, as view ``player_match``."""
-    from crease.operators.enrich import enrich_appearances as enrich
-
-    df = enrich(read_table(spark, data_dir, "player_match"))
+    df = enrich.enrich_appearances(read_table(spark, data_dir, "player_match"))
     df.createOrReplaceTempView("player_match")
     return df
 
 
 def batting_style_ignore_case(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every player with clean name, filled hand and case-insensitive style."""
-    from crease.operators.enrich import enrich_players as enrich
-
-    return enrich(read_table(spark, data_dir, "players"), ignore_case=True).select(
+    return enrich.enrich_players(read_table(spark, data_dir, "players"), ignore_case=True).select(
         "player_id", "player_name", "batting_hand", "batting_style"
     )
 
 
 def years_since_first_season(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per appearance, years from the player's first season to this year."""
-
-    from crease.plans.seasons import years_since_first_season as report
-
-    return report(read_table(spark, data_dir, "player_match"))
+    return seasons.years_since_first_season(read_table(spark, data_dir, "player_match"))
 
 
 # ---- scorecards ----------------------------------------------------------
@@ -233,50 +200,32 @@ def years_since_first_season(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batting_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batting card per match innings and striker."""
-
-    from crease.plans.scorecards import batting_scorecard as report
-
-    return report(read_table(spark, data_dir, "ball_by_ball"))
+    return scorecards.batting_scorecard(read_table(spark, data_dir, "ball_by_ball"))
 
 
 def bowling_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bowling card per match innings and bowler."""
-
-    from crease.plans.scorecards import bowling_scorecard as report
-
-    return report(read_table(spark, data_dir, "ball_by_ball"))
+    return scorecards.bowling_scorecard(read_table(spark, data_dir, "ball_by_ball"))
 
 
 def innings_over_progression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs and wickets per over of each innings with running totals."""
-
-    from crease.plans.scorecards import innings_over_progression as report
-
-    return report(read_table(spark, data_dir, "ball_by_ball"))
+    return scorecards.innings_over_progression(read_table(spark, data_dir, "ball_by_ball"))
 
 
 def high_impact_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per match, legal deliveries that were high impact, big hits and wickets."""
-
-    from crease.plans.scorecards import high_impact_summary as report
-
-    return report(read_table(spark, data_dir, "ball_by_ball"))
+    return scorecards.high_impact_summary(read_table(spark, data_dir, "ball_by_ball"))
 
 
 def batter_bowler_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Balls, runs and dismissals for every batter against every bowler."""
-
-    from crease.plans.scorecards import batter_bowler_matchups as report
-
-    return report(read_table(spark, data_dir, "ball_by_ball"))
+    return scorecards.batter_bowler_matchups(read_table(spark, data_dir, "ball_by_ball"))
 
 
 def partnerships(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs and legal balls per batting pair between falls of wicket."""
-
-    from crease.plans.scorecards import partnerships as report
-
-    return report(read_table(spark, data_dir, "ball_by_ball"))
+    return scorecards.partnerships(read_table(spark, data_dir, "ball_by_ball"))
 
 
 # ---- seasons -------------------------------------------------------------
@@ -288,84 +237,54 @@ def _bm(spark: SparkSession, data_dir: str):
 
 def season_bowling_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wickets and legal balls per bowler and season, by season then wickets."""
-
-    from crease.plans.seasons import season_bowling_leaders as report
-
-    return report(*_bm(spark, data_dir))
+    return seasons.season_bowling_leaders(*_bm(spark, data_dir))
 
 
 def phase_run_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs per six legal balls per season in powerplay, middle and death overs."""
-
-    from crease.plans.seasons import phase_run_rates as report
-
-    return report(*_bm(spark, data_dir))
+    return seasons.phase_run_rates(*_bm(spark, data_dir))
 
 
 def dismissal_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dismissals per season and kind of dismissal."""
-
-    from crease.plans.seasons import dismissal_type_counts as report
-
-    return report(*_bm(spark, data_dir))
+    return seasons.dismissal_type_counts(*_bm(spark, data_dir))
 
 
 def extras_conceded_by_team(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extras conceded per bowling team and season, by kind."""
-
-    from crease.plans.seasons import extras_conceded_by_team as report
-
-    return report(*_bm(spark, data_dir))
+    return seasons.extras_conceded_by_team(*_bm(spark, data_dir))
 
 
 def boundary_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fours and sixes per batter and season."""
-
-    from crease.plans.seasons import boundary_counts as report
-
-    return report(*_bm(spark, data_dir))
+    return seasons.boundary_counts(*_bm(spark, data_dir))
 
 
 def runs_pivot_by_over(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs per batting team and season, one column per over."""
-
-    from crease.plans.seasons import runs_pivot_by_over as report
-
-    return report(*_bm(spark, data_dir))
+    return seasons.runs_pivot_by_over(*_bm(spark, data_dir))
 
 
 def season_team_runs_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs by season and batting team with season subtotals and a grand total."""
-
-    from crease.plans.seasons import season_team_runs_rollup as report
-
-    return report(*_bm(spark, data_dir))
+    return seasons.season_team_runs_rollup(*_bm(spark, data_dir))
 
 
 def veteran_batting_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs per ball faced by veterans (35 and over) and other batters."""
-
-    from crease.plans.seasons import veteran_batting_comparison as report
-
     t = _t(spark, data_dir)
-    return report(t.deliveries, t.appearances)
+    return seasons.veteran_batting_comparison(t.deliveries, t.appearances)
 
 
 def batting_hand_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs per ball faced by left- and right-handed batters."""
-
-    from crease.plans.seasons import batting_hand_comparison as report
-
     t = _t(spark, data_dir)
-    return report(t.deliveries, t.appearances, t.players)
+    return seasons.batting_hand_comparison(t.deliveries, t.appearances, t.players)
 
 
 def player_career_span(spark: SparkSession, data_dir: str) -> DataFrame:
     """First and last season, seasons, matches and teams per player id."""
-
-    from crease.plans.seasons import player_career_span as report
-
-    return report(read_table(spark, data_dir, "player_match"))
+    return seasons.player_career_span(read_table(spark, data_dir, "player_match"))
 
 
 # ---- teams and matches ---------------------------------------------------
@@ -373,75 +292,49 @@ def player_career_span(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def head_to_head_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Results between each pair of teams over all seasons."""
-
-    from crease.plans.teams import head_to_head_records as report
-
-    return report(read_table(spark, data_dir, "matches"))
+    return teams.head_to_head_records(read_table(spark, data_dir, "matches"))
 
 
 def team_season_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """League table per season: played, won, lost, no result and points."""
-
-    from crease.plans.teams import team_season_standings as report
-
-    return report(read_table(spark, data_dir, "matches"))
+    return teams.team_season_standings(read_table(spark, data_dir, "matches"))
 
 
 def toss_decision_by_venue(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the toss winner wins, per venue and toss decision."""
-
-    from crease.plans.teams import toss_decision_by_venue as report
-
-    return report(read_table(spark, data_dir, "matches"))
+    return teams.toss_decision_by_venue(read_table(spark, data_dir, "matches"))
 
 
 def batting_first_win_share_by_venue(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the side batting first wins, per venue."""
-
-    from crease.plans.teams import batting_first_win_share_by_venue as report
-
-    return report(read_table(spark, data_dir, "matches"))
+    return teams.batting_first_win_share_by_venue(read_table(spark, data_dir, "matches"))
 
 
 def captain_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matches led and won per captain."""
-
-    from crease.plans.teams import captain_records as report
-
-    return report(read_table(spark, data_dir, "player_match"), read_table(spark, data_dir, "matches"))
+    pm = read_table(spark, data_dir, "player_match")
+    return teams.captain_records(pm, read_table(spark, data_dir, "matches"))
 
 
 def man_of_match_awards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Player-of-the-match awards per awarded name."""
-
-    from crease.plans.teams import man_of_match_awards as report
-
-    return report(read_table(spark, data_dir, "matches"))
+    return teams.man_of_match_awards(read_table(spark, data_dir, "matches"))
 
 
 def monthly_match_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matches and venues in use per calendar month."""
-
-    from crease.plans.teams import monthly_match_calendar as report
-
-    return report(read_table(spark, data_dir, "matches"))
+    return teams.monthly_match_calendar(read_table(spark, data_dir, "matches"))
 
 
 def win_margin_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matches per result type and win-margin band."""
-
-    from crease.plans.teams import win_margin_distribution as report
-
-    return report(read_table(spark, data_dir, "matches"))
+    return teams.win_margin_distribution(read_table(spark, data_dir, "matches"))
 
 
 def team_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Team name spellings that are not a registered name, with the name they match."""
-
-    from crease.plans.teams import team_name_variants as report
-
     t = _t(spark, data_dir)
-    return report(t.teams, t.matches, t.appearances, t.deliveries)
+    return teams.team_name_variants(t.teams, t.matches, t.appearances, t.deliveries)
 
 
 # ---- data quality --------------------------------------------------------
@@ -449,83 +342,57 @@ def team_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the de-duplicated delivery table under the shared folder and read it back."""
-    from crease.plans.quality import write_deduplicated_deliveries
-    from crease.session import new_output_dir
-
-    path = write_deduplicated_deliveries(
-        read_table(spark, data_dir, "ball_by_ball"), new_output_dir(spark, "deduplicated_deliveries")
+    path = quality.write_deduplicated_deliveries(
+        read_table(spark, data_dir, "ball_by_ball"),
+        session.new_output_dir(spark, "deduplicated_deliveries"),
     )
     return _read_deliveries_table(spark, path)
 
 
 def _read_deliveries_table(spark: SparkSession, path: str) -> DataFrame:
-    from crease.sources.schemas import DELIVERY_SCHEMA
-
-    return spark.read.schema(DELIVERY_SCHEMA).parquet(path)
+    return spark.read.schema(schemas.DELIVERY_SCHEMA).parquet(path)
 
 
 def delivery_key_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivery positions held by more than one row, with the number of versions."""
-
-    from crease.plans.quality import delivery_key_repeats as report
-
-    return report(read_table(spark, data_dir, "ball_by_ball"))
+    return quality.delivery_key_repeats(read_table(spark, data_dir, "ball_by_ball"))
 
 
 def duplicate_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated keys of the match, appearance and player tables."""
-
-    from crease.plans.quality import duplicate_dimension_keys as report
-
     t = _t(spark, data_dir)
-    return report(t.matches, t.appearances, t.players)
+    return quality.duplicate_dimension_keys(t.matches, t.appearances, t.players)
 
 
 def merged_player_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean names shared by several player ids, with the stored spellings."""
-
-    from crease.plans.quality import merged_player_names as report
-
-    return report(read_table(spark, data_dir, "players"))
+    return quality.merged_player_names(read_table(spark, data_dir, "players"))
 
 
 def orphan_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliveries whose match, striker or bowler has no row."""
-
-    from crease.plans.quality import orphan_deliveries as report
-
     t = _t(spark, data_dir)
-    return report(t.deliveries, t.matches, t.appearances)
+    return quality.orphan_deliveries(t.deliveries, t.matches, t.appearances)
 
 
 def orphan_appearances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Appearances whose player or match has no row."""
-
-    from crease.plans.quality import orphan_appearances as report
-
     t = _t(spark, data_dir)
-    return report(t.appearances, t.players, t.matches)
+    return quality.orphan_appearances(t.appearances, t.players, t.matches)
 
 
 def match_result_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match rows whose toss or match winner is neither team as written."""
-
-    from crease.plans.quality import match_result_consistency as report
-
-    return report(read_table(spark, data_dir, "matches"))
+    return quality.match_result_consistency(read_table(spark, data_dir, "matches"))
 
 
 def quarantine_bad_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split deliveries into clean and quarantine tables; return the quarantine."""
-    from crease.plans.quality import write_quarantine_split
-    from crease.session import new_output_dir
-    from crease.sources.schemas import DELIVERY_COLUMNS
-
-    _, quarantine = write_quarantine_split(
-        read_table(spark, data_dir, "ball_by_ball"), new_output_dir(spark, "quarantine_split")
+    _, quarantine = quality.write_quarantine_split(
+        read_table(spark, data_dir, "ball_by_ball"), session.new_output_dir(spark, "quarantine_split")
     )
     df = spark.read.parquet(quarantine)
-    return df.select(*DELIVERY_COLUMNS, "reason")
+    return df.select(*schemas.DELIVERY_COLUMNS, "reason")
 
 
 # ---- analytics -----------------------------------------------------------
@@ -533,82 +400,57 @@ def quarantine_bad_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_batters_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate number of distinct batters per season."""
-
-    from crease.plans.analytics import approx_distinct_batters_by_season as report
-
-    return report(*_bm(spark, data_dir))
+    return analytics.approx_distinct_batters_by_season(*_bm(spark, data_dir))
 
 
 def approx_innings_total_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 90th percentile innings total per venue."""
-
-    from crease.plans.analytics import approx_innings_total_quantiles as report
-
-    return report(*_bm(spark, data_dir))
+    return analytics.approx_innings_total_quantiles(*_bm(spark, data_dir))
 
 
 def innings_total_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares line of first-innings total on powerplay runs."""
-
-    from crease.plans.analytics import innings_total_regression as report
-
-    return report(read_table(spark, data_dir, "ball_by_ball"))
+    return analytics.innings_total_regression(read_table(spark, data_dir, "ball_by_ball"))
 
 
 def teammate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clusters of players connected by playing in the same side."""
-
-    from crease.plans.analytics import teammate_components as report
-
-    return report(read_table(spark, data_dir, "player_match"))
+    return analytics.teammate_components(read_table(spark, data_dir, "player_match"))
 
 
 def match_winner_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toss-winner-wins classifier trained on early seasons, scored on later ones."""
-
-    from crease.plans.analytics import match_winner_classifier as report
-
     b, m = _bm(spark, data_dir)
-    return report(m, b)
+    return analytics.match_winner_classifier(m, b)
 
 
 # ---- streaming -------------------------------------------------------------
 
 
 def _feed(spark: SparkSession, data_dir: str):
-    from crease.streaming.feeds import read_feed
-
-    return read_feed(spark, data_dir, file_glob="ball_by_ball.parquet")
+    return feeds.read_feed(spark, data_dir, file_glob="ball_by_ball.parquet")
 
 
 def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
-    from crease.session import new_output_dir
-
-    base = new_output_dir(spark, name)
+    base = session.new_output_dir(spark, name)
     return f"{base}/result", f"{base}/checkpoint"
 
 
 def stream_innings_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the innings stream over the delivery table's file(s) to the end."""
-    from crease.streaming.feeds import stream_innings_totals as job
-
-    return job(spark, _feed(spark, data_dir), *_stream_dirs(spark, "stream_innings_totals"))
+    dirs = _stream_dirs(spark, "stream_innings_totals")
+    return feeds.stream_innings_totals(spark, _feed(spark, data_dir), *dirs)
 
 
 def stream_over_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live over summaries from the delivery feed, run to the end of the feed."""
-
-    from crease.streaming.feeds import stream_over_summaries as job
-
-    return job(spark, _feed(spark, data_dir), *_stream_dirs(spark, "stream_over_summaries"))
+    dirs = _stream_dirs(spark, "stream_over_summaries")
+    return feeds.stream_over_summaries(spark, _feed(spark, data_dir), *dirs)
 
 
 def stream_batter_season_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live season runs per batter from the feed joined to matches."""
-
-    from crease.streaming.feeds import stream_batter_season_runs as job
-
-    return job(
+    return feeds.stream_batter_season_runs(
         spark,
         _feed(spark, data_dir),
         read_table(spark, data_dir, "matches"),
@@ -618,18 +460,13 @@ def stream_batter_season_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_legal_deliveries_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the feed's legal deliveries to a folder exactly once and read it back."""
-
-    from crease.streaming.feeds import stream_legal_deliveries_sink as job
-
-    return job(spark, _feed(spark, data_dir), *_stream_dirs(spark, "stream_legal_deliveries_sink"))
+    dirs = _stream_dirs(spark, "stream_legal_deliveries_sink")
+    return feeds.stream_legal_deliveries_sink(spark, _feed(spark, data_dir), *dirs)
 
 
 def team_elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Team Elo ratings updated match by match in date order."""
-
-    from crease.plans.analytics import team_elo_ratings as report
-
-    return report(read_table(spark, data_dir, "matches"))
+    return analytics.team_elo_ratings(read_table(spark, data_dir, "matches"))
 
 
 def available_jobs() -> dict:

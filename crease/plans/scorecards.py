@@ -218,7 +218,8 @@ FROM o WINDOW w AS (PARTITION BY match_id, innings_no ORDER BY over_id
 
 HIGH_IMPACT_SUMMARY_SQL = """
 SELECT match_id,
-       CAST(COUNT(*) FILTER (WHERE COALESCE(runs_scored + extra_runs > 6, FALSE) OR COALESCE(bowler_wicket, FALSE))
+       CAST(COUNT(*) FILTER (WHERE COALESCE(runs_scored + extra_runs > 6, FALSE)
+                                 OR COALESCE(bowler_wicket, FALSE))
             AS BIGINT) AS high_impact_balls,
        CAST(COUNT(*) FILTER (WHERE runs_scored + extra_runs > 6) AS BIGINT) AS big_hits,
        CAST(COUNT(*) FILTER (WHERE bowler_wicket) AS BIGINT) AS wickets

@@ -221,7 +221,8 @@ WITH r AS (
   FROM {_DM}
 ), p AS (SELECT least(t1, t2) AS team_a, greatest(t1, t2) AS team_b, w FROM r WHERE t1 <> t2)
 SELECT team_a, team_b, COUNT(*) AS matches, CAST(COUNT(*) FILTER (WHERE w = team_a) AS BIGINT) AS wins_a,
-       CAST(COUNT(*) FILTER (WHERE w = team_b) AS BIGINT) AS wins_b, CAST(COUNT(*) FILTER (WHERE w IS NULL) AS BIGINT) AS no_result
+       CAST(COUNT(*) FILTER (WHERE w = team_b) AS BIGINT) AS wins_b,
+       CAST(COUNT(*) FILTER (WHERE w IS NULL) AS BIGINT) AS no_result
 FROM p GROUP BY 1, 2
 """
 
@@ -242,7 +243,8 @@ FROM g
 
 TOSS_DECISION_BY_VENUE_SQL = f"""
 SELECT venue_name, toss_name, COUNT(*) AS matches,
-       CAST(COUNT(*) FILTER (WHERE {team_sql('toss_winner')} = {team_sql('match_winner')}) AS BIGINT) AS toss_winner_won,
+       CAST(COUNT(*) FILTER (WHERE {team_sql('toss_winner')} = {team_sql('match_winner')}) AS BIGINT)
+         AS toss_winner_won,
        COUNT(*) FILTER (WHERE {team_sql('toss_winner')} = {team_sql('match_winner')}) / COUNT(*) AS win_rate
 FROM {_DM} WHERE toss_name IS NOT NULL AND match_winner IS NOT NULL
 GROUP BY 1, 2
@@ -258,7 +260,8 @@ WITH k AS (
                              WHEN tw = t2 THEN t1 END AS bat_first
   FROM k
 )
-SELECT venue_name, COUNT(*) AS decided, CAST(COUNT(*) FILTER (WHERE w = bat_first) AS BIGINT) AS bat_first_wins,
+SELECT venue_name, COUNT(*) AS decided,
+       CAST(COUNT(*) FILTER (WHERE w = bat_first) AS BIGINT) AS bat_first_wins,
        COUNT(*) FILTER (WHERE w = bat_first) / COUNT(*) AS bat_first_win_share
 FROM f WHERE bat_first IS NOT NULL GROUP BY 1
 """
