@@ -223,6 +223,16 @@ def batter_bowler_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
     return scorecards.batter_bowler_matchups(read_table(spark, data_dir, "ball_by_ball"))
 
 
+def innings_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scorecard header per match innings: team, runs, wickets, overs, extras, run rate."""
+    return scorecards.innings_summary(read_table(spark, data_dir, "ball_by_ball"))
+
+
+def bowler_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of overs a bowler bowls within an innings, with runs and wickets per spell."""
+    return scorecards.bowler_spells(read_table(spark, data_dir, "ball_by_ball"))
+
+
 def partnerships(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs and legal balls per batting pair between falls of wicket."""
     return scorecards.partnerships(read_table(spark, data_dir, "ball_by_ball"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crease.functions import count_where, is_legal, null_safe_ratio, runs_with_extras
+from crease.functions import count_where, is_legal, null_safe_ratio, runs_with_extras, team_key
 from crease.operators.enrich import legal_deliveries
 
 
@@ -169,6 +169,93 @@ def partnerships(b: DataFrame) -> DataFrame:
     )
 
 
+def innings_summary(b: DataFrame) -> DataFrame:
+    """The header line of a printed scorecard, one row per match innings.
+
+    ``team`` (batting side in key form), ``runs`` including extras,
+    ``wickets`` (rows with a ``player_out``), ``legal_balls``, ``overs`` as
+    completed overs and balls (``"19.4"``), ``extras`` and ``run_rate`` per
+    six legal balls.  Every row counts as given.  Deliveries are first
+    summed per innings and raw team text, so the team name is normalised on
+    a handful of rows per innings rather than on every delivery.
+    """
+    per_text = b.groupBy("match_id", "innings_no", "team_batting").agg(
+        F.sum(runs_with_extras()).alias("r"),
+        F.count("player_out").alias("w"),
+        count_where(is_legal()).alias("lb"),
+        F.sum("extra_runs").alias("x"),
+    )
+    per_innings = per_text.groupBy("match_id", "innings_no").agg(
+        F.min(team_key("team_batting")).alias("team"),
+        F.sum("r").alias("runs"),
+        F.sum("w").alias("wickets"),
+        F.sum("lb").alias("legal_balls"),
+        F.coalesce(F.sum("x"), F.lit(0)).cast("bigint").alias("extras"),
+    )
+    overs = F.concat(
+        F.floor(F.col("legal_balls") / 6).cast("string"), F.lit("."), (F.col("legal_balls") % 6).cast("string")
+    )
+    return per_innings.select(
+        "match_id",
+        "innings_no",
+        "team",
+        "runs",
+        "wickets",
+        "legal_balls",
+        overs.alias("overs"),
+        "extras",
+        null_safe_ratio(F.col("runs"), F.col("legal_balls"), 6).alias("run_rate"),
+    )
+
+
+def bowler_spells(b: DataFrame, max_gap: int = 2) -> DataFrame:
+    """Spells: runs of overs one bowler bowls within an innings.
+
+    Bowlers alternate ends, so a bowler's next over in the same spell comes
+    two overs later; a gap of more than ``max_gap`` overs starts a new
+    spell.  Per spell: ``spell`` (1-based within the bowler's innings),
+    ``first_over``, ``last_over``, ``overs`` (distinct overs bowled),
+    ``balls`` (rows), ``legal_balls``, ``runs_conceded`` (runs off the bat
+    plus wides and no-balls) and ``wickets`` (true ``bowler_wicket``).
+    Rows without an over are left out.
+
+    Deliveries are first aggregated per bowler and over, so the window that
+    finds the spells sorts at most one row per over of a bowler's innings.
+    """
+    conceded = (
+        F.coalesce(F.col("runs_scored"), F.lit(0))
+        + F.coalesce(F.col("wides"), F.lit(0))
+        + F.coalesce(F.col("noballs"), F.lit(0))
+    )
+    keys = ["match_id", "innings_no", "bowler"]
+    per_over = (
+        b.filter(F.col("over_id").isNotNull())
+        .groupBy(*keys, "over_id")
+        .agg(
+            F.count(F.lit(1)).alias("_balls"),
+            count_where(is_legal()).alias("_legal"),
+            F.sum(conceded).alias("_runs"),
+            count_where(F.col("bowler_wicket")).alias("_wickets"),
+        )
+    )
+    w = Window.partitionBy(*keys).orderBy("over_id")
+    gap = F.col("over_id") - F.lag("over_id").over(w)
+    starts = per_over.withColumn("_start", F.when(gap.isNull() | (gap > max_gap), 1).otherwise(0))
+    numbered = starts.withColumn(
+        "spell",
+        F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("int"),
+    )
+    return numbered.groupBy(*keys, "spell").agg(
+        F.min("over_id").alias("first_over"),
+        F.max("over_id").alias("last_over"),
+        F.count(F.lit(1)).alias("overs"),
+        F.sum("_balls").alias("balls"),
+        F.sum("_legal").alias("legal_balls"),
+        F.sum("_runs").alias("runs_conceded"),
+        F.sum("_wickets").alias("wickets"),
+    )
+
+
 # --------------------------------------------------------------------------
 # Reference SQL (DuckDB)
 # --------------------------------------------------------------------------
@@ -233,3 +320,42 @@ SELECT striker, bowler,
        CAST(COUNT(*) FILTER (WHERE bowler_wicket AND player_out = striker) AS BIGINT) AS dismissals
 FROM ball_by_ball GROUP BY 1, 2
 """
+
+INNINGS_SUMMARY_SQL = """
+WITH i AS (
+  SELECT match_id, innings_no,
+         MIN(lower(regexp_replace(team_batting, '^\\s+|\\s+$', '', 'g'))) AS team,
+         CAST(SUM(COALESCE(runs_scored, 0) + COALESCE(extra_runs, 0)) AS BIGINT) AS runs,
+         COUNT(player_out) AS wickets,
+         COUNT(*) FILTER (WHERE wides = 0 AND noballs = 0) AS legal_balls,
+         CAST(COALESCE(SUM(extra_runs), 0) AS BIGINT) AS extras
+  FROM ball_by_ball GROUP BY 1, 2
+)
+SELECT match_id, innings_no, team, runs, wickets, legal_balls,
+       CAST(legal_balls // 6 AS VARCHAR) || '.' || CAST(legal_balls % 6 AS VARCHAR) AS overs,
+       extras,
+       CASE WHEN legal_balls = 0 THEN NULL ELSE 6.0 * runs / legal_balls END AS run_rate
+FROM i
+"""
+
+BOWLER_SPELLS_SQL = """
+WITH o AS (
+  SELECT match_id, innings_no, bowler, over_id, COUNT(*) AS balls,
+         COUNT(*) FILTER (WHERE wides = 0 AND noballs = 0) AS legal_balls,
+         SUM(COALESCE(runs_scored, 0) + COALESCE(wides, 0) + COALESCE(noballs, 0)) AS runs,
+         COUNT(*) FILTER (WHERE bowler_wicket) AS wickets
+  FROM ball_by_ball WHERE over_id IS NOT NULL GROUP BY 1, 2, 3, 4
+), g AS (
+  SELECT *, over_id - lag(over_id) OVER (PARTITION BY match_id, innings_no, bowler ORDER BY over_id) AS gap
+  FROM o
+), s AS (
+  SELECT *, CAST(SUM(CASE WHEN gap IS NULL OR gap > 2 THEN 1 ELSE 0 END)
+                   OVER (PARTITION BY match_id, innings_no, bowler ORDER BY over_id
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS INTEGER) AS spell
+  FROM g
+)
+SELECT match_id, innings_no, bowler, spell, MIN(over_id) AS first_over, MAX(over_id) AS last_over,
+       COUNT(*) AS overs, CAST(SUM(balls) AS BIGINT) AS balls, CAST(SUM(legal_balls) AS BIGINT) AS legal_balls,
+       CAST(SUM(runs) AS BIGINT) AS runs_conceded, CAST(SUM(wickets) AS BIGINT) AS wickets
+FROM s GROUP BY 1, 2, 3, 4
+"""

@@ -150,3 +150,23 @@ def test_team_toss_performance(t):
     assert rows == {("A", 2, 1), ("B", 2, 1)}
     either = {tuple(r) for r in reports.toss_performance_either_side(t.m).collect()}
     assert either == {("A", 2, 1), ("B", 3, 2)}
+
+
+def test_bowler_spells_split_on_gaps(spark):
+    from crease.plans.scorecards import bowler_spells
+    from crease.sources.schemas import DELIVERY_SCHEMA
+
+    # Made-up innings: bowler 7 bowls overs 1, 3, 5, 9 and 11; bowler 8 overs 2 and 4.
+    cols = ["match_id", "innings_no", "over_id", "ball_id", "bowler", "runs_scored", "wides", "noballs",
+            "bowler_wicket"]
+    rows = [(1, 1, o, 1, 7, 1, 0, 0, o == 9) for o in (1, 3, 5, 9, 11)]
+    rows += [(1, 1, 3, 2, 7, 4, 1, 0, False), (1, 1, None, 1, 7, 6, 0, 0, True)]
+    rows += [(1, 1, o, 1, 8, 2, 0, 0, None) for o in (2, 4)]
+    b = golden.frame(spark, DELIVERY_SCHEMA, cols, rows)
+    got = {(r.bowler, r.spell): (r.first_over, r.last_over, r.overs, r.balls, r.legal_balls,
+                                 r.runs_conceded, r.wickets) for r in bowler_spells(b).collect()}
+    assert got == {
+        (7, 1): (1, 5, 3, 4, 3, 8, 0),
+        (7, 2): (9, 11, 2, 2, 2, 2, 1),
+        (8, 1): (2, 4, 2, 2, 2, 4, 0),
+    }
