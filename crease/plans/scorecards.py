@@ -136,36 +136,36 @@ def partnerships(b: DataFrame) -> DataFrame:
     retirement, say) yields one row per pair.  ``runs`` includes extras,
     ``balls`` counts legal deliveries.
 
-    Dismissals are first counted per position (a partial aggregate), the
-    wickets fallen before each position come from a window over those few
-    rows per innings, and the count is joined back to the deliveries on the
-    position with NULL-safe equality; no task sorts a whole innings.
+    Deliveries are first summed per position and pair (a partial
+    aggregate, so copied rows collapse before any shuffle), then two
+    windows over those rows give the wickets fallen through each position
+    and at it, and a last aggregate sums each partnership.  No join is
+    needed and the window partitions hold at most one row per position and
+    pair of an innings.
     """
-    keys = ["match_id", "innings_no", "over_id", "ball_id"]
-    per_position = b.groupBy(*keys).agg(F.count("player_out").alias("_outs"))
-    w = (
-        Window.partitionBy("match_id", "innings_no")
-        .orderBy(F.col("over_id").asc_nulls_first(), F.col("ball_id").asc_nulls_first())
-        .rowsBetween(Window.unboundedPreceding, -1)
+    innings = ["match_id", "innings_no"]
+    per_position = b.groupBy(
+        *innings,
+        "over_id",
+        "ball_id",
+        F.least("striker", "non_striker").alias("batter_a"),
+        F.greatest("striker", "non_striker").alias("batter_b"),
+    ).agg(
+        F.count("player_out").alias("_outs"),
+        F.sum(runs_with_extras()).alias("_runs"),
+        count_where(is_legal()).alias("_legal"),
     )
-    fallen = per_position.select(
-        *[F.col(k).alias(f"_p_{k}") for k in keys],
-        (F.coalesce(F.sum("_outs").over(w), F.lit(0)) + 1).cast("int").alias("wicket"),
+    through = (
+        Window.partitionBy(*innings)
+        .orderBy(F.col("over_id").asc_nulls_first(), F.col("ball_id").asc_nulls_first())
+        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    on = [b[k].eqNullSafe(fallen[f"_p_{k}"]) for k in keys]
+    at_position = Window.partitionBy(*innings, "over_id", "ball_id")
+    wicket = (F.sum("_outs").over(through) - F.sum("_outs").over(at_position) + 1).cast("int")
     return (
-        b.join(fallen, on, "left")
-        .select(
-            "match_id",
-            "innings_no",
-            "wicket",
-            F.least("striker", "non_striker").alias("batter_a"),
-            F.greatest("striker", "non_striker").alias("batter_b"),
-            runs_with_extras().alias("_runs"),
-            is_legal().alias("_legal"),
-        )
-        .groupBy("match_id", "innings_no", "wicket", "batter_a", "batter_b")
-        .agg(F.sum("_runs").alias("runs"), count_where(F.col("_legal")).alias("balls"))
+        per_position.withColumn("wicket", wicket)
+        .groupBy(*innings, "wicket", "batter_a", "batter_b")
+        .agg(F.sum("_runs").alias("runs"), F.sum("_legal").alias("balls"))
     )
 
 
