@@ -1,6 +1,7 @@
 """Structured Streaming jobs over the delivery feed."""
 
 from crease.streaming.feeds import (
+    compact_partial_totals,
     read_feed,
     read_partial_totals,
     run_partial_totals,
@@ -12,6 +13,7 @@ from crease.streaming.feeds import (
 )
 
 __all__ = [
+    "compact_partial_totals",
     "read_feed",
     "read_partial_totals",
     "run_partial_totals",
