@@ -123,29 +123,30 @@ def teammate_components(pm: DataFrame, max_iterations: int = 100) -> DataFrame:
     """
     from crease.session import shared_dir
 
-    spark = pm.sparkSession
-    shared_dir(spark)
+    shared_dir(pm.sparkSession)
     edges = pm.select("player_id", "match_id", team_key("player_team").alias("team")).distinct()
     edges = edges.checkpoint()
     labels = edges.select("player_id").distinct().withColumn("label", F.col("player_id"))
-    for iteration in range(max_iterations):
+
+    def label_sum(df: DataFrame):
+        return df.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
+
+    # A player's label never grows (it is one of the labels it takes the
+    # minimum over), so an unchanged sum means no label changed.
+    previous = label_sum(labels)
+    for _ in range(max_iterations):
         side_label = (
             edges.join(labels, "player_id").groupBy("match_id", "team").agg(F.min("label").alias("s"))
         )
-        new_labels = (
+        labels = (
             edges.join(side_label, ["match_id", "team"])
             .groupBy("player_id")
             .agg(F.min("s").alias("label"))
         ).checkpoint()
-        changed = (
-            new_labels.join(labels.withColumnRenamed("label", "old"), "player_id")
-            .filter(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
-        )
-        labels = new_labels
-        if changed == 0:
+        current = label_sum(labels)
+        if current == previous:
             break
+        previous = current
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(
         "player_id", F.col("label").alias("component"), "component_size"
