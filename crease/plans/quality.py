@@ -37,11 +37,11 @@ def deduplicate_deliveries(b: DataFrame) -> DataFrame:
 def write_deduplicated_deliveries(b: DataFrame, path: str) -> str:
     """Write :func:`deduplicate_deliveries` as a Parquet table at ``path``.
 
-    The write replaces what ``path`` held, so running the job again over
-    the same input gives the same table, and running it on its own output
-    changes nothing.
+    ``path`` must not exist yet; nothing already stored is replaced.
+    Running the job again over the same input into a new folder gives the
+    same table, and running it on its own output changes nothing.
     """
-    deduplicate_deliveries(b).write.mode("overwrite").parquet(path)
+    deduplicate_deliveries(b).write.mode("errorifexists").parquet(path)
     return path
 
 
@@ -239,12 +239,13 @@ def write_quarantine_split(b: DataFrame, path: str) -> tuple[str, str]:
     The input is scanned once and written partitioned by outcome:
     ``<path>/outcome=clean`` holds usable rows and
     ``<path>/outcome=quarantine`` the rest with their reason.  Every input
-    row lands in exactly one of the two.  Returns both folders.
+    row lands in exactly one of the two.  ``path`` must not exist yet.
+    Returns both folders.
     """
     flagged = flag_deliveries(b).withColumn(
         "outcome", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
     )
-    flagged.write.mode("overwrite").partitionBy("outcome").parquet(path)
+    flagged.write.mode("errorifexists").partitionBy("outcome").parquet(path)
     return f"{path}/outcome=clean", f"{path}/outcome=quarantine"
 
 
