@@ -32,7 +32,7 @@ def skewed_dir(spark, small_dir):
     out = os.path.join(tempfile.mkdtemp(prefix="crease-skew-"), "tables")
     b = read_table(spark, small_dir, "ball_by_ball")
     hot = b.agg(F.min("match_id")).first()[0]
-    copies = b.filter(F.col("match_id") == hot).crossJoin(spark.range(60).select(F.lit(1).alias("_c")))
+    copies = b.filter(F.col("match_id") == hot).withColumn("_c", F.explode(F.sequence(F.lit(1), F.lit(60))))
     skewed = b.unionByName(copies.drop("_c"))
     skewed.write.parquet(f"{out}/ball_by_ball.parquet")
     for name in ("matches", "player_match", "players", "teams"):
