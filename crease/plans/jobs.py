@@ -280,6 +280,16 @@ def season_team_runs_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return seasons.season_team_runs_rollup(*_bm(spark, data_dir))
 
 
+def batting_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Season batting figures per batter: runs, balls, innings, dismissals, average, strike rate."""
+    return seasons.batting_averages(*_bm(spark, data_dir))
+
+
+def bowling_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Season bowling figures per bowler: balls, runs, wickets, average, economy, strike rate."""
+    return seasons.bowling_averages(*_bm(spark, data_dir))
+
+
 def veteran_batting_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs per ball faced by veterans (35 and over) and other batters."""
     t = _t(spark, data_dir)

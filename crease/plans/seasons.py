@@ -217,6 +217,84 @@ def years_since_first_season(pm: DataFrame, as_of=None) -> DataFrame:
     )
 
 
+def batting_averages(b: DataFrame, m: DataFrame) -> DataFrame:
+    """Season batting figures per batter: runs, balls, innings, outs, average, strike rate.
+
+    ``innings`` counts the match innings in which the batter faced a row;
+    ``dismissals`` counts rows with the batter as ``player_out`` (a
+    non-striker run out included); ``average`` = runs / dismissals and
+    ``strike_rate`` = 100 * runs / balls faced, NULL when the divisor is 0.
+    Only batters who faced a row get a line.  Both sides are aggregated per
+    match before the season join.
+    """
+    per_innings = b.groupBy("match_id", "innings_no", F.col("striker").alias("player")).agg(
+        F.sum("runs_scored").alias("r"), count_where(F.col("wides") == 0).alias("bf")
+    )
+    per_match = per_innings.groupBy("match_id", "player").agg(
+        F.sum("r").alias("r"), F.sum("bf").alias("bf"), F.count(F.lit(1)).alias("inn")
+    )
+    batting = (
+        _with_season(per_match, m)
+        .groupBy("season_year", "player")
+        .agg(
+            F.coalesce(F.sum("r"), F.lit(0)).cast("bigint").alias("runs"),
+            F.sum("bf").alias("balls_faced"),
+            F.sum("inn").alias("innings"),
+        )
+    )
+    outs_per_match = (
+        b.filter(F.col("player_out").isNotNull())
+        .groupBy("match_id", F.col("player_out").alias("player"))
+        .agg(F.count(F.lit(1)).alias("o"))
+    )
+    outs = _with_season(outs_per_match, m).groupBy("season_year", "player").agg(F.sum("o").alias("outs"))
+    return batting.join(outs, ["season_year", "player"], "left").select(
+        "season_year",
+        F.col("player").alias("striker"),
+        "runs",
+        "balls_faced",
+        "innings",
+        F.coalesce(F.col("outs"), F.lit(0)).alias("dismissals"),
+        F.try_divide(F.col("runs").cast("double"), F.col("outs").cast("double")).alias("average"),
+        null_safe_ratio(F.col("runs"), F.col("balls_faced"), 100).alias("strike_rate"),
+    )
+
+
+def bowling_averages(b: DataFrame, m: DataFrame) -> DataFrame:
+    """Season bowling figures per bowler: balls, runs, wickets, average, economy, strike rate.
+
+    ``runs_conceded`` is runs off the bat plus wides and no-balls (NULL
+    parts as 0); ``wickets`` counts true ``bowler_wicket``; ``average`` =
+    runs / wickets, ``economy`` = 6 * runs / legal balls and
+    ``strike_rate`` = legal balls / wickets, NULL when the divisor is 0.
+    """
+    conceded = (
+        F.coalesce(F.col("runs_scored"), F.lit(0))
+        + F.coalesce(F.col("wides"), F.lit(0))
+        + F.coalesce(F.col("noballs"), F.lit(0))
+    )
+    per_match = _per_match(
+        b,
+        ["bowler"],
+        {"lb": count_where(is_legal()), "rc": F.sum(conceded), "w": count_where(F.col("bowler_wicket"))},
+    )
+    totals = (
+        _with_season(per_match, m)
+        .groupBy("season_year", "bowler")
+        .agg(F.sum("lb").alias("legal_balls"), F.sum("rc").alias("runs_conceded"), F.sum("w").alias("wickets"))
+    )
+    return totals.select(
+        "season_year",
+        "bowler",
+        "legal_balls",
+        "runs_conceded",
+        "wickets",
+        null_safe_ratio(F.col("runs_conceded"), F.col("wickets")).alias("average"),
+        null_safe_ratio(F.col("runs_conceded"), F.col("legal_balls"), 6).alias("economy"),
+        null_safe_ratio(F.col("legal_balls"), F.col("wickets")).alias("strike_rate"),
+    )
+
+
 # --------------------------------------------------------------------------
 # Reference SQL (DuckDB)
 # --------------------------------------------------------------------------
@@ -339,3 +417,41 @@ SELECT player_match_sk, match_id, player_id, season_year,
          AS years_since_debut
 FROM player_match
 """
+
+BATTING_AVERAGES_SQL = f"""
+WITH bat AS (
+  SELECT m.season_year, b.striker AS player,
+         CAST(COALESCE(SUM(b.runs_scored), 0) AS BIGINT) AS runs,
+         COUNT(*) FILTER (WHERE b.wides = 0) AS balls_faced
+  FROM {_BM} GROUP BY 1, 2
+), inn AS (
+  SELECT m.season_year, t.player, COUNT(*) AS innings
+  FROM (SELECT DISTINCT match_id, innings_no, striker AS player FROM ball_by_ball) t
+  JOIN matches m ON t.match_id = m.match_id GROUP BY 1, 2
+), outs AS (
+  SELECT m.season_year, b.player_out AS player, COUNT(*) AS outs
+  FROM {_BM} WHERE b.player_out IS NOT NULL GROUP BY 1, 2
+)
+SELECT bat.season_year, bat.player AS striker, bat.runs, bat.balls_faced, inn.innings,
+       COALESCE(outs.outs, 0) AS dismissals,
+       CASE WHEN COALESCE(outs.outs, 0) = 0 THEN NULL ELSE bat.runs / outs.outs END AS average,
+       CASE WHEN bat.balls_faced = 0 THEN NULL ELSE 100.0 * bat.runs / bat.balls_faced END AS strike_rate
+FROM bat JOIN inn ON bat.season_year = inn.season_year AND bat.player = inn.player
+LEFT JOIN outs ON bat.season_year = outs.season_year AND bat.player = outs.player
+"""
+
+BOWLING_AVERAGES_SQL = f"""
+WITH t AS (
+  SELECT m.season_year, b.bowler,
+         COUNT(*) FILTER (WHERE b.wides = 0 AND b.noballs = 0) AS legal_balls,
+         CAST(SUM(COALESCE(b.runs_scored, 0) + COALESCE(b.wides, 0) + COALESCE(b.noballs, 0)) AS BIGINT)
+           AS runs_conceded,
+         COUNT(*) FILTER (WHERE b.bowler_wicket) AS wickets
+  FROM {_BM} GROUP BY 1, 2
+)
+SELECT season_year, bowler, legal_balls, runs_conceded, wickets,
+       CASE WHEN wickets = 0 THEN NULL ELSE runs_conceded / wickets END AS average,
+       CASE WHEN legal_balls = 0 THEN NULL ELSE 6.0 * runs_conceded / legal_balls END AS economy,
+       CASE WHEN wickets = 0 THEN NULL ELSE legal_balls / wickets END AS strike_rate
+FROM t
+"""
