@@ -14,7 +14,7 @@ from crease import session
 from crease.operators import aggregates, enrich
 from crease.plans import analytics, quality, reports, scorecards, seasons, teams
 from crease.sources import schemas
-from crease.sources.tables import load_tables, read_table
+from crease.sources.tables import load_tables, read_table, table_path
 from crease.streaming import feeds
 
 
@@ -448,7 +448,19 @@ def match_winner_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _feed(spark: SparkSession, data_dir: str):
-    return feeds.read_feed(spark, data_dir, file_glob="ball_by_ball.parquet")
+    """The delivery table as a file stream, whether stored as a folder or one file.
+
+    A table folder is streamed as it is.  A single Parquet file cannot be a
+    stream source on its own, so its folder is streamed with a file-name
+    filter instead.
+    """
+    import os
+
+    path = table_path(data_dir, "ball_by_ball")
+    local = path[len("file:"):] if path.startswith("file:") else path
+    if "://" not in local and os.path.isfile(local):
+        return feeds.read_feed(spark, data_dir, file_glob="ball_by_ball.parquet")
+    return feeds.read_feed(spark, path)
 
 
 def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
