@@ -238,7 +238,7 @@ def enrich_appearances(
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the raw tables
+# Expected results as DuckDB SQL over the raw tables
 # --------------------------------------------------------------------------
 
 ENRICH_DELIVERIES_SQL = """

@@ -239,7 +239,7 @@ def match_winner_classifier(m: DataFrame, b: DataFrame, held_out_seasons: int =
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# Expected results as DuckDB SQL
 # --------------------------------------------------------------------------
 
 INNINGS_TOTAL_REGRESSION_PARTS_SQL = """

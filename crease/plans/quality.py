@@ -250,7 +250,7 @@ def write_quarantine_split(b: DataFrame, path: str) -> tuple[str, str]:
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# Expected results as DuckDB SQL
 # --------------------------------------------------------------------------
 
 _ALL = ", ".join(DELIVERY_COLUMNS)

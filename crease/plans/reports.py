@@ -348,7 +348,7 @@ def running_totals_per_ball(b: DataFrame) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the raw tables
+# Expected results as DuckDB SQL over the raw tables
 # --------------------------------------------------------------------------
 
 _LEGAL = "(SELECT * FROM ball_by_ball WHERE wides = 0 AND noballs = 0)"

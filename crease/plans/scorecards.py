@@ -257,7 +257,7 @@ def bowler_spells(b: DataFrame, max_gap: int = 2) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# Expected results as DuckDB SQL
 # --------------------------------------------------------------------------
 
 BATTING_SCORECARD_SQL = """

@@ -296,7 +296,7 @@ def bowling_averages(b: DataFrame, m: DataFrame) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# Expected results as DuckDB SQL
 # --------------------------------------------------------------------------
 
 _TEAM = "lower(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'))"

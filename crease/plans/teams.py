@@ -206,7 +206,7 @@ def team_name_variants(
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# Expected results as DuckDB SQL
 # --------------------------------------------------------------------------
 
 _DM = "(SELECT DISTINCT * FROM matches)"

@@ -1,4 +1,4 @@
-"""Reports against their reference SQL on the sf0.01 tables."""
+"""Reports against DuckDB statements of the expected result on the sf0.01 tables."""
 
 from __future__ import annotations
 
