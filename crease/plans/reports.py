@@ -99,12 +99,12 @@ def season_batting_leaders(
     )
 
 
-def season_batting_leaders_by_player(b, m, pm, p) -> DataFrame:
+def season_batting_leaders_by_player(b: DataFrame, m: DataFrame, pm: DataFrame, p: DataFrame) -> DataFrame:
     """Season run totals per player id and clean name, so namesakes stay apart."""
     return season_batting_leaders(b, m, pm, p, by_id=True)
 
 
-def season_top_batsmen(b, m, pm, p, k: int = 10) -> DataFrame:
+def season_top_batsmen(b: DataFrame, m: DataFrame, pm: DataFrame, p: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` highest run scorers of each season by clean name.
 
     Ranks are 1-based without gaps or repeats: totals descending (NULL
@@ -168,22 +168,29 @@ def bowling_economy(
     )
 
 
-def powerplay_economy(b, pm, p, last_over: int = 6, balls_over: int = 120, true_wickets: bool = False):
+def powerplay_economy(
+    b: DataFrame,
+    pm: DataFrame,
+    p: DataFrame,
+    last_over: int = 6,
+    balls_over: int = 120,
+    true_wickets: bool = False,
+) -> DataFrame:
     """Bowling economy in overs 1 to ``last_over`` (the powerplay)."""
     return bowling_economy(b, pm, p, None, last_over, balls_over, true_wickets)
 
 
-def powerplay_economy_true_wickets(b, pm, p) -> DataFrame:
+def powerplay_economy_true_wickets(b: DataFrame, pm: DataFrame, p: DataFrame) -> DataFrame:
     """Powerplay economy counting only wickets the bowler actually took."""
     return powerplay_economy(b, pm, p, true_wickets=True)
 
 
-def death_overs_economy(b, pm, p, balls_over: int = 120) -> DataFrame:
+def death_overs_economy(b: DataFrame, pm: DataFrame, p: DataFrame, balls_over: int = 120) -> DataFrame:
     """The powerplay measure for the death overs, 16 to 20."""
     return bowling_economy(b, pm, p, 16, 20, balls_over)
 
 
-def powerplay_economy_top5(b, pm, p) -> DataFrame:
+def powerplay_economy_top5(b: DataFrame, pm: DataFrame, p: DataFrame) -> DataFrame:
     """First five rows of the powerplay economy report, in report order."""
     return (
         powerplay_economy(b, pm, p)
@@ -196,7 +203,7 @@ def powerplay_economy_top5(b, pm, p) -> DataFrame:
     )
 
 
-def most_economical_bowlers(b, pm, p, k: int = 10) -> DataFrame:
+def most_economical_bowlers(b: DataFrame, pm: DataFrame, p: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` powerplay economy rows with the lowest runs per ball."""
     return _most_economical(powerplay_economy(b, pm, p), k)
 
@@ -239,7 +246,7 @@ def toss_performance_either_side(m: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
-def batting_in_wins(b, m, pm, p) -> DataFrame:
+def batting_in_wins(b: DataFrame, m: DataFrame, pm: DataFrame, p: DataFrame) -> DataFrame:
     """Mean runs per ball and balls counted per clean name, in matches won.
 
     Appearances are first reduced to winning ones (``player_team`` equal
@@ -261,7 +268,7 @@ def batting_in_wins(b, m, pm, p) -> DataFrame:
     )
 
 
-def batting_in_wins_per_innings(b, m, pm, p) -> DataFrame:
+def batting_in_wins_per_innings(b: DataFrame, m: DataFrame, pm: DataFrame, p: DataFrame) -> DataFrame:
     """Mean runs per innings in won matches per clean name, counting innings.
 
     Runs are first summed per player, name, match and innings (NULL if all
@@ -281,7 +288,7 @@ def batting_in_wins_per_innings(b, m, pm, p) -> DataFrame:
     )
 
 
-def batting_in_wins_top5(b, m, pm, p) -> DataFrame:
+def batting_in_wins_top5(b: DataFrame, m: DataFrame, pm: DataFrame, p: DataFrame) -> DataFrame:
     """First five rows of batting in wins: mean descending, then name."""
     return (
         batting_in_wins(b, m, pm, p)
@@ -290,7 +297,7 @@ def batting_in_wins_top5(b, m, pm, p) -> DataFrame:
     )
 
 
-def top_scorers_in_wins(b, m, pm, p, k: int = 10) -> DataFrame:
+def top_scorers_in_wins(b: DataFrame, m: DataFrame, pm: DataFrame, p: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` batting-in-wins rows with the highest mean (no minimum balls)."""
     return _top_scorers(batting_in_wins(b, m, pm, p), k)
 
