@@ -112,12 +112,13 @@ def runs_pivot_by_over(b: DataFrame, m: DataFrame) -> DataFrame:
 
     The pivot over the twenty known overs is done as twenty conditional
     sums in the per-match aggregate, so each match contributes one row per
-    batting team (not one per over) to the join with the match table; a
-    team without a row for an over gets 0.
+    batting team (not one per over) to the join with the match table.
+    Every season and team with a joined row gets a line; rows of other or
+    NULL overs add nothing, and an over without rows is 0.
     """
     r = runs_with_extras()
     per_match = _per_match(
-        b.filter(F.col("over_id").between(1, 20)),
+        b,
         ["team_batting"],
         {f"_o{o}": F.sum(F.when(F.col("over_id") == o, r)) for o in OVERS},
     )

@@ -170,3 +170,17 @@ def test_bowler_spells_split_on_gaps(spark):
         (7, 2): (9, 11, 2, 2, 2, 2, 1),
         (8, 1): (2, 4, 2, 2, 2, 4, 0),
     }
+
+
+def test_runs_pivot_keeps_teams_without_counted_overs(spark):
+    from crease.plans.seasons import runs_pivot_by_over
+    from crease.sources.schemas import DELIVERY_SCHEMA
+
+    # Made-up rows: team Y batted only in a NULL over and an over 21.
+    cols = ["match_id", "innings_no", "over_id", "ball_id", "team_batting", "runs_scored", "extra_runs"]
+    rows = [(1, 1, 1, 1, "X ", 4, 1), (1, 2, None, 1, "Y", 6, 0), (1, 2, 21, 1, "y", 2, 0)]
+    b = golden.frame(spark, DELIVERY_SCHEMA, cols, rows)
+    got = {r.team: r for r in runs_pivot_by_over(b, golden.matches(spark)).collect()}
+    assert set(got) == {"x", "y"}
+    assert got["x"].over_1 == 5 and got["x"].over_2 == 0
+    assert all(got["y"][f"over_{o}"] == 0 for o in range(1, 21))
