@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
     DateType,
-    DecimalType,
     IntegerType,
     LongType,
     StringType,
@@ -94,8 +93,6 @@ def _convert_cell(raw: Column, data_type) -> Column:
         value = F.when(
             text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(text, "yyyy-MM-dd")
         )
-    elif isinstance(data_type, DecimalType):
-        value = text.try_cast(data_type)
     else:
         value = text.try_cast(data_type)
     return F.when(missing, F.lit(None).cast(data_type)).otherwise(value.cast(data_type))
