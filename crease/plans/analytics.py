@@ -358,7 +358,7 @@ def team_elo_ratings(
     blocks = max(1, -(-total // block_size))
     state: list[tuple[str, float, int]] = []
     if blocks == 1:
-        return used.coalesce(1).mapInPandas(_elo_block(state, start, k), ELO_SCHEMA)
+        return used.repartition(1).mapInPandas(_elo_block(state, start, k), ELO_SCHEMA)
     path = new_output_dir(spark, "elo_blocks")
     (
         used.repartitionByRange(blocks, "match_date", "match_id", "match_sk")
