@@ -406,6 +406,12 @@ def match_result_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.match_result_consistency(read_table(spark, data_dir, "matches"))
 
 
+def data_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per data-quality check with the number of rows it flags."""
+    t = _t(spark, data_dir)
+    return quality.data_quality_summary(t.deliveries, t.matches, t.appearances, t.players)
+
+
 def quarantine_bad_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split deliveries into clean and quarantine tables; return the quarantine."""
     _, quarantine = quality.write_quarantine_split(

@@ -249,6 +249,49 @@ def write_quarantine_split(b: DataFrame, path: str) -> tuple[str, str]:
     return f"{path}/outcome=clean", f"{path}/outcome=quarantine"
 
 
+def data_quality_summary(b: DataFrame, m: DataFrame, pm: DataFrame, p: DataFrame) -> DataFrame:
+    """One row per check with the number of rows it flags, for a health dashboard.
+
+    Checks: exact repeated delivery rows (rows beyond the first copy),
+    repeated delivery positions, orphan deliveries and appearances per
+    missing kind, repeated dimension keys per table, merged clean names,
+    match rows with an inconsistent winner, and quarantined deliveries per
+    reason.  Each count is its own aggregate over the whole tables; the
+    result is one lazy union.
+    """
+
+    def count_of(name: str, df: DataFrame) -> DataFrame:
+        return df.groupBy().agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("check"), "rows")
+
+    def counts_by(prefix: str, df: DataFrame, column: str) -> DataFrame:
+        return df.groupBy(column).agg(F.count(F.lit(1)).alias("rows")).select(
+            F.concat(F.lit(prefix), F.col(column)).alias("check"), "rows"
+        )
+
+    repeated_rows = (
+        b.select(*DELIVERY_COLUMNS)
+        .groupBy(*DELIVERY_COLUMNS)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .filter(F.col("_n") > 1)
+        .agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("rows"))
+        .select(F.lit("repeated_delivery_rows").alias("check"), "rows")
+    )
+    parts = [
+        repeated_rows,
+        count_of("repeated_delivery_positions", delivery_key_repeats(b)),
+        counts_by("orphan_deliveries:", orphan_deliveries(b, m, pm), "missing"),
+        counts_by("orphan_appearances:", orphan_appearances(pm, p, m), "missing"),
+        counts_by("duplicate_keys:", duplicate_dimension_keys(m, pm, p), "table"),
+        count_of("merged_player_names", merged_player_names(p)),
+        counts_by("match_result:", match_result_consistency(m), "problem"),
+        counts_by("quarantine:", quarantine_bad_deliveries(b), "reason"),
+    ]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 # --------------------------------------------------------------------------
 # Expected results as DuckDB SQL
 # --------------------------------------------------------------------------
@@ -333,3 +376,27 @@ SELECT * FROM (
   FROM ball_by_ball
 ) WHERE reason IS NOT NULL
 """
+
+def _count_sql(name: str, sql: str) -> str:
+    return f"SELECT '{name}' AS \"check\", COUNT(*) AS rows FROM ({sql})"
+
+
+def _counts_by_sql(prefix: str, sql: str, column: str) -> str:
+    return (
+        f"SELECT '{prefix}' || {column} AS \"check\", COUNT(*) AS rows FROM ({sql}) GROUP BY {column}"
+    )
+
+
+DATA_QUALITY_SUMMARY_SQL = "\nUNION ALL\n".join(
+    [
+        f"""SELECT 'repeated_delivery_rows' AS "check", CAST(COALESCE(SUM(n - 1), 0) AS BIGINT) AS rows
+FROM (SELECT {_ALL}, COUNT(*) AS n FROM ball_by_ball GROUP BY ALL HAVING COUNT(*) > 1)""",
+        _count_sql("repeated_delivery_positions", DELIVERY_KEY_REPEATS_SQL),
+        _counts_by_sql("orphan_deliveries:", ORPHAN_DELIVERIES_SQL, "missing"),
+        _counts_by_sql("orphan_appearances:", ORPHAN_APPEARANCES_SQL, "missing"),
+        _counts_by_sql("duplicate_keys:", DUPLICATE_DIMENSION_KEYS_SQL, '"table"'),
+        _count_sql("merged_player_names", MERGED_PLAYER_NAMES_SQL),
+        _counts_by_sql("match_result:", MATCH_RESULT_CONSISTENCY_SQL, "problem"),
+        _counts_by_sql("quarantine:", QUARANTINE_BAD_DELIVERIES_SQL, "reason"),
+    ]
+)
