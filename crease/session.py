@@ -23,8 +23,8 @@ def build_session(app_name: str = "crease", master: str | None = None, **conf: s
     """Create or reuse a session with the library's recommended settings.
 
     On a cluster, leave ``master`` unset and pass the cluster's own settings
-    (``spark.sql.shuffle.partitions``, ``spark.checkpoint.dir``...) as keyword
-    arguments or through spark-submit.
+    through spark-submit or as keyword arguments, writing ``__`` for each
+    dot: ``build_session(spark__sql__shuffle__partitions="4000")``.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
