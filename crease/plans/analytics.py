@@ -111,15 +111,19 @@ def innings_total_regression(b: DataFrame, powerplay_last_over: int = 6) -> Data
     )
 
 
-def teammate_components(pm: DataFrame, max_iterations: int = 100) -> DataFrame:
+def teammate_components(pm: DataFrame, max_iterations: int | None = None) -> DataFrame:
     """Connected components of players linked by playing in the same side.
 
     A side is (match_id, team key).  Labels start as each player's own id
     and propagate player -> side -> player with ``min`` aggregates, which
     Spark combines inside each task before shuffling, until a round changes
-    no label.  Every few rounds the labels are checkpointed to cut the
-    lineage.  Returns ``player_id``, ``component`` (smallest id reachable)
-    and ``component_size``.
+    no label; the number of rounds follows the graph's diameter.  Each
+    round's labels are checkpointed to the shared folder, which cuts the
+    lineage and lets the convergence test (the sum of all labels) read them
+    back cheaply.  ``max_iterations`` only guards against runaway jobs: if
+    it is reached before convergence the job fails rather than return
+    partial components.  Returns ``player_id``, ``component`` (smallest id
+    reachable) and ``component_size``.
     """
     from crease.session import shared_dir
 
@@ -134,7 +138,11 @@ def teammate_components(pm: DataFrame, max_iterations: int = 100) -> DataFrame:
     # A player's label never grows (it is one of the labels it takes the
     # minimum over), so an unchanged sum means no label changed.
     previous = label_sum(labels)
-    for _ in range(max_iterations):
+    rounds = 0
+    while True:
+        if max_iterations is not None and rounds >= max_iterations:
+            raise RuntimeError(f"components did not converge in {max_iterations} rounds")
+        rounds += 1
         side_label = (
             edges.join(labels, "player_id").groupBy("match_id", "team").agg(F.min("label").alias("s"))
         )

@@ -181,3 +181,14 @@ def test_elo_counts_each_copy_once_and_skips_unrated(spark):
     m = golden.frame(spark, MATCH_SCHEMA, cols, rows)
     got = {r.team: (round(r.rating, 6), r.matches) for r in analytics.team_elo_ratings(m).collect()}
     assert got == {"a": (1510.0, 1), "b": (1490.0, 1)}
+
+
+def test_teammate_components_refuse_to_stop_early(spark):
+    from crease.sources.schemas import APPEARANCE_SCHEMA
+
+    # Made-up chain 9 - 5 - 2 that needs more than one round.
+    cols = ["player_match_sk", "match_id", "player_id", "player_team", "season_year"]
+    rows = [(1, 1, 9, "X", 2020), (2, 1, 5, "X", 2020), (3, 2, 5, "Y", 2020), (4, 2, 2, "Y", 2020)]
+    pm = golden.frame(spark, APPEARANCE_SCHEMA, cols, rows)
+    with pytest.raises(RuntimeError):
+        analytics.teammate_components(pm, max_iterations=1).collect()
