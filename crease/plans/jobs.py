@@ -354,6 +354,8 @@ def win_margin_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def team_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Team name spellings that are not a registered name, with the name they match."""
     t = _t(spark, data_dir)
+    if t.teams is None:
+        raise ValueError(f"team_name_variants needs a teams table in {data_dir}")
     return teams.team_name_variants(t.teams, t.matches, t.appearances, t.deliveries)
 
 

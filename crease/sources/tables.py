@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from crease.sources.schemas import SCHEMAS
@@ -34,15 +35,24 @@ class Tables:
     matches: DataFrame
     appearances: DataFrame
     players: DataFrame
-    teams: DataFrame
+    teams: DataFrame | None
 
 
 def load_tables(spark: SparkSession, data_dir: str) -> Tables:
-    """Bind all five tables of ``data_dir``; nothing is read until an action."""
+    """Bind the tables of ``data_dir``; nothing is read until an action.
+
+    The four feed tables are required.  The team register is optional, as
+    many feeds have none: ``teams`` is None when it is missing, and only
+    the reports that need it fail.
+    """
+    try:
+        teams = read_table(spark, data_dir, "teams")
+    except AnalysisException:
+        teams = None
     return Tables(
         deliveries=read_table(spark, data_dir, "ball_by_ball"),
         matches=read_table(spark, data_dir, "matches"),
         appearances=read_table(spark, data_dir, "player_match"),
         players=read_table(spark, data_dir, "players"),
-        teams=read_table(spark, data_dir, "teams"),
+        teams=teams,
     )
