@@ -15,7 +15,8 @@ import tempfile
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from crease.plans import jobs, reports, scorecards, seasons
+from crease.operators import enrich
+from crease.plans import jobs, quality, reports, scorecards, seasons
 from crease.sources.schemas import APPEARANCE_SCHEMA, DELIVERY_SCHEMA, MATCH_SCHEMA, PLAYER_SCHEMA
 from tests import golden
 from tests.compare import assert_same_rows, duck
@@ -73,6 +74,16 @@ CASES = [
     (jobs.batting_averages, seasons.BATTING_AVERAGES_SQL),
     (jobs.veteran_batting_comparison, seasons.VETERAN_BATTING_COMPARISON_SQL),
     (jobs.extras_conceded_by_team, seasons.EXTRAS_CONCEDED_BY_TEAM_SQL),
+    (jobs.enrich_deliveries, enrich.ENRICH_DELIVERIES_SQL),
+    (jobs.innings_summary, scorecards.INNINGS_SUMMARY_SQL),
+    (jobs.innings_over_progression, scorecards.INNINGS_OVER_PROGRESSION_SQL),
+    (jobs.runs_pivot_by_over, seasons.RUNS_PIVOT_BY_OVER_SQL),
+    (jobs.season_team_runs_rollup, seasons.SEASON_TEAM_RUNS_ROLLUP_SQL),
+    (jobs.delivery_key_repeats, quality.DELIVERY_KEY_REPEATS_SQL),
+    (jobs.orphan_deliveries, quality.ORPHAN_DELIVERIES_SQL),
+    (jobs.orphan_appearances, quality.ORPHAN_APPEARANCES_SQL),
+    (jobs.duplicate_dimension_keys, quality.DUPLICATE_DIMENSION_KEYS_SQL),
+    (jobs.merged_player_names, quality.MERGED_PLAYER_NAMES_SQL),
 ]
 
 
