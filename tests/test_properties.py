@@ -16,7 +16,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from crease.operators import enrich
-from crease.plans import jobs, quality, reports, scorecards, seasons
+from crease.plans import jobs, quality, reports, scorecards, seasons, teams
 from crease.sources.schemas import APPEARANCE_SCHEMA, DELIVERY_SCHEMA, MATCH_SCHEMA, PLAYER_SCHEMA
 from tests import golden
 from tests.compare import assert_same_rows, duck
@@ -99,3 +99,60 @@ def test_reports_equal_their_statements_on_random_leagues(spark, deliveries, mat
     con = duck(folder)
     for job, sql in CASES:
         assert_same_rows(job(spark, folder), con, sql)
+
+
+TEAM_TEXT = st.sampled_from(["A", "a ", "B", " b", "C"])
+match_row = st.tuples(
+    st.integers(1, 4),
+    st.sampled_from(["North", "South", None]),
+    TEAM_TEXT,
+    TEAM_TEXT,
+    TEAM_TEXT,
+    st.one_of(st.none(), TEAM_TEXT),
+    st.sampled_from(["bat", "field", None]),
+    st.one_of(st.none(), st.integers(0, 150)),
+    st.sampled_from(["runs", "wickets", None]),
+    st.one_of(st.none(), st.dates(dt.date(2019, 1, 1), dt.date(2020, 12, 31))),
+    st.sampled_from(["P One", " P One", "Q", None]),
+)
+captain_row = st.tuples(st.integers(1, 4), PLAYERS, TEAM_TEXT, st.sampled_from(["Cap A", "Cap A ", "cap b", None]))
+
+MATCH_CASES = [
+    (jobs.toss_outcomes, reports.TOSS_OUTCOMES_SQL),
+    (jobs.toss_outcome_counts, reports.TOSS_OUTCOME_COUNTS_SQL),
+    (jobs.team_toss_performance, reports.TEAM_TOSS_PERFORMANCE_SQL),
+    (jobs.toss_performance_either_side, reports.TOSS_PERFORMANCE_EITHER_SIDE_SQL),
+    (jobs.head_to_head_records, teams.HEAD_TO_HEAD_RECORDS_SQL),
+    (jobs.team_season_standings, teams.TEAM_SEASON_STANDINGS_SQL),
+    (jobs.toss_decision_by_venue, teams.TOSS_DECISION_BY_VENUE_SQL),
+    (jobs.batting_first_win_share_by_venue, teams.BATTING_FIRST_WIN_SHARE_BY_VENUE_SQL),
+    (jobs.captain_records, teams.CAPTAIN_RECORDS_SQL),
+    (jobs.man_of_match_awards, teams.MAN_OF_MATCH_AWARDS_SQL),
+    (jobs.monthly_match_calendar, teams.MONTHLY_MATCH_CALENDAR_SQL),
+    (jobs.win_margin_distribution, teams.WIN_MARGIN_DISTRIBUTION_SQL),
+    (jobs.match_result_consistency, quality.MATCH_RESULT_CONSISTENCY_SQL),
+    (jobs.player_career_span, seasons.PLAYER_CAREER_SPAN_SQL),
+]
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(matches=st.lists(match_row, min_size=1, max_size=10), captains=st.lists(captain_row, min_size=1, max_size=10))
+def test_match_reports_equal_their_statements(spark, matches, captains):
+    folder = os.path.join(tempfile.mkdtemp(prefix="crease-prop-"), "t")
+    m_cols = ["match_id", "venue_name", "team1", "team2", "toss_winner", "match_winner", "toss_name",
+              "win_margin", "win_type", "match_date", "manofmach"]
+    m_rows = [(i,) + r + (2019 + r[0] % 2,) for i, r in enumerate(matches)]
+    # The first row is repeated exactly, as the feed repeats match rows.
+    m_rows.append(m_rows[0])
+    golden.frame(spark, MATCH_SCHEMA, ["match_sk"] + m_cols + ["season_year"], m_rows).write.parquet(
+        f"{folder}/matches.parquet"
+    )
+    pm_rows = [(i, mid, pid, team, cap, 2019 + mid % 2) for i, (mid, pid, team, cap) in enumerate(captains)]
+    golden.frame(
+        spark, APPEARANCE_SCHEMA,
+        ["player_match_sk", "match_id", "player_id", "player_team", "player_captain", "season_year"],
+        pm_rows,
+    ).write.parquet(f"{folder}/player_match.parquet")
+    con = duck(folder)
+    for job, sql in MATCH_CASES:
+        assert_same_rows(job(spark, folder), con, sql)
