@@ -29,7 +29,7 @@ delivery = st.tuples(
     MATCHES, st.integers(1, 2), st.integers(1, 8), st.integers(1, 3), PLAYERS, PLAYERS,
     st.one_of(st.none(), st.integers(0, 6)), st.integers(0, 2), maybe, maybe,
     st.one_of(st.none(), st.booleans()), st.one_of(st.none(), PLAYERS),
-    st.sampled_from(["A", "a ", "B"]),
+    st.sampled_from(["A", "a ", "B"]), st.sampled_from(["caught", " Bowled", "Not Applicable", None]),
 )
 match = st.tuples(MATCHES, st.sampled_from(["North", "South"]), st.sampled_from(["A", "B", None]))
 appearance = st.tuples(MATCHES, PLAYERS, st.sampled_from(["A", "B", "A "]), st.one_of(st.none(), st.integers(18, 40)))
@@ -39,7 +39,7 @@ player = st.tuples(PLAYERS, st.sampled_from(["Al Ray", "AL-RAY", "Bo 2", "Zoë",
 def write_league(spark, deliveries, matches, appearances, players) -> str:
     folder = os.path.join(tempfile.mkdtemp(prefix="crease-prop-"), "t")
     b_cols = ["match_id", "innings_no", "over_id", "ball_id", "striker", "bowler", "runs_scored",
-              "extra_runs", "wides", "noballs", "bowler_wicket", "player_out", "team_batting"]
+              "extra_runs", "wides", "noballs", "bowler_wicket", "player_out", "team_batting", "out_type"]
     b_rows = [r + (r[5] + 10, "X", dt.date(2020, 1, 1)) for r in deliveries]
     golden.frame(spark, DELIVERY_SCHEMA, b_cols + ["non_striker", "team_bowling", "match_date"], b_rows).write.parquet(
         f"{folder}/ball_by_ball.parquet"
@@ -84,10 +84,21 @@ CASES = [
     (jobs.orphan_appearances, quality.ORPHAN_APPEARANCES_SQL),
     (jobs.duplicate_dimension_keys, quality.DUPLICATE_DIMENSION_KEYS_SQL),
     (jobs.merged_player_names, quality.MERGED_PLAYER_NAMES_SQL),
+    (jobs.bowling_scorecard, scorecards.BOWLING_SCORECARD_SQL),
+    (jobs.high_impact_summary, scorecards.HIGH_IMPACT_SUMMARY_SQL),
+    (jobs.batter_bowler_matchups, scorecards.BATTER_BOWLER_MATCHUPS_SQL),
+    (jobs.season_bowling_leaders, seasons.SEASON_BOWLING_LEADERS_SQL),
+    (jobs.bowling_averages, seasons.BOWLING_AVERAGES_SQL),
+    (jobs.boundary_counts, seasons.BOUNDARY_COUNTS_SQL),
+    (jobs.phase_run_rates, seasons.PHASE_RUN_RATES_SQL),
+    (jobs.dismissal_type_counts, seasons.DISMISSAL_TYPE_COUNTS_SQL),
+    (jobs.innings_runs, reports.INNINGS_RUNS_SQL),
+    (jobs.match_run_totals, reports.MATCH_RUN_TOTALS_SQL),
+    (jobs.data_quality_summary, quality.DATA_QUALITY_SUMMARY_SQL),
 ]
 
 
-@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(
     deliveries=st.lists(delivery, min_size=1, max_size=40),
     matches=st.lists(match, min_size=1, max_size=5),
