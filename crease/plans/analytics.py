@@ -384,3 +384,24 @@ def team_elo_ratings(
         if i < len(present) - 1:
             state = [(r.team, r.rating, r.matches) for r in result.collect()]
     return result
+
+# Plain statement of the components for testing: every pair of teammates is a
+# link and labels spread along links by recursion (fine for test tables; the
+# job above never builds pairs).
+TEAMMATE_COMPONENTS_SQL = """
+WITH RECURSIVE sides AS (
+  SELECT DISTINCT player_id, match_id,
+         lower(regexp_replace(player_team, '^\\s+|\\s+$', '', 'g')) AS team
+  FROM player_match
+), links AS (
+  SELECT DISTINCT a.player_id AS src, b.player_id AS dst
+  FROM sides a JOIN sides b ON a.match_id = b.match_id AND a.team = b.team
+), reach(player_id, label) AS (
+  SELECT DISTINCT player_id, player_id FROM sides
+  UNION
+  SELECT l.dst, r.label FROM reach r JOIN links l ON r.player_id = l.src
+), comp AS (
+  SELECT player_id, MIN(label) AS component FROM reach GROUP BY player_id
+)
+SELECT player_id, component, COUNT(*) OVER (PARTITION BY component) AS component_size FROM comp
+"""

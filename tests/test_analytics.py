@@ -192,3 +192,12 @@ def test_teammate_components_refuse_to_stop_early(spark):
     pm = golden.frame(spark, APPEARANCE_SCHEMA, cols, rows)
     with pytest.raises(RuntimeError):
         analytics.teammate_components(pm, max_iterations=1).collect()
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_teammate_components_match_statement(spark, data_root, folder):
+    from tests.compare import assert_same_rows
+
+    path = f"{data_root}/{folder}"
+    pm = read_table(spark, path, "player_match")
+    assert_same_rows(analytics.teammate_components(pm), duck(path), analytics.TEAMMATE_COMPONENTS_SQL)
