@@ -166,7 +166,7 @@ def encode_documents(docs: DataFrame, id_column: str = "doc_id", text_column: st
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], ["id", "tokens"])
 
     texts = docs.select(F.col(id_column).alias("id"), text_of(text_column).alias("text"))
-    schema = texts.select("id", F.lit(b"").alias("tokens")).schema
+    schema = texts.select("id").schema.add("tokens", "binary")
     return texts.mapInArrow(encode, schema).withColumnRenamed("id", id_column)
 
 
@@ -193,5 +193,5 @@ def token_digests(encoded: DataFrame, id_column: str = "doc_id", ranks: str = RA
             )
 
     rows = encoded.select(F.col(id_column).alias("id"), "tokens")
-    schema = rows.select("id", F.lit(0).cast("long").alias("n_tokens"), F.lit("").alias("ids_sha256"), F.lit("").alias("decoded_sha256")).schema
+    schema = rows.select("id").schema.add("n_tokens", "long").add("ids_sha256", "string").add("decoded_sha256", "string")
     return rows.mapInArrow(digest, schema).withColumnRenamed("id", id_column)

@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from crease.llm.support import stored, text_chunks, text_of
 
@@ -94,7 +95,7 @@ def text_evidence(rows: DataFrame, model: np.ndarray) -> DataFrame:
                 scores += [score if any_letters else None for score, any_letters in zip(sums.tolist(), letters.tolist())]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(scores, pa.list_(pa.float64()))], [*columns, "likelihood"])
 
-    schema = rows.select(*columns, F.array(F.lit(0.0)).alias("likelihood")).schema
+    schema = rows.select(*columns).schema.add("likelihood", T.ArrayType(T.DoubleType()))
     return rows.select(*columns, "text").mapInArrow(score, schema)
 
 

@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from crease.llm.candidates import Compare, bucket_cells, compare_cells, connect, pairs, shared_buckets
 from crease.llm.shingles import WEIGHTS, mix, shingle_sets, shingle_text, signatures
@@ -79,7 +80,7 @@ def sketch(texts: DataFrame, words: int) -> DataFrame:
             bands = pa.ListArray.from_arrays(np.arange(0, keys.size + 1, BANDS, dtype=np.int32), keys.ravel().view(np.int64))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(shapes(sets)), bands], ["id", "shape", "bands"])
 
-    schema = texts.select("id", F.lit(0).cast("long").alias("shape"), F.array(F.lit(0).cast("long")).alias("bands")).schema
+    schema = texts.select("id").schema.add("shape", "long").add("bands", T.ArrayType(T.LongType()))
     return texts.mapInArrow(sketch_task, schema)
 
 

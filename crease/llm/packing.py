@@ -175,7 +175,9 @@ def pack_documents(
 
     names = ["id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
     texts = docs.select(F.col(id_column).alias("id"), text_of(text_column).alias("text"))
-    schema = texts.select("id", *(F.lit(0).cast("long").alias(name) for name in names[1:])).schema
+    schema = texts.select("id").schema
+    for name in names[1:]:
+        schema = schema.add(name, "long")
     id_type = _arrow_type(schema["id"].dataType)
     return texts.mapInArrow(pack_task, schema).withColumnRenamed("id", id_column)
 

@@ -91,7 +91,7 @@ def count_tokens(docs: DataFrame, id_column: str = "doc_id", text_column: str =
             counts = [sum(map(length_of.__getitem__, words(text))) for text in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(counts, pa.int64())], ["id", "n_bytes", "n_tokens"])
 
-    schema = texts.select("id", F.lit(0).cast("long").alias("n_bytes"), F.lit(0).cast("long").alias("n_tokens")).schema
+    schema = texts.select("id").schema.add("n_bytes", "long").add("n_tokens", "long")
     counted = texts.withColumn("n_bytes", F.octet_length("text").cast("long")).mapInArrow(count, schema)
     return counted.select(F.col("id").alias(id_column), "n_bytes", "n_tokens", (F.col("n_tokens") > context).alias("over_limit"))
 
