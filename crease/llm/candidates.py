@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from crease.llm.support import stored
 
-BLOCK = 512
+BLOCK = 1024  # nodes
+PAIRS = 1 << 17  # compared at a time
 # Takes the band, each member's half and its described columns; returns linked pairs.
 Compare = Callable[..., tuple[np.ndarray, np.ndarray]]
 
@@ -43,12 +44,21 @@ def bucket_cells(candidates: DataFrame) -> DataFrame:
     return placed.select(cell.alias("cell"), "band", (F.col("own") > F.col("other")).cast("int").alias("half"), (F.col("own") != F.col("other")).alias("across"), "node")
 
 
-def pairs(halves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All pairs a cell compares: between its halves, or within the one block (-1)."""
-    if halves[0] < 0:
-        return np.triu_indices(len(halves), 1)
-    left, right = np.meshgrid(np.flatnonzero(halves == 0), np.flatnonzero(halves == 1))
-    return left.ravel(), right.ravel()
+def linked(halves: np.ndarray, near: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of a cell that ``near`` lets pass, given to it ``PAIRS`` at a time.
+
+    Pairs are between the cell's halves, or within its one block (-1).
+    """
+    alone = halves[0] < 0
+    left_side, right_side = np.flatnonzero(halves <= 0), np.flatnonzero(halves != 0)
+    rows = max(1, PAIRS // max(1, len(right_side)))
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+    for first in range(0, len(left_side), rows):
+        left, right = (side.ravel() for side in np.meshgrid(left_side[first : first + rows], right_side, indexing="ij"))
+        if alone:
+            left, right = left[left < right], right[left < right]
+        found.append(near(left, right))
+    return np.concatenate([left for left, _ in found]), np.concatenate([right for _, right in found])
 
 
 def local_parts(count: int, left: np.ndarray, right: np.ndarray) -> list[int]:

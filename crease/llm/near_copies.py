@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from crease.llm.candidates import Compare, bucket_cells, compare_cells, connect, pairs, shared_buckets
+from crease.llm.candidates import Compare, bucket_cells, compare_cells, connect, linked, shared_buckets
 from crease.llm.shingles import WEIGHTS, mix, shingle_sets, shingle_text, signatures
 from crease.llm.support import stored
 
@@ -45,12 +45,13 @@ def least_matches(threshold: float, tolerance: float, hashes: int = ROWS * BANDS
     return found
 
 
-def linked_pairs(signature: np.ndarray, sets: list[np.ndarray], band: int, halves: np.ndarray, threshold: float, least: list[int]) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of a bucket's members whose similarity reaches the threshold.
+def near_pairs(
+    left: np.ndarray, right: np.ndarray, signature: np.ndarray, sets: list[np.ndarray], band: int, threshold: float, least: list[int]
+) -> tuple[np.ndarray, np.ndarray]:
+    """Of pairs of a bucket's members, those whose similarity reaches the threshold.
 
     A pair that shares an earlier band too is left to that band's bucket.
     """
-    left, right = pairs(halves)
     matches = np.zeros(len(left), np.int64)
     for step, fewest in enumerate(least):
         at = step * STEP
@@ -96,7 +97,7 @@ def link_members(threshold: float, tolerance: float) -> Compare:
     def compare(band: int, halves: np.ndarray, signature: list[bytes], shingles: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         sets = [np.frombuffer(each, np.uint64) for each in shingles]
         table = np.frombuffer(b"".join(signature), np.uint32).reshape(len(sets), -1)
-        return linked_pairs(table, sets, band, halves, threshold, least)
+        return linked(halves, lambda left, right: near_pairs(left, right, table, sets, band, threshold, least))
 
     return compare
 
