@@ -41,14 +41,13 @@ class ByteBpe:
 
         self.ids = {token.decode("latin-1"): rank for token, rank in ranks.items()}
         self.tokens = {rank: token for token, rank in self.ids.items()}
-        self.bytes_of = {rank: token for token, rank in ranks.items()}
         self.longest = max(map(len, self.ids))
         self.trie = ahocorasick.Automaton()
         for token, rank in self.ids.items():
             self.trie.add_word(token, rank)
         self.split = regex.compile(pattern).findall
         self.edges: dict[tuple[int, bool], list[tuple[str, int]]] = {}
-        self.compatible: dict[tuple[int, int], bool] = {}
+        self.compatible: dict[int, bool] = {}
 
     def merge(self, token: str) -> list[str]:
         """Merge the characters of a token by rank until two parts are left."""
@@ -77,16 +76,17 @@ class ByteBpe:
 
         Merges of equal rank go from left to right.
         """
-        found = self.compatible.get((left, right))
+        pair = left << 32 | right
+        found = self.compatible.get(pair)
         if found is None:
             found = not any(
                 (rank := self.ids.get(a + b, NEVER)) < a_until and rank <= b_until and rank < NEVER
                 for a, a_until in self.edge(left, True)
                 for b, b_until in self.edge(right, False)
             )
-            if len(self.compatible) >= 1 << 20:
+            if len(self.compatible) >= 1 << 19:
                 self.compatible.clear()
-            self.compatible[left, right] = found
+            self.compatible[pair] = found
         return found
 
     def encode_piece(self, piece: str) -> list[int]:
@@ -120,9 +120,10 @@ class ByteBpe:
         """Token ids of a text; special strings in it are ordinary text."""
         return [rank for piece in self.split(text) for rank in self.encode_piece(piece.encode("utf-8", "replace").decode("latin-1"))]
 
-    def decode(self, ids: Iterable[int]) -> bytes:
-        """The bytes that token ids stand for."""
-        return b"".join(map(self.bytes_of.__getitem__, ids))
+
+def decode(ids: Iterable[int], tokens: dict[int, bytes]) -> bytes:
+    """The bytes that token ids stand for."""
+    return b"".join(map(tokens.__getitem__, ids))
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -178,15 +179,15 @@ def token_digests(encoded: DataFrame, id_column: str = "doc_id", ranks: str = RA
     """
 
     def digest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec, _ = _codec(ranks, folder)
-        names = {rank: str(rank) for rank in codec.bytes_of}
+        token_bytes = {rank: token for token, rank in read_ranks(vocabulary_path(ranks, folder)).items()}
+        names = {rank: str(rank) for rank in token_bytes}
         for batch in batches:
             counts, ids_digests, text_digests = [], [], []
             for tokens in batch.column(1).to_pylist():
                 ids = array("I", tokens)
                 counts.append(len(ids))
                 ids_digests.append(hashlib.sha256(" ".join(map(names.__getitem__, ids)).encode()).hexdigest())
-                text_digests.append(hashlib.sha256(codec.decode(ids)).hexdigest())
+                text_digests.append(hashlib.sha256(decode(ids, token_bytes)).hexdigest())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(counts, pa.int64()), pa.array(ids_digests, pa.string()), pa.array(text_digests, pa.string())],
                 ["id", "n_tokens", "ids_sha256", "decoded_sha256"],

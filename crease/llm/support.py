@@ -61,7 +61,7 @@ class WordCache(dict):
     it starts again from ``always``.  Looking a word up never fails.
     """
 
-    def __init__(self, compute: Callable[[str], object], always: dict | None = None, limit: int = 1 << 20, longest: int = 64):
+    def __init__(self, compute: Callable[[str], object], always: dict | None = None, limit: int = 1 << 19, longest: int = 64):
         super().__init__(always or {})
         self.compute, self.always, self.limit, self.longest = compute, always or {}, limit, longest
 

@@ -41,7 +41,7 @@ def codec():
 def test_own_encoder_merges_as_the_library_does(codec, text):
     own, library = codec
     assert own.encode(text) == library.encode_ordinary(text)
-    assert own.decode(own.encode(text)) == text.encode()
+    assert byte_bpe.decode(own.encode(text), {rank: token.encode("latin-1") for token, rank in own.ids.items()}) == text.encode()
     words = byte_bpe.spaced_words(text)
     if words is not None:
         assert [i for word in words for i in own.encode(word)] == library.encode_ordinary(text)
@@ -100,7 +100,7 @@ def test_every_token_is_packed_once(lengths):
 
 def test_remainders_of_varied_lengths_mostly_stay_whole():
     random.seed(8)
-    lengths = [random.randint(1, 1023) for _ in range(3000)]
+    lengths = [random.randint(1, 1023) for _ in range(8000)]  # as many tokens as one block
     pieces = sum(map(len, check_pack(lengths, 1024)))
     assert pieces < 1.1 * len(lengths)
 
