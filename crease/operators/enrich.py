@@ -185,24 +185,25 @@ def running_total_runs(b: DataFrame, per_ball: bool = False) -> DataFrame:
     Runs are first summed per position (a partial aggregate, so even an
     innings with a huge number of rows shrinks to one row per over), the
     running sum is a window over those few rows per innings, and the totals
-    are joined back to every delivery on the position with NULL-safe
-    equality.  No task ever has to sort all deliveries of an innings, and a
+    are joined back to every delivery on the position, where a missing
+    ``over_id`` or ``ball_id`` is a key of its own.  The join is on plain
+    equality, so Spark leaves it out where the total is not used.  No task ever has to sort all deliveries of an innings, and a
     very large position is split by adaptive skew handling of the join.
     """
     position = ["over_id", "ball_id"] if per_ball else ["over_id"]
-    keys = ["match_id", "innings_no", *position]
-    per_position = b.groupBy(*keys).agg(F.sum("runs_scored").alias("_position_runs"))
+    keys = {"match_id": F.col("match_id"), "innings_no": F.col("innings_no")}
+    for column in position:
+        keys |= {f"{column}_missing": F.col(column).isNull(), column: F.coalesce(column, F.lit(0))}
+    keys = {f"_rt_{name}": key for name, key in keys.items()}
+    per_position = b.groupBy(*[key.alias(name) for name, key in keys.items()]).agg(F.sum("runs_scored").alias("_position_runs"))
     w = (
-        Window.partitionBy("match_id", "innings_no")
-        .orderBy(*[F.col(c).asc_nulls_first() for c in position])
+        Window.partitionBy("_rt_match_id", "_rt_innings_no")
+        .orderBy(*[order for c in position for order in (F.desc(f"_rt_{c}_missing"), F.asc(f"_rt_{c}"))])
         .rangeBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    totals = per_position.select(
-        *[F.col(k).alias(f"_rt_{k}") for k in keys],
-        F.sum("_position_runs").over(w).alias("running_total_runs"),
-    )
-    on = [b[k].eqNullSafe(totals[f"_rt_{k}"]) for k in keys]
-    return b.join(totals, on, "left").drop(*[f"_rt_{k}" for k in keys])
+    totals = per_position.select(*keys, F.sum("_position_runs").over(w).alias("running_total_runs"))
+    on = [key == F.col(name) for name, key in keys.items()]
+    return b.join(totals, on, "left").drop(*keys)
 
 
 # --------------------------------------------------------------------------

@@ -275,8 +275,6 @@ SELECT m.venue_name, t.total FROM (
 # Team ratings
 # --------------------------------------------------------------------------
 
-ELO_SCHEMA = "team string, rating double, matches bigint"
-
 
 def rated_matches(m: DataFrame) -> DataFrame:
     """Distinct matches with a date and a winner that is one of the two teams.
@@ -285,10 +283,11 @@ def rated_matches(m: DataFrame) -> DataFrame:
     """
     from crease.plans.teams import distinct_matches
 
-    rows = distinct_matches(m, "match_id", "match_date", "team1", "team2", "match_winner").select(
+    rows = distinct_matches(m, "match_id", "match_date", "season_year", "team1", "team2", "match_winner").select(
         "match_sk",
         "match_id",
         "match_date",
+        "season_year",
         team_key("team1").alias("t1"),
         team_key("team2").alias("t2"),
         team_key("match_winner").alias("winner"),
@@ -302,88 +301,43 @@ def rated_matches(m: DataFrame) -> DataFrame:
         "match_sk",
         "match_id",
         "match_date",
+        "season_year",
         "winner",
         F.when(F.col("winner") == F.col("t1"), F.col("t2")).otherwise(F.col("t1")).alias("loser"),
     )
 
 
-def _elo_block(state: list[tuple[str, float, int]], start: float, k: float):
-    """A mapInPandas function that rates one ordered block from ``state``."""
-
-    def run(batches):
-        import pandas as pd
-
-        ratings = {team: rating for team, rating, _ in state}
-        played = {team: n for team, _, n in state}
-        frames = list(batches)
-        if frames:
-            block = pd.concat(frames, ignore_index=True).sort_values(
-                ["match_date", "match_id", "match_sk"], kind="mergesort"
-            )
-            for winner, loser in zip(block["winner"], block["loser"]):
-                rw = ratings.get(winner, start)
-                rl = ratings.get(loser, start)
-                expected = 1.0 / (1.0 + 10.0 ** ((rl - rw) / 400.0))
-                change = k * (1.0 - expected)
-                ratings[winner] = rw + change
-                ratings[loser] = rl - change
-                played[winner] = played.get(winner, 0) + 1
-                if loser != winner:
-                    played[loser] = played.get(loser, 0) + 1
-        teams = sorted(ratings)
-        yield pd.DataFrame(
-            {
-                "team": teams,
-                "rating": [float(ratings[t]) for t in teams],
-                "matches": [int(played[t]) for t in teams],
-            }
-        )
-
-    return run
-
+def team_season_ratings(m: DataFrame, start: float = 1500.0, k: float = 20.0) -> DataFrame:
+    """Elo ratings updated once per season, one row per team in a used match.
 
-def team_elo_ratings(
-    m: DataFrame, start: float = 1500.0, k: float = 20.0, block_size: int = 250_000
-) -> DataFrame:
-    """Team ratings updated match by match in date order (Elo).
-
-    For each match, in order of date, match id and ``match_sk``, the winner
-    gains ``k * (1 - E)`` and the loser loses it, with
-    ``E = 1 / (1 + 10^((Rl - Rw) / 400))`` and every team starting at
-    ``start``.  Each match depends on the ratings left by the previous
-    matches of both sides, so the order cannot be split among concurrent
-    tasks.  The matches are range-partitioned by that order into blocks of
-    at most about ``block_size`` rows, written under the shared checkpoint
-    folder, and rated block after block, each block in one task; only the
-    ratings (one row per team) pass from one block to the next.  The last
-    block's ratings are returned as a lazy DataFrame.
+    Every match of a season is rated against the ratings held before it:
+    with ``E = 1 / (1 + 10^((Rl - Rw) / 400))`` the winner gains
+    ``k * (1 - E)`` and the loser loses it, and a team's changes add up.
+    A team that meets itself changes nothing.  Each season is one join and
+    one aggregate; its ratings are written to the shared folder and only the
+    list of seasons reaches the driver.  ``matches`` counts used matches.
     """
     from crease.session import new_output_dir
 
     spark = m.sparkSession
     used = rated_matches(m)
-    total = used.count()
-    blocks = max(1, -(-total // block_size))
-    state: list[tuple[str, float, int]] = []
-    if blocks == 1:
-        return used.repartition(1).mapInPandas(_elo_block(state, start, k), ELO_SCHEMA)
-    path = new_output_dir(spark, "elo_blocks")
-    (
-        used.repartitionByRange(blocks, "match_date", "match_id", "match_sk")
-        .withColumn("block", F.spark_partition_id())
-        .write.partitionBy("block")
-        .parquet(path)
-    )
-    present = sorted(
-        r.block for r in spark.read.parquet(path).select("block").distinct().collect()
-    )
-    result = None
-    for i, block in enumerate(present):
-        rows = spark.read.parquet(f"{path}/block={block}").coalesce(1)
-        result = rows.mapInPandas(_elo_block(state, start, k), ELO_SCHEMA)
-        if i < len(present) - 1:
-            state = [(r.team, r.rating, r.matches) for r in result.collect()]
-    return result
+    sides = F.explode(F.array_distinct(F.array("winner", "loser"))).alias("team")
+    ratings = used.select(sides).groupBy("team").agg(F.count(F.lit(1)).alias("matches"))
+    ratings = ratings.select("team", F.lit(start).alias("rating"), "matches")
+    folder = new_output_dir(spark, "season_ratings")
+    for season in sorted(row.season_year for row in used.select("season_year").distinct().collect()):
+        won = ratings.select(F.col("team").alias("winner"), F.col("rating").alias("rw"))
+        lost = ratings.select(F.col("team").alias("loser"), F.col("rating").alias("rl"))
+        played = used.filter(F.col("season_year") == season).groupBy("winner", "loser").agg(F.count(F.lit(1)).alias("times"))
+        gain = k * F.col("times") * (1 - 1 / (1 + F.pow(F.lit(10.0), (F.col("rl") - F.col("rw")) / 400)))
+        rated = played.join(won, "winner").join(lost, "loser").withColumn("gain", gain)
+        changes = rated.select(F.col("winner").alias("team"), "gain").unionByName(rated.select(F.col("loser").alias("team"), -F.col("gain")).toDF("team", "gain"))
+        changes = changes.groupBy("team").agg(F.sum("gain").alias("change"))
+        ratings = ratings.join(changes, "team", "left").select("team", (F.col("rating") + F.coalesce("change", F.lit(0.0))).alias("rating"), "matches")
+        ratings.write.parquet(f"{folder}/{season}")
+        ratings = spark.read.schema(ratings.schema).parquet(f"{folder}/{season}")
+    return ratings
+
 
 # Plain statement of the components for testing: every pair of teammates is a
 # link and labels spread along links by recursion (fine for test tables; the

@@ -416,11 +416,10 @@ def data_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_bad_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split deliveries into clean and quarantine tables; return the quarantine."""
-    _, quarantine = quality.write_quarantine_split(
-        read_table(spark, data_dir, "ball_by_ball"), session.new_output_dir(spark, "quarantine_split")
-    )
-    df = spark.read.parquet(quarantine)
-    return df.select(*schemas.DELIVERY_COLUMNS, "reason")
+    deliveries = read_table(spark, data_dir, "ball_by_ball")
+    path = session.new_output_dir(spark, "quarantine_split")
+    quality.write_quarantine_split(deliveries, path)
+    return quality.read_quarantine(deliveries, path)
 
 
 # ---- analytics -----------------------------------------------------------
@@ -504,9 +503,9 @@ def stream_legal_deliveries_sink(spark: SparkSession, data_dir: str) -> DataFram
     return feeds.stream_legal_deliveries_sink(spark, _feed(spark, data_dir), *dirs)
 
 
-def team_elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Team Elo ratings updated match by match in date order."""
-    return analytics.team_elo_ratings(read_table(spark, data_dir, "matches"))
+def team_season_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Team Elo ratings after the last season, updated season by season."""
+    return analytics.team_season_ratings(read_table(spark, data_dir, "matches"))
 
 
 def available_jobs() -> dict:

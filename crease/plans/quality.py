@@ -249,6 +249,16 @@ def write_quarantine_split(b: DataFrame, path: str) -> tuple[str, str]:
     return f"{path}/outcome=clean", f"{path}/outcome=quarantine"
 
 
+def read_quarantine(b: DataFrame, path: str) -> DataFrame:
+    """The quarantined rows that :func:`write_quarantine_split` wrote for ``b``; none if all were clean.
+
+    An outcome without rows has no folder, so both are read together.
+    """
+    written = flag_deliveries(b).schema.add("outcome", "string")
+    rows = b.sparkSession.read.schema(written).parquet(path).filter(F.col("outcome") == "quarantine")
+    return rows.select(*DELIVERY_COLUMNS, "reason")
+
+
 def data_quality_summary(b: DataFrame, m: DataFrame, pm: DataFrame, p: DataFrame) -> DataFrame:
     """One row per check with the number of rows it flags, for a health dashboard.
 

@@ -86,19 +86,24 @@ def season_batting_leaders(
     ``player_id`` so they stay apart.  Sorted by season, then runs
     descending.
     """
-    bat = player_match_totals(legal_deliveries(b), "striker").select("match_id", "player_id", "runs")
-    seasons = pm.select("match_id", "player_id").join(m.select("match_id", "season_year"), "match_id")
-    joined = bat.join(seasons, ["match_id", "player_id"]).join(clean_player_names(p), "player_id")
     keys = (["player_id"] if by_id else []) + ["player_name", "season_year"]
-    return (
-        joined.groupBy(*keys)
-        .agg(F.sum("runs").alias("total_runs"))
-        .orderBy(
-            F.col("season_year").asc(), F.col("total_runs").desc(), *[F.col(k).asc() for k in keys]
-        )
+    return season_totals(b, m, pm, p, keys).orderBy(
+        F.col("season_year").asc(), F.col("total_runs").desc(), *[F.col(k).asc() for k in keys]
     )
 
 
+def season_totals(b: DataFrame, m: DataFrame, pm: DataFrame, p: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows of :func:`season_batting_leaders` in no order.
+
+    Runs are summed per player and season before ``players`` is joined, so a
+    player who turns up everywhere is a few rows there.
+    """
+    bat = player_match_totals(legal_deliveries(b), "striker").select("match_id", "player_id", "runs")
+    seasons = pm.select("match_id", "player_id").join(m.select("match_id", "season_year"), "match_id")
+    per_player = bat.join(seasons, ["match_id", "player_id"]).groupBy("player_id", "season_year").agg(F.sum("runs").alias("runs"))
+    return per_player.join(clean_player_names(p), "player_id").groupBy(*keys).agg(F.sum("runs").alias("total_runs"))
+
+
 def season_batting_leaders_by_player(b: DataFrame, m: DataFrame, pm: DataFrame, p: DataFrame) -> DataFrame:
     """Season run totals per player id and clean name, so namesakes stay apart."""
     return season_batting_leaders(b, m, pm, p, by_id=True)
@@ -111,7 +116,7 @@ def season_top_batsmen(b: DataFrame, m: DataFrame, pm: DataFrame, p: DataFrame,
     last), ties by name (NULL first).  The window partition is a season's
     distinct names, bounded by the number of players, not deliveries.
     """
-    leaders = season_batting_leaders(b, m, pm, p)
+    leaders = season_totals(b, m, pm, p, ["player_name", "season_year"])
     w = Window.partitionBy("season_year").orderBy(
         F.col("total_runs").desc_nulls_last(), F.col("player_name").asc_nulls_first()
     )

@@ -130,7 +130,9 @@ def partnerships(b: DataFrame) -> DataFrame:
     Within an innings, deliveries are ordered by over and ball (NULLs
     first).  A delivery belongs to partnership ``wicket`` = 1 + the number
     of dismissals at strictly earlier positions, so the ball a wicket falls
-    on still counts for the partnership it ends.  The pair is the striker
+    on still counts for the partnership it ends.  A player out at a position
+    is one dismissal however many rows repeat it, and a batter retired hurt
+    is none.  Runs and balls count every row as given.  The pair is the striker
     and non-striker as an unordered pair (``batter_a`` < ``batter_b``); a
     partnership in which the pair changed without a recorded dismissal (a
     retirement, say) yields one row per pair.  ``runs`` includes extras,
@@ -151,7 +153,7 @@ def partnerships(b: DataFrame) -> DataFrame:
         F.least("striker", "non_striker").alias("batter_a"),
         F.greatest("striker", "non_striker").alias("batter_b"),
     ).agg(
-        F.count("player_out").alias("_outs"),
+        F.collect_set(F.when(~F.coalesce("retired_hurt", F.lit(False)), F.col("player_out"))).alias("_outs"),
         F.sum(runs_with_extras()).alias("_runs"),
         count_where(is_legal()).alias("_legal"),
     )
@@ -161,9 +163,12 @@ def partnerships(b: DataFrame) -> DataFrame:
         .rangeBetween(Window.unboundedPreceding, Window.currentRow)
     )
     at_position = Window.partitionBy(*innings, "over_id", "ball_id")
-    wicket = (F.sum("_outs").over(through) - F.sum("_outs").over(at_position) + 1).cast("int")
+    first_pair = F.row_number().over(at_position.orderBy("batter_a", "batter_b")) == 1
+    outs = F.size(F.array_distinct(F.flatten(F.collect_list("_outs").over(at_position))))
+    counted = per_position.withColumn("_here", outs).withColumn("_new", F.when(first_pair, F.col("_here")).otherwise(0))
+    wicket = (F.sum("_new").over(through) - F.col("_here") + 1).cast("int")
     return (
-        per_position.withColumn("wicket", wicket)
+        counted.withColumn("wicket", wicket)
         .groupBy(*innings, "wicket", "batter_a", "batter_b")
         .agg(F.sum("_runs").alias("runs"), F.sum("_legal").alias("balls"))
     )

@@ -133,25 +133,19 @@ def season_team_runs_rollup(b: DataFrame, m: DataFrame) -> DataFrame:
     """Runs by season and batting team with season subtotals and a grand total.
 
     ``level`` is 'team', 'season' or 'all'.  A ROLLUP computes the team
-    and season levels in one aggregation (``grouping_id`` tells them apart
-    even if a key were NULL); the grand total is a global aggregate, so the
-    'all' row exists even when no delivery joins a match.
+    season and grand-total levels in one aggregation (``grouping_id`` tells
+    them apart even if a key were NULL).  A rollup of no rows has no grand
+    total, so an 'all' row without runs is added to it.
     """
     per_match = _per_match(b, ["team_batting"], {"r": F.sum(runs_with_extras())})
     joined = _with_season(per_match, m).withColumn("team", team_key("team_batting"))
     rolled = joined.rollup("season_year", "team").agg(
         F.sum("r").alias("runs"), F.grouping_id().alias("_gid")
     )
-    level = F.when(F.col("_gid") == 0, "team").otherwise("season")
-    below = rolled.filter(F.col("_gid") < 3).select(level.alias("level"), "season_year", "team", "runs")
-    # A global aggregate always yields its row, even over no joined rows.
-    total = joined.agg(F.sum("r").alias("runs")).select(
-        F.lit("all").alias("level"),
-        F.lit(None).cast("int").alias("season_year"),
-        F.lit(None).cast("string").alias("team"),
-        "runs",
-    )
-    return below.unionByName(total)
+    level = F.when(F.col("_gid") == 0, "team").when(F.col("_gid") == 3, "all").otherwise("season")
+    rows = rolled.select(level.alias("level"), "season_year", "team", "runs")
+    total = b.sparkSession.createDataFrame([("all", None, None, None)], rows.schema)
+    return rows.unionByName(total).groupBy("level", "season_year", "team").agg(F.sum("runs").alias("runs"))
 
 
 def veteran_batting_comparison(b: DataFrame, pm: DataFrame, min_age: int = 35) -> DataFrame:

@@ -46,7 +46,7 @@ def shared_dir(spark: SparkSession) -> str:
     base = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if base:
         return base
-    if not sc.master.startswith("local"):
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     base = tempfile.mkdtemp(prefix="crease-")
     sc.setCheckpointDir(base)

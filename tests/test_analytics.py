@@ -129,7 +129,8 @@ def brute_force_partnerships(rows):
 
     for (match, innings), balls in by_innings.items():
         for r in balls:
-            before = sum(1 for o in balls if key(o) < key(r) and o["player_out"] is not None)
+            before = len({(key(o), o["player_out"]) for o in balls
+                          if key(o) < key(r) and o["player_out"] is not None and not o["retired_hurt"]})
             a, b_ = sorted((r["striker"], r["non_striker"]))
             k = (match, innings, before + 1, a, b_)
             runs = (r["runs_scored"] or 0) + (r["extra_runs"] or 0)
@@ -147,40 +148,33 @@ def test_partnerships_match_brute_force(spark, data_root):
     assert got == brute_force_partnerships(rows)
 
 
-def brute_force_elo(rows):
-    ratings, played = {}, {}
-    for r in sorted(rows, key=lambda r: (r.match_date, r.match_id, r.match_sk)):
-        rw, rl = ratings.get(r.winner, 1500.0), ratings.get(r.loser, 1500.0)
-        change = 20.0 * (1.0 - 1.0 / (1.0 + 10.0 ** ((rl - rw) / 400.0)))
-        ratings[r.winner], ratings[r.loser] = rw + change, rl - change
-        for team in {r.winner, r.loser}:
-            played[team] = played.get(team, 0) + 1
-    return {t: (ratings[t], played[t]) for t in ratings}
-
-
-@pytest.mark.parametrize("block_size", [250_000, 40])
-def test_elo_matches_sequential_brute_force(spark, sf_dir, block_size):
-    m = read_table(spark, sf_dir, "matches")
-    expected = brute_force_elo(analytics.rated_matches(m).collect())
-    got = {r.team: (r.rating, r.matches) for r in analytics.team_elo_ratings(m, block_size=block_size).collect()}
-    assert set(got) == set(expected)
-    for team, (rating, n) in expected.items():
-        assert got[team][1] == n
-        assert got[team][0] == pytest.approx(rating, abs=1e-9)
-
-
-def test_elo_counts_each_copy_once_and_skips_unrated(spark):
-    # Made-up matches: a repeated row, a winner naming neither team, no date.
+def test_season_ratings_by_hand(spark):
+    # Made-up matches: a repeated row, a winner naming neither team, no date, a team meeting itself.
     from crease.sources.schemas import MATCH_SCHEMA
 
-    cols = ["match_sk", "match_id", "team1", "team2", "match_date", "match_winner"]
+    cols = ["match_sk", "match_id", "season_year", "team1", "team2", "match_date", "match_winner"]
     d = golden.D
-    rows = [(1, 1, "A", "B ", d("2020-01-01"), "a"), (1, 1, "A", "B ", d("2020-01-01"), "a"),
-            (2, 2, "A", "C", d("2020-01-02"), "X"), (3, 3, "B", "C", None, "B"),
-            (4, 4, "C", "B", d("2020-01-03"), None)]
-    m = golden.frame(spark, MATCH_SCHEMA, cols, rows)
-    got = {r.team: (round(r.rating, 6), r.matches) for r in analytics.team_elo_ratings(m).collect()}
-    assert got == {"a": (1510.0, 1), "b": (1490.0, 1)}
+    rows = [(1, 1, 2020, "A", "B ", d("2020-01-01"), "a"), (1, 1, 2020, "A", "B ", d("2020-01-01"), "a"),
+            (2, 2, 2020, "A", "C", d("2020-01-02"), "X"), (3, 3, 2020, "B", "C", None, "B"),
+            (4, 4, 2020, "A", "C", d("2020-01-03"), "A"), (5, 5, 2020, "D", "d ", d("2020-01-03"), "D"),
+            (6, 6, 2021, "B", "A", d("2021-01-01"), "B")]
+    got = {r.team: (r.rating, r.matches) for r in analytics.team_season_ratings(golden.frame(spark, MATCH_SCHEMA, cols, rows)).collect()}
+    # 2020: a wins twice at even odds. 2021: b at 1490 beats a at 1520.
+    gain = 20 * (1 - 1 / (1 + 10 ** (30 / 400)))
+    expected = {"a": (1520 - gain, 3), "b": (1490 + gain, 2), "c": (1490, 1), "d": (1500, 1)}
+    assert {team: matches for team, (_, matches) in got.items()} == {team: matches for team, (_, matches) in expected.items()}
+    assert all(got[team][0] == pytest.approx(rating) for team, (rating, _) in expected.items())
+
+
+def test_repeated_and_retired_rows_are_no_wickets(spark):
+    # Made-up innings: a dismissal given twice, then a retirement, then a dismissal.
+    from crease.sources.schemas import DELIVERY_SCHEMA
+
+    cols = ["match_id", "innings_no", "over_id", "ball_id", "striker", "non_striker", "player_out", "retired_hurt", "runs_scored", "extra_runs", "wides", "noballs"]
+    outs = [(1, 1, 2, 1, False), (1, 1, 2, 1, False), (2, 3, 2, 3, True), (3, 4, 2, 4, False), (4, 5, 2, None, False)]
+    rows = [(1, 1, 1, ball, striker, other, out, hurt, 1, 0, 0, 0) for ball, striker, other, out, hurt in outs]
+    got = sorted((r.wicket, r.batter_a, r.batter_b, r.runs) for r in partnerships(golden.frame(spark, DELIVERY_SCHEMA, cols, rows)).collect())
+    assert got == [(1, 1, 2, 2), (2, 2, 3, 1), (2, 2, 4, 1), (3, 2, 5, 1)]
 
 
 def test_teammate_components_refuse_to_stop_early(spark):

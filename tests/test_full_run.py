@@ -52,3 +52,11 @@ def test_summary_counts_every_report(run):
     _, result = run
     summary = {r.report: r.rows for r in result.summary.collect()}
     assert summary == {name: df.count() for name, df in result.reports.items()}
+
+
+def test_delivery_reports_scan_the_deliveries_once(spark, run):
+    t, result = run
+    for name in ("season_batting_leaders", "powerplay_economy", "batting_in_wins", "venue_scoring"):
+        plan = result.reports[name]._jdf.queryExecution().optimizedPlan().toString()
+        scans = [line for line in plan.splitlines() if "Relation" in line and "runs_scored" in line]
+        assert len(scans) == 1, (name, plan)

@@ -73,3 +73,13 @@ def test_quarantine_rule_order(spark):
     b = golden.frame(spark, DELIVERY_SCHEMA, cols, rows)
     got = [r.reason for r in quality.flag_deliveries(b).orderBy("over_id", "ball_id", "runs_scored").collect()]
     assert sorted(got, key=str) == sorted(["null_key", "null_runs", "range", "extras", None], key=str)
+
+
+def test_quarantine_of_clean_and_of_bad_feeds(spark, small_dir, tmp_path):
+    b = read_table(spark, small_dir, "ball_by_ball")
+    flagged = quality.flag_deliveries(b)
+    for name, condition in (("clean", "reason is null"), ("bad", "reason is not null"), ("none", "false")):
+        feed = flagged.filter(condition).drop("reason")
+        quality.write_quarantine_split(feed, str(tmp_path / name))
+        expected = feed.count() if name == "bad" else 0
+        assert quality.read_quarantine(feed, str(tmp_path / name)).count() == expected

@@ -19,7 +19,7 @@ def test_output_dirs_are_fresh_and_under_the_shared_folder(spark):
 def test_cli_lists_jobs(capsys):
     assert main(["--list"]) == 0
     listed = capsys.readouterr().out
-    assert "venue_scoring" in listed and "team_elo_ratings" in listed
+    assert "venue_scoring" in listed and "team_season_ratings" in listed
 
 
 def test_cli_writes_a_job_result(spark, small_dir):
