@@ -8,6 +8,7 @@ from crease.sources.csv import (
     read_lenient,
     read_matches,
     read_players,
+    read_teams,
 )
 from crease.sources.schemas import (
     APPEARANCE_SCHEMA,
@@ -36,6 +37,7 @@ __all__ = [
     "read_lenient",
     "read_matches",
     "read_players",
+    "read_teams",
     "read_table",
     "register_views",
     "table_path",

@@ -29,6 +29,7 @@ from crease.sources.schemas import (
     DELIVERY_SCHEMA,
     MATCH_SCHEMA,
     PLAYER_SCHEMA,
+    TEAM_SCHEMA,
 )
 
 
@@ -69,6 +70,11 @@ def read_players(spark: SparkSession, path: str, **options: str) -> DataFrame:
     return read_csv_export(spark, path, PLAYER_SCHEMA, **options)
 
 
+def read_teams(spark: SparkSession, path: str, **options: str) -> DataFrame:
+    """Team register export to its 4 typed columns."""
+    return read_csv_export(spark, path, TEAM_SCHEMA, **options)
+
+
 def _as_text_schema(schema: StructType) -> StructType:
     return StructType([StructField(f.name, StringType(), True) for f in schema.fields])
 

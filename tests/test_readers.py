@@ -6,7 +6,7 @@ import os
 import tempfile
 
 from crease.sources import csv as readers
-from crease.sources.schemas import APPEARANCE_SCHEMA, DELIVERY_SCHEMA, MATCH_SCHEMA, PLAYER_SCHEMA
+from crease.sources.schemas import APPEARANCE_SCHEMA, DELIVERY_SCHEMA, MATCH_SCHEMA, PLAYER_SCHEMA, TEAM_SCHEMA
 from crease.sources.tables import read_table
 from tests.compare import rows_of_spark
 
@@ -31,6 +31,7 @@ def test_round_trip_of_all_four_tables(spark, data_root):
         ("matches", readers.read_matches, MATCH_SCHEMA),
         ("player_match", readers.read_appearances, APPEARANCE_SCHEMA),
         ("players", readers.read_players, PLAYER_SCHEMA),
+        ("teams", readers.read_teams, TEAM_SCHEMA),
     ]:
         original = read_table(spark, odd, table)
         folder = os.path.join(tempfile.mkdtemp(prefix="crease-rt-"), table)
