@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from crease.sources.schemas import DELIVERY_COLUMNS
 
 DELIVERY_KEY = ["match_id", "innings_no", "over_id", "ball_id"]
+ORPHAN_KINDS = ["match", "striker", "bowler"]
+QUARANTINE_REASONS = ["null_key", "null_runs", "range", "extras"]
 
 
 # --------------------------------------------------------------------------
@@ -149,19 +151,35 @@ def _missing(rows: DataFrame, keys: DataFrame, on: list[tuple[str, str]], label:
     return rows.join(absent, hit, "left_semi").select(*cols, F.lit(label).alias("missing"))
 
 
+def _delivery_keys_with_missing(keys: DataFrame, m: DataFrame, pm: DataFrame) -> DataFrame:
+    """Adds ``missing``: which of match, striker and bowler have no row (a NULL key never has one).
+
+    ``keys`` holds one row per (match_id, striker, bowler), so a match or
+    player that fills the feed still meets each table on few rows.
+    """
+    match = m.select(F.col("match_id").alias("_match")).distinct()
+    side = pm.select("match_id", "player_id").distinct()
+    keys = keys.join(match, F.col("match_id") == F.col("_match"), "left")
+    for role in ("striker", "bowler"):
+        known = side.toDF(f"_{role}_match", f"_{role}")
+        on = (F.col("match_id") == F.col(f"_{role}_match")) & (F.col(role) == F.col(f"_{role}"))
+        keys = keys.join(known, on, "left")
+    flags = [F.when(F.col(f"_{kind}").isNull(), F.lit(kind)) for kind in ORPHAN_KINDS]
+    return keys.withColumn("missing", F.array_compact(F.array(*flags)))
+
+
 def orphan_deliveries(b: DataFrame, m: DataFrame, pm: DataFrame) -> DataFrame:
-    """Deliveries whose match, striker or bowler has no row; one row per failed check."""
-    cols = ["match_id", "innings_no", "over_id", "ball_id", "striker", "bowler"]
-    rows = b.select(*cols)
-    return (
-        _missing(rows, m, [("match_id", "match_id")], "match", cols)
-        .unionByName(
-            _missing(rows, pm, [("match_id", "match_id"), ("striker", "player_id")], "striker", cols)
-        )
-        .unionByName(
-            _missing(rows, pm, [("match_id", "match_id"), ("bowler", "player_id")], "bowler", cols)
-        )
-    )
+    """Deliveries whose match, striker or bowler has no row; one row per failed check.
+
+    All three checks run once on the distinct keys; the few keys that fail
+    then pick up their deliveries, NULL keys included.
+    """
+    used = ["match_id", "striker", "bowler"]
+    rows = b.select("match_id", "innings_no", "over_id", "ball_id", "striker", "bowler")
+    checked = _delivery_keys_with_missing(rows.select(*used).distinct(), m, pm)
+    bad = checked.filter(F.size("missing") > 0).select(*[F.col(c).alias(f"_bad_{c}") for c in used], "missing")
+    hit = [rows[c].eqNullSafe(bad[f"_bad_{c}"]) for c in used]
+    return rows.join(bad, hit).select(*rows.columns, F.explode("missing").alias("missing"))
 
 
 def orphan_appearances(pm: DataFrame, p: DataFrame, m: DataFrame) -> DataFrame:
@@ -259,6 +277,38 @@ def read_quarantine(b: DataFrame, path: str) -> DataFrame:
     return rows.select(*DELIVERY_COLUMNS, "reason")
 
 
+def _delivery_row_checks(b: DataFrame) -> DataFrame:
+    """Repeated rows, repeated positions and quarantined rows, counted in one scan.
+
+    Copies of a row collapse first; a position then holds its number of rows
+    and of different rows, and every other count is a sum over positions.
+    """
+    versions = b.groupBy(*DELIVERY_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    versions = versions.withColumn("_reason", quarantine_reason())
+    positions = versions.groupBy(*DELIVERY_KEY).agg(
+        F.sum("_n").alias("rows"),
+        F.count(F.lit(1)).alias("versions"),
+        *[F.sum(F.when(F.col("_reason") == r, F.col("_n"))).alias(r) for r in QUARANTINE_REASONS],
+    )
+    return positions.agg(
+        F.sum(F.col("rows") - F.col("versions")).alias("repeated_delivery_rows"),
+        F.count_if(F.col("rows") > 1).alias("repeated_delivery_positions"),
+        *[F.sum(r).alias(f"quarantine:{r}") for r in QUARANTINE_REASONS],
+    )
+
+
+def _orphan_delivery_checks(b: DataFrame, m: DataFrame, pm: DataFrame) -> DataFrame:
+    """Orphan deliveries per missing kind, counted on keys that carry their number of rows."""
+    keys = b.groupBy("match_id", "striker", "bowler").agg(F.count(F.lit(1)).alias("_n"))
+    checked = _delivery_keys_with_missing(keys, m, pm)
+    return checked.agg(
+        *[
+            F.sum(F.when(F.array_contains("missing", kind), F.col("_n"))).alias(f"orphan_deliveries:{kind}")
+            for kind in ORPHAN_KINDS
+        ]
+    )
+
+
 def data_quality_summary(b: DataFrame, m: DataFrame, pm: DataFrame, p: DataFrame) -> DataFrame:
     """One row per check with the number of rows it flags, for a health dashboard.
 
@@ -266,40 +316,24 @@ def data_quality_summary(b: DataFrame, m: DataFrame, pm: DataFrame, p: DataFrame
     repeated delivery positions, orphan deliveries and appearances per
     missing kind, repeated dimension keys per table, merged clean names,
     match rows with an inconsistent winner, and quarantined deliveries per
-    reason.  Each count is its own aggregate over the whole tables; the
-    result is one lazy union.
+    reason.  A check that finds nothing has a row with 0, so "clean" never
+    looks like "not checked".  Deliveries are scanned twice in all.
     """
 
-    def count_of(name: str, df: DataFrame) -> DataFrame:
-        return df.groupBy().agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("check"), "rows")
-
-    def counts_by(prefix: str, df: DataFrame, column: str) -> DataFrame:
-        return df.groupBy(column).agg(F.count(F.lit(1)).alias("rows")).select(
-            F.concat(F.lit(prefix), F.col(column)).alias("check"), "rows"
-        )
-
-    repeated_rows = (
-        b.select(*DELIVERY_COLUMNS)
-        .groupBy(*DELIVERY_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .filter(F.col("_n") > 1)
-        .agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("rows"))
-        .select(F.lit("repeated_delivery_rows").alias("check"), "rows")
-    )
-    parts = [
-        repeated_rows,
-        count_of("repeated_delivery_positions", delivery_key_repeats(b)),
-        counts_by("orphan_deliveries:", orphan_deliveries(b, m, pm), "missing"),
-        counts_by("orphan_appearances:", orphan_appearances(pm, p, m), "missing"),
-        counts_by("duplicate_keys:", duplicate_dimension_keys(m, pm, p), "table"),
-        count_of("merged_player_names", merged_player_names(p)),
-        counts_by("match_result:", match_result_consistency(m), "problem"),
-        counts_by("quarantine:", quarantine_bad_deliveries(b), "reason"),
+    def counts_by(prefix: str, df: DataFrame, column: str, kinds: list[str]) -> DataFrame:
+        return df.agg(*[F.count_if(F.col(column) == kind).alias(f"{prefix}:{kind}") for kind in kinds])
+
+    tables = ["matches", "player_match", "players"]
+    counts = [
+        _delivery_row_checks(b),
+        _orphan_delivery_checks(b, m, pm),
+        counts_by("orphan_appearances", orphan_appearances(pm, p, m), "missing", ["player", "match"]),
+        counts_by("duplicate_keys", duplicate_dimension_keys(m, pm, p), "table", tables),
+        merged_player_names(p).agg(F.count(F.lit(1)).alias("merged_player_names")),
+        counts_by("match_result", match_result_consistency(m), "problem", ["toss_winner", "match_winner"]),
     ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    checks = [c.fillna(0).unpivot([], c.columns, "check", "rows") for c in counts]
+    return reduce(DataFrame.unionByName, checks)
 
 
 # --------------------------------------------------------------------------
@@ -391,9 +425,10 @@ def _count_sql(name: str, sql: str) -> str:
     return f"SELECT '{name}' AS \"check\", COUNT(*) AS rows FROM ({sql})"
 
 
-def _counts_by_sql(prefix: str, sql: str, column: str) -> str:
-    return (
-        f"SELECT '{prefix}' || {column} AS \"check\", COUNT(*) AS rows FROM ({sql}) GROUP BY {column}"
+def _counts_by_sql(prefix: str, sql: str, column: str, kinds: list[str]) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{prefix}{kind}' AS \"check\", COUNT(*) AS rows FROM ({sql}) WHERE {column} = '{kind}'"
+        for kind in kinds
     )
 
 
@@ -402,11 +437,11 @@ DATA_QUALITY_SUMMARY_SQL = "\nUNION ALL\n".join(
         f"""SELECT 'repeated_delivery_rows' AS "check", CAST(COALESCE(SUM(n - 1), 0) AS BIGINT) AS rows
 FROM (SELECT {_ALL}, COUNT(*) AS n FROM ball_by_ball GROUP BY ALL HAVING COUNT(*) > 1)""",
         _count_sql("repeated_delivery_positions", DELIVERY_KEY_REPEATS_SQL),
-        _counts_by_sql("orphan_deliveries:", ORPHAN_DELIVERIES_SQL, "missing"),
-        _counts_by_sql("orphan_appearances:", ORPHAN_APPEARANCES_SQL, "missing"),
-        _counts_by_sql("duplicate_keys:", DUPLICATE_DIMENSION_KEYS_SQL, '"table"'),
+        _counts_by_sql("orphan_deliveries:", ORPHAN_DELIVERIES_SQL, "missing", ORPHAN_KINDS),
+        _counts_by_sql("orphan_appearances:", ORPHAN_APPEARANCES_SQL, "missing", ["player", "match"]),
+        _counts_by_sql("duplicate_keys:", DUPLICATE_DIMENSION_KEYS_SQL, '"table"', ["matches", "player_match", "players"]),
         _count_sql("merged_player_names", MERGED_PLAYER_NAMES_SQL),
-        _counts_by_sql("match_result:", MATCH_RESULT_CONSISTENCY_SQL, "problem"),
-        _counts_by_sql("quarantine:", QUARANTINE_BAD_DELIVERIES_SQL, "reason"),
+        _counts_by_sql("match_result:", MATCH_RESULT_CONSISTENCY_SQL, "problem", ["toss_winner", "match_winner"]),
+        _counts_by_sql("quarantine:", QUARANTINE_BAD_DELIVERIES_SQL, "reason", QUARANTINE_REASONS),
     ]
 )

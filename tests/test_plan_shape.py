@@ -54,3 +54,9 @@ def test_deliveries_are_aggregated_before_the_player_join(spark, sf_dir):
 )
 def test_top_k_is_take_ordered(spark, sf_dir, name):
     assert "TakeOrderedAndProject" in formatted(getattr(jobs, name)(spark, sf_dir))
+
+
+@pytest.mark.parametrize("name", ["orphan_deliveries", "data_quality_summary"])
+def test_quality_reports_scan_deliveries_twice(spark, sf_dir, name):
+    plan = formatted(getattr(jobs, name)(spark, sf_dir))
+    assert len([x for x in plan.splitlines() if x.startswith("Location") and "ball_by_ball" in x]) == 2
