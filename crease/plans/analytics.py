@@ -178,70 +178,71 @@ def toss_winner_training_rows(m: DataFrame) -> DataFrame:
     )
 
 
-def match_winner_classifier(m: DataFrame, b: DataFrame, held_out_seasons: int = 3) -> DataFrame:
-    """Train a toss-winner-wins classifier and score held-out seasons.
-
-    Features: toss decision, venue, both teams (one-hot), season, and the
-    toss team's and the other team's run rate in earlier seasons (from the
-    delivery table).  A logistic regression is fitted on all but the last
-    ``held_out_seasons`` seasons and scored on each held-out season:
-    ``matches``, ``accuracy``, the majority-class ``baseline_accuracy`` and
-    ``auc``.
-    """
-    from pyspark.ml import Pipeline
-    from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.evaluation import BinaryClassificationEvaluator
-    from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-
-    rows = toss_winner_training_rows(m)
-    # Team strength from deliveries: runs per ball in each season, joined on
-    # the previous season so that no feature looks ahead.
+def team_run_rates(m: DataFrame, b: DataFrame) -> DataFrame:
+    """Runs per ball of each batting side in the season before ``season_year``."""
     per_match_team = b.groupBy("match_id", "team_batting").agg(
         F.sum(runs_with_extras()).alias("r"), F.count(F.lit(1)).alias("n")
     )
-    strength = (
+    return (
         per_match_team.join(m.select("match_id", "season_year").distinct(), "match_id")
         .groupBy((F.col("season_year") + 1).alias("season_year"), team_key("team_batting").alias("team"))
         .agg((F.sum("r") / F.sum("n")).alias("rate"))
     )
-    rows = (
-        rows.join(
-            strength.withColumnRenamed("team", "toss_team").withColumnRenamed("rate", "toss_rate"),
-            ["season_year", "toss_team"],
-            "left",
-        )
-        .join(
-            strength.withColumnRenamed("team", "other_team").withColumnRenamed("rate", "other_rate"),
-            ["season_year", "other_team"],
-            "left",
-        )
-        .fillna({"toss_rate": 0.0, "other_rate": 0.0})
-        .withColumn("season", F.col("season_year").cast("double"))
+
+
+def match_winner_classifier(m: DataFrame, b: DataFrame, held_out_seasons: int = 3) -> DataFrame:
+    """Train a toss-winner-wins classifier and score held-out seasons.
+
+    Features: toss decision, venue, both teams, season, and both teams' run
+    rates in the season before (a missing rate takes the training mean).
+    Names are hashed into the feature vector, so no list of them is ever
+    gathered, and the L1 penalty leaves out features that do not help.  The
+    run rates and the training rows, one per match, are each written once to
+    the shared folder; training, scoring and the result read them from there.
+
+    A logistic regression is fitted on all but the last ``held_out_seasons``
+    seasons and scored on each held-out season: ``matches``, ``accuracy``,
+    the majority-class ``baseline_accuracy`` and ``auc`` over all held-out
+    seasons (NULL when there is none).
+    """
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+    from pyspark.ml.feature import FeatureHasher
+
+    from crease.session import new_output_dir
+
+    folder = new_output_dir(m.sparkSession, "match_winner_classifier")
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/{name}")
+
+    rates = stored(team_run_rates(m, b), "rates")
+    rows = stored(
+        toss_winner_training_rows(m)
+        .join(rates.toDF("season_year", "toss_team", "toss_rate"), ["season_year", "toss_team"], "left")
+        .join(rates.toDF("season_year", "other_team", "other_rate"), ["season_year", "other_team"], "left")
+        .withColumn("season", F.col("season_year").cast("double")),
+        "matches",
     )
     last = rows.agg(F.max("season_year")).first()[0]
     if last is None:
         raise ValueError("no decided matches to learn from")
-    cut = last - held_out_seasons
-    train = rows.filter(F.col("season_year") <= cut)
-    test = rows.filter(F.col("season_year") > cut)
-    cats = ["toss_name", "venue", "toss_team", "other_team"]
-    stages = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in cats]
-    stages.append(OneHotEncoder(inputCols=[f"{c}_i" for c in cats], outputCols=[f"{c}_v" for c in cats]))
-    stages.append(
-        VectorAssembler(
-            inputCols=[f"{c}_v" for c in cats] + ["season", "toss_rate", "other_rate"],
-            outputCol="features",
-        )
-    )
-    stages.append(LogisticRegression(maxIter=50, regParam=0.01))
-    model = Pipeline(stages=stages).fit(train)
-    scored = model.transform(test)
-    majority = float(train.agg(F.avg("label")).first()[0] >= 0.5)
-    auc = BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(scored) if test.take(1) else None
+    in_training = F.col("season_year") <= last - held_out_seasons
+    means = rows.filter(in_training).agg(F.avg("label"), F.avg("toss_rate"), F.avg("other_rate")).first()
+    if means[0] is None:
+        raise ValueError("no seasons left to train on")
+    features = FeatureHasher(
+        inputCols=["toss_name", "venue", "toss_team", "other_team", "season", "toss_rate", "other_rate"],
+        outputCol="features",
+    ).transform(rows.fillna({"toss_rate": means[1] or 0.0, "other_rate": means[2] or 0.0}))
+    model = LogisticRegression(maxIter=50, regParam=0.02, elasticNetParam=1.0).fit(features.filter(in_training))
+    scored = model.transform(features.filter(~in_training))
+    auc = BinaryClassificationEvaluator().evaluate(scored) if held_out_seasons > 0 else None
     return scored.groupBy("season_year").agg(
         F.count(F.lit(1)).alias("matches"),
         F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
-        F.avg((F.col("label") == F.lit(majority)).cast("double")).alias("baseline_accuracy"),
+        F.avg((F.col("label") == F.lit(float(means[0] >= 0.5))).cast("double")).alias("baseline_accuracy"),
         F.lit(auc).cast("double").alias("auc"),
     )
 

@@ -117,6 +117,25 @@ def test_classifier_scores_held_out_seasons(spark, sf_dir):
         assert r.matches > 0 and 0.0 <= r.accuracy <= 1.0 and 0.0 <= r.baseline_accuracy <= 1.0
 
 
+def test_classifier_learns_a_deciding_toss(spark):
+    # Made-up matches: whoever wins the toss and bats wins, whoever fields loses.
+    from crease.sources.schemas import DELIVERY_SCHEMA, MATCH_SCHEMA
+
+    cols = ["match_sk", "match_id", "season_year", "team1", "team2", "toss_winner", "toss_name", "match_winner"]
+    rows = []
+    for i in range(240):
+        home, away = f"T{i % 5}", f"T{5 + i % 7}"
+        toss = home if i % 3 else away
+        bats = (i // 2) % 2 == 0
+        winner = toss if bats else (away if toss == home else home)
+        rows.append((i, i, 2015 + i % 6, home, away, toss, "bat" if bats else "field", winner))
+    m = golden.frame(spark, MATCH_SCHEMA, cols, rows)
+    scores = analytics.match_winner_classifier(m, spark.createDataFrame([], DELIVERY_SCHEMA)).collect()
+    assert sorted(r.season_year for r in scores) == [2018, 2019, 2020]
+    for r in scores:
+        assert r.matches == 40 and r.accuracy > r.baseline_accuracy + 0.3 and r.auc > 0.95
+
+
 def brute_force_partnerships(rows):
     """Plain Python partnerships: wickets fallen strictly before each position."""
     out = {}
