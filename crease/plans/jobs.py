@@ -470,36 +470,37 @@ def _feed(spark: SparkSession, data_dir: str):
     return feeds.read_feed(spark, path)
 
 
-def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
-    base = session.new_output_dir(spark, name)
+def _stream_dirs(spark: SparkSession, name: str, work_dir: str | None) -> tuple[str, str]:
+    """Result and checkpoint folders; a job given its earlier ``work_dir`` resumes there."""
+    base = (work_dir or session.new_output_dir(spark, name)).rstrip("/")
     return f"{base}/result", f"{base}/checkpoint"
 
 
-def stream_innings_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_innings_totals(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Run the innings stream over the delivery table's file(s) to the end."""
-    dirs = _stream_dirs(spark, "stream_innings_totals")
+    dirs = _stream_dirs(spark, "stream_innings_totals", work_dir)
     return feeds.stream_innings_totals(spark, _feed(spark, data_dir), *dirs)
 
 
-def stream_over_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_over_summaries(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Live over summaries from the delivery feed, run to the end of the feed."""
-    dirs = _stream_dirs(spark, "stream_over_summaries")
+    dirs = _stream_dirs(spark, "stream_over_summaries", work_dir)
     return feeds.stream_over_summaries(spark, _feed(spark, data_dir), *dirs)
 
 
-def stream_batter_season_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_batter_season_runs(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Live season runs per batter from the feed joined to matches."""
     return feeds.stream_batter_season_runs(
         spark,
         _feed(spark, data_dir),
         read_table(spark, data_dir, "matches"),
-        *_stream_dirs(spark, "stream_batter_season_runs"),
+        *_stream_dirs(spark, "stream_batter_season_runs", work_dir),
     )
 
 
-def stream_legal_deliveries_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_legal_deliveries_sink(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Append the feed's legal deliveries to a folder exactly once and read it back."""
-    dirs = _stream_dirs(spark, "stream_legal_deliveries_sink")
+    dirs = _stream_dirs(spark, "stream_legal_deliveries_sink", work_dir)
     return feeds.stream_legal_deliveries_sink(spark, _feed(spark, data_dir), *dirs)
 
 

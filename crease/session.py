@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -38,9 +37,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The folder the cluster shares for checkpoints and intermediate tables.
 
     Read from the session (``spark.checkpoint.dir`` or the context's
-    checkpoint directory).  Only a local-mode session without the setting
-    gets a fresh folder of its own, which is then registered as the
-    checkpoint directory so that ``DataFrame.checkpoint`` uses it too.
+    checkpoint directory).  A local session without either uses its
+    warehouse folder; on a cluster the setting is required.
     """
     sc = spark.sparkContext
     base = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
@@ -48,9 +46,8 @@ def shared_dir(spark: SparkSession) -> str:
         return base
     if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-    base = tempfile.mkdtemp(prefix="crease-")
-    sc.setCheckpointDir(base)
-    return sc.getCheckpointDir() or base
+    sc.setCheckpointDir(spark.conf.get("spark.sql.warehouse.dir"))
+    return sc.getCheckpointDir()
 
 
 def new_output_dir(spark: SparkSession, name: str) -> str:
