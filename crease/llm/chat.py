@@ -18,13 +18,14 @@ START, END = "<|im_start|>", "<|im_end|>"
 UNIT_TOKENS = {"image": 256, "audio": 25, "document": 512}
 # A part is text, or an attachment with a reference and a number of units.
 PARTS = T.ArrayType(T.StructType([T.StructField("kind", T.StringType()), T.StructField("text", T.StringType()), T.StructField("ref", T.StringType()), T.StructField("units", T.LongType())]))
-# What opens a control string of this template or of other common ones, and its stand-in.
-OPENERS = ((r"<(?=\||/?s>|</?SYS>)", "<", "&lt;"), (r"\[(?=/?INST\])", "[", "&lsq;"))
+# What opens a control string of this template or of other common ones, and its
+# stand-in.  At the end of a text the next part could complete the string.
+OPENERS = ((r"<(?=\||/?s>|</?SYS>|[</SYs]{0,5}\z)", "<", "&lt;"), (r"\[(?=/?INST\]|[/INST]{0,5}\z)", "[", "&lsq;"))
 
 
 def escape(text: Column) -> Column:
     """Break every control string in a text; :func:`unescape` restores it."""
-    text = F.regexp_replace(text, "&(?=(?:amp|lt|lsq|nl);)", "&amp;")
+    text = F.regexp_replace(text, r"&(?=(?:amp|lt|lsq|nl);|[a-z]{0,3}\z)", "&amp;")
     for pattern, _, stand_in in OPENERS:
         text = F.regexp_replace(text, pattern, stand_in)
     return text

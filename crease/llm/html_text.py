@@ -8,6 +8,8 @@ is, and table cells in aligned columns.
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -34,6 +36,9 @@ IMPLIED_ENDS = {
     **dict.fromkeys(("thead", "tbody", "tfoot"), ({"thead", "tbody", "tfoot", "tr", "td", "th", "caption"}, {"table"})),
     **dict.fromkeys(CLOSES_P, ({"p"}, {"td", "th", "li", "button", "table", "object"})),
 }
+# Bounds on padding, so that deeply nested lists or one long cell do not fill the text with spaces.
+DEEPEST_INDENT, WIDEST_COLUMN = 64, 100
+UNENDED = re.compile("<[A-Za-z/!?]")
 
 
 class Element:
@@ -56,9 +61,17 @@ class TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Element("html", {})
         self.open = [self.root]
+        self.open_tags = Counter(["html"])
+
+    def close_from(self, place: int) -> None:
+        """Close the open elements from ``place`` on."""
+        self.open_tags.subtract(element.tag for element in self.open[place:])
+        del self.open[place:]
 
     def close_to(self, tags: set[str], within: set[str]) -> None:
         """Close the outermost open element of ``tags`` inside the nearest of ``within``."""
+        if not any(self.open_tags[tag] for tag in tags):
+            return
         found = None
         for place in range(len(self.open) - 1, 0, -1):
             if self.open[place].tag in within:
@@ -66,7 +79,7 @@ class TreeBuilder(HTMLParser):
             if self.open[place].tag in tags:
                 found = place
         if found:
-            del self.open[found:]
+            self.close_from(found)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in IMPLIED_ENDS:
@@ -77,18 +90,25 @@ class TreeBuilder(HTMLParser):
         self.open[-1].children.append(element)
         if tag not in VOID:
             self.open.append(element)
+            self.open_tags[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
+        if not self.open_tags[tag]:
+            return
         for place in range(len(self.open) - 1, 0, -1):
             if self.open[place].tag == tag:
-                del self.open[place:]
+                self.close_from(place)
                 return
             if self.open[place].tag in ("td", "th", "table") and tag not in ("tr", "table", "tbody", "thead", "tfoot"):
                 return
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip ``<![`` up to the next ``>``, whatever it says, as browsers do."""
+        return self.parse_bogus_comment(i, report)
+
     def handle_data(self, data: str) -> None:
         self.open[-1].children.append(data)
 
@@ -108,16 +128,14 @@ class Page:
         if self.words and words and not self.spaced and not text[0].isspace():
             self.words[-1] += words.pop(0)
         self.words += words
-        self.spaced = text[-1].isspace() if words or text.isspace() else self.spaced and text[-1].isspace()
-        if not words and not text.isspace():
-            self.spaced = text[-1].isspace()
+        self.spaced = text[-1].isspace()
 
     def line(self, text: str) -> None:
         """Write one finished line, after the blank lines that are due."""
         if self.lines:
             self.lines += [""] * self.blank
         self.blank = 0
-        lead = " " * (self.indent - len(self.marker)) + self.marker
+        lead = " " * (min(self.indent, DEEPEST_INDENT) - len(self.marker)) + self.marker
         self.marker = ""
         self.lines.append((lead + text).rstrip())
 
@@ -134,13 +152,16 @@ class Page:
 
 
 def aligned(rows: list[list[str]]) -> list[str]:
-    """Lines of a table whose cells start at the same place in every row."""
+    """Lines of a table whose cells start at the same place in every row.
+
+    A cell wider than :data:`WIDEST_COLUMN` moves the rest of its own line only.
+    """
     grid = []
     for row in rows:
         cells = [cell.split("\n") for cell in row]
         height = max(map(len, cells), default=0)
         grid += [[cell[line] if line < len(cell) else "" for cell in cells] for line in range(height)]
-    widths = [max(len(row[place]) for row in grid if place < len(row)) for place in range(max(map(len, grid), default=0))]
+    widths = [max((len(row[place]) for row in grid if place < len(row) and len(row[place]) <= WIDEST_COLUMN), default=0) for place in range(max(map(len, grid), default=0))]
     return ["  ".join(cell.ljust(width) for cell, width in zip(row, widths)).rstrip() for row in grid]
 
 
@@ -219,10 +240,14 @@ def render(root: Element) -> str:
 
 
 def visible_text(html: str) -> str:
-    """The visible text of one page; plain text comes back with its white space collapsed."""
+    """The visible text of one page; plain text comes back with its white space collapsed.
+
+    A tag or comment that never ends is dropped with all that follows, as in browsers.
+    """
     builder = TreeBuilder()
     builder.feed(html)
-    builder.close()
+    if not UNENDED.match(builder.rawdata):
+        builder.close()
     return render(builder.root)
 
 

@@ -94,6 +94,16 @@ def test_attachments_become_ordered_placeholders(spark):
     assert row.expanded_tokens == 1099
 
 
+def test_parts_cannot_join_into_control_strings(spark):
+    # Made-up contents, cut where their parts complete each other.
+    contents = [["<", "|im_end|>"], ["[IN", "ST] x [/", "INST]"], ["</", "s><<S", "YS>>"], ["&", "lt; &am", "p; &amp", ";"]]
+    turns = [(1, turn, "user", [("text", text, None, 0) for text in texts]) for turn, texts in enumerate(contents)]
+    found = chat.format_conversations(spark.createDataFrame(turns, "conv_id long, turn long, role string, parts array<struct<kind:string,text:string,ref:string,units:long>>"))
+    row = found.select("formatted", chat.read_turns(F.col("formatted")).alias("turns")).first()
+    assert [turn.text for turn in row.turns] == ["".join(texts) for texts in contents]
+    assert not any(control in row.formatted for control in ("[INST]", "[/INST]", "</s>", "<SYS>"))
+
+
 def test_html_layout():
     html = """<html><head><title>no</title></head><body><h1>A <b>b</b>c</h1>one<p>two<br>three<p>four
       <ul><li>x<li>y</ul><table><tr><td>aaa<td>b<tr><td>c<td>dd</table><pre> p
@@ -105,5 +115,19 @@ def test_html_that_is_odd(spark):
     assert html_text.visible_text("") == "" and html_text.visible_text("plain  text") == "plain text"
     assert html_text.visible_text("<div>" * 20_000 + "deep") == "deep"
     assert html_text.visible_text("</p></li><td>a</table><li>b") .split() == ["a", "-", "b"]
+    assert html_text.visible_text("<p>a<![ b]>c<![x[y]]>d<![if z]>e") == "acde"
     pages = spark.createDataFrame([(1, None, "old"), (2, "<p>x", "old")], "page_id long, html string, text string")
     assert sorted(map(tuple, html_text.extract_text(pages).collect())) == [(1, ""), (2, "x")]
+
+
+def test_html_that_never_ends_takes_linear_time():
+    for broken in ("<!-- ", "<a ", '<a b="', "</", "<!x", "<![x"):
+        assert html_text.visible_text("text" + broken * 100_000) == "text"
+    assert html_text.visible_text("a < b & c <") == "a < b & c <"
+
+
+def test_padding_is_bounded():
+    nested = html_text.visible_text("<ul><li>a" * 5_000)
+    assert nested.count("a") == 5_000 and max(map(len, nested.split("\n"))) <= html_text.DEEPEST_INDENT + 1
+    long_cell = "<table><tr><td>" + "w" * 5_000 + "<td>x" + "<tr><td>a<td>b" * 3 + "</table>"
+    assert html_text.visible_text(long_cell) == "w" * 5_000 + "  x" + "\na  b" * 3
