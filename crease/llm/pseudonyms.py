@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 # One alternative per kind of value, longest formats first.
 PATTERNS = (
     r"(?<![\w.+%@-])[\w.+%-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)+",  # e-mail address
-    r"(?<!\w)(?=[a-f]*\d)[0-9a-f]{32,128}(?!\w)",  # hexadecimal credential
+    r"(?<!\w)(?=[A-Fa-f]*\d)[0-9A-Fa-f]{32,128}(?!\w)",  # hexadecimal credential
     r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)",  # IPv4 address
     r"(?<![\w-])\d{4}-\d{2}-\d{2}(?![\w-])",  # date, year first
     r"(?<![\w./])\d{2}([./])\d{2}\1\d{4}(?!\w|[./]\d)",  # date, year last
     r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",  # social security number
-    r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,3}(?!\w)",  # phone number with country code
+    r"(?<![\w+])\+1[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}(?!\w)",  # North American phone number with country code
+    r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,3}(?!\w|\.\d)",  # phone number of another country
     r"(?<![\w+])\(?[2-9]\d{2}\)?[ .-][2-9]\d{2}[ .-]\d{4}(?!\w)",  # North American phone number
     r"(?<!\w)(?:\d{13,19}|\d{4}([ -])\d{4}\2\d{4}\2\d{4}|\d{4}([ -])\d{6}\3\d{5})(?!\w)",  # payment card number
 )
@@ -117,6 +118,12 @@ def social_security(written: Column, digits: Column, key: str) -> Column:
     return F.when(valid, with_digits(written, F.transform(F.array(moved), write)[0])).otherwise(written)
 
 
+def credential(written: Column, key: str) -> Column:
+    """As many hexadecimal digits, in capitals if the credential has any."""
+    digits = F.substr(F.sha2(F.concat(F.lit(key + "|credential|"), F.lower(written)), 512), F.lit(1), F.length(written))
+    return F.when(written.rlike("[A-F]"), F.upper(digits)).otherwise(digits)
+
+
 def address(written: Column, key: str) -> Column:
     parts = F.transform(F.split(written, r"\."), lambda part: part.cast("long"))
     value = F.aggregate(parts, F.lit(0).cast("long"), lambda total, part: total * 256 + part)
@@ -147,7 +154,7 @@ def pseudonym(written: Column, key: str) -> Column:
     digits = F.regexp_replace(written, r"\D", "")
     return (
         F.when(written.contains("@"), F.concat(F.lit("p"), F.substring(keyed_digest(key, "mail", F.lower(written)), 1, 16), F.lit("@mail.invalid")))
-        .when(written.rlike("^[0-9a-f]{32,}$"), F.substr(F.sha2(F.concat(F.lit(key + "|credential|"), written), 512), F.lit(1), F.length(written)))
+        .when(written.rlike("^[0-9A-Fa-f]{32,}$"), credential(written, key))
         .when(written.rlike(r"^\d+(\.\d+){3}$"), address(written, key))
         .when(written.rlike(r"^(\d{4}-\d{2}-\d{2}|\d{2}[./]\d{2}[./]\d{4})$"), date(written, key))
         .when(written.rlike(r"^\d{3}-\d{2}-\d{4}$"), social_security(written, digits, key))

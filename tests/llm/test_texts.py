@@ -61,6 +61,21 @@ def test_valid_numbers_change_within_their_format(spark):
     assert found[4] == f"born {day}.{month}.{year}"
 
 
+def test_neighbouring_values_are_told_apart(spark):
+    # Made-up personal data.
+    phone, address, card = "+1 (826) 555-4081", "190.137.223.204", "4111111111111111"
+    alone = replaced(spark, phone, address, card)
+    assert replaced(spark, f"{phone} {address} {card} {phone} {card}") == [" ".join([*alone, alone[0], alone[2]])]
+    abroad = "+49 30 1234 5678"
+    assert replaced(spark, f"{abroad} {address}") == [" ".join(replaced(spark, abroad, address))]
+
+
+def test_credentials_in_capitals_stay_linked(spark):
+    token = "9233a8ecf7c5b09fe5949719b6b82bc439e9329b"  # made up
+    lower, upper = replaced(spark, f'token = "{token}"', f'TOKEN = "{token.upper()}"')
+    assert upper == lower.upper() and token not in lower
+
+
 def test_other_text_is_left_alone(spark):
     texts = ["Version 2.0.", "card 4111111111111112", "2024-13-45", "000-12-1234", "999.1.1.1", "1.2.3.4.5", "", None, "@ 12345678901234567890", "no digits"]
     assert replaced(spark, *texts) == texts
