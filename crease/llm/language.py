@@ -38,37 +38,42 @@ def readable(column: str) -> Column:
     return F.concat(F.lower(text_of(column)), F.lit("   "))
 
 
-def train(texts: DataFrame, sample_rows: int = 4000, least_share: float = 0.01) -> tuple[list[str], np.ndarray]:
+def train(texts: DataFrame, rows_per_language: int = 1000, least_rows: int = 10) -> tuple[list[str], np.ndarray]:
     """Languages and the log probability of each three bytes in them.
 
     ``texts`` has the columns ``text`` and ``declared``.  About
-    ``sample_rows`` rows with a declared language are read, which bounds the
-    one task that counts them.  Languages with less than ``least_share`` of
-    the sample are left out.  The last row is the unknown language, in which
-    all are equally likely.
+    ``rows_per_language`` rows of each declared language are read, or all if
+    it has fewer, so a rare language is learnt as well as a common one.  Only
+    those with less than ``least_rows`` rows, too few to learn from, are left
+    out.  The last row is the unknown language, in which all are equally likely.
     """
-    labelled = texts.where(F.col("declared").isNotNull())
-    share = min(1.0, sample_rows / max(1, labelled.count()))
+    labelled = texts.where(F.col("declared") != UNKNOWN)
+    shares = labelled.groupBy("declared").agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") >= least_rows)
+    shares = shares.select("declared", (rows_per_language / F.col("rows")).alias("share"))
+    sample = labelled.join(F.broadcast(shares), "declared").where(F.rand(5) < F.col("share")).select("text", "declared")
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: dict[str, np.ndarray] = {}
-        rows: dict[str, int] = {}
+        language, counts = None, np.zeros(GRAMS, np.int64)
         for batch in batches:
             declared = batch.column(1).to_pylist()
             for first, last, data, ends in text_chunks(batch.column(0)):
                 for row in range(first, last):
-                    language = declared[row]
-                    counts = found.setdefault(language, np.zeros(GRAMS, np.int64))
+                    if declared[row] != language:
+                        if language is not None:
+                            yield learnt(language, counts)
+                        language, counts = declared[row], np.zeros(GRAMS, np.int64)
                     counts += np.bincount(grams(data[ends[row - first] : ends[row - first + 1]]), minlength=GRAMS)
-                    rows[language] = rows.get(language, 0) + 1
-        kept = [language for language in sorted(found) if rows[language] >= least_share * sum(rows.values())]
-        yield pa.RecordBatch.from_arrays([pa.array(kept, pa.string()), pa.array([found[language].tobytes() for language in kept], pa.binary())], ["language", "counts"])
-
-    sample = labelled.select("text", "declared").sample(share, seed=5).limit(2 * sample_rows)
-    model = sample.mapInArrow(count, "language string, counts binary").collect()
-    counts = np.array([np.frombuffer(row.counts, np.int64) for row in model]).reshape(len(model), GRAMS) + 0.1
-    known = np.log(counts / counts.sum(axis=1, keepdims=True))
-    return [row.language for row in model] + [UNKNOWN], np.vstack([known, np.full(GRAMS, -np.log(GRAMS))]).astype(np.float32)
+        if language is not None:
+            yield learnt(language, counts)
+
+    def learnt(language: str, counts: np.ndarray) -> pa.RecordBatch:
+        known = np.log((counts + 0.1) / (counts + 0.1).sum()).astype(np.float32)
+        return pa.RecordBatch.from_arrays([pa.array([language]), pa.array([known.tobytes()])], ["language", "known"])
+
+    by_language = sample.repartition("declared").sortWithinPartitions("declared")
+    model = sorted(by_language.mapInArrow(count, "language string, known binary").collect())
+    known = [np.frombuffer(row.known, np.float32) for row in model]
+    return [row.language for row in model] + [UNKNOWN], np.vstack([*known, np.full(GRAMS, -np.log(GRAMS), np.float32)])
 
 
 def text_evidence(rows: DataFrame, model: np.ndarray) -> DataFrame:

@@ -42,6 +42,18 @@ def test_unknown_languages_are_dropped(spark):
     assert language.drop_unknown_languages(docs.where("false")).count() == 0
 
 
+def test_rare_languages_are_known(spark):
+    """One in another script, and one that shares most sounds with the common language."""
+    random.seed(8)
+    sounds = {"aa": ("ka", "lo", "mi", "tu"), "el": ("κα", "λο", "μι", "του"), "ab": ("ka", "lo", "mi", "nho")}
+    spoken = ["aa"] * 3000 + ["el"] * 12 + ["ab"] * 12 + ["und"] * 12
+    texts = [" ".join("".join(random.choices(sounds.get(each, sounds["aa"]), k=3)) for _ in range(30)) for each in spoken]
+    docs = spark.createDataFrame(list(zip(range(len(spoken)), texts, spoken)), "doc_id long, text string, lang string")
+    found = {row.doc_id: row.language for row in language.identify(docs, declared=F.col("lang")).collect()}
+    assert [found[i] for i in range(len(spoken))] == [each if each != "und" else "aa" for each in spoken]
+    assert language.drop_unknown_languages(docs, declared=F.col("lang")).count() == len(spoken)
+
+
 def replaced(spark, *texts):
     docs = spark.createDataFrame([(text,) for text in texts], "text string")
     return [row.text for row in pseudonyms.pseudonymise_documents(docs, "key").collect()]
