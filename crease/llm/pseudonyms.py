@@ -14,18 +14,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+DIGIT = r"\d[ .()-]{0,3}"  # of a phone number, with what may follow it
 # One alternative per kind of value, longest formats first.
 PATTERNS = (
     r"(?<![\w.+%@-])[\w.+%-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)+",  # e-mail address
     r"(?<!\w)(?=[A-Fa-f]*\d)[0-9A-Fa-f]{32,128}(?!\w)",  # hexadecimal credential
     r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)",  # IPv4 address
-    r"(?<![\w-])\d{4}-\d{2}-\d{2}(?![\w-])",  # date, year first
-    r"(?<![\w./])\d{2}([./])\d{2}\1\d{4}(?!\w|[./]\d)",  # date, year last
+    r"(?<![\w-])(?:\d{4}-\d{1,2}-\d{1,2}|\d{1,2}-\d{1,2}-\d{4})(?![\w-])",  # date with hyphens, year first or last
+    r"(?<![\w./])(?:\d{4}([./])\d{1,2}\1\d{1,2}|\d{1,2}([./])\d{1,2}\2\d{4})(?!\w|[./]\d)",  # date with dots or slashes
     r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",  # social security number
     r"(?<![\w+])\+1[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}(?!\w)",  # North American phone number with country code
-    r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,3}(?!\w|\.\d)",  # phone number of another country
-    r"(?<![\w+])\(?[2-9]\d{2}\)?[ .-][2-9]\d{2}[ .-]\d{4}(?!\w)",  # North American phone number
-    r"(?<!\w)(?:\d{13,19}|\d{4}([ -])\d{4}\2\d{4}\2\d{4}|\d{4}([ -])\d{6}\3\d{5})(?!\w)",  # payment card number
+    # Phone number of another country, with 7 to 15 digits in all.
+    r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{1,4}(?:[ .-]?\d{1,4}){0,3}[ .-]?\d{2,4}(?!\w|\.\d)" + f"(?<={DIGIT * 7})(?<!{DIGIT * 16})",
+    r"(?<![\w+])\(?[2-9]\d{2}(?:\)[ .-]?|[ .-])[2-9]\d{2}[ .-]\d{4}(?!\w)",  # North American phone number
+    r"(?<!\w)(?:\d{13,19}|\d{4}([ -])\d{4}\3\d{4}\3\d{4}|\d{4}([ -])\d{6}\4\d{5})(?!\w)",  # payment card number
 )
 PATTERN = "|".join(PATTERNS)
 FIRST_DAY, DAYS = "1900-01-01", (319, 229)  # 200 years: 73,049 days
@@ -135,10 +137,9 @@ def address(written: Column, key: str) -> Column:
 def date(written: Column, key: str) -> Column:
     """Dates keep their way of writing; day first is tried before month first."""
     orders = (
-        (r"^(\d{4})-(\d{2})-(\d{2})$", "$1-$2-$3", "yyyy-MM-dd"),
-        (r"^(\d{2})\.(\d{2})\.(\d{4})$", "$3-$2-$1", "dd.MM.yyyy"),
-        (r"^(\d{2})/(\d{2})/(\d{4})$", "$3-$2-$1", "dd/MM/yyyy"),
-        (r"^(\d{2})/(\d{2})/(\d{4})$", "$3-$1-$2", "MM/dd/yyyy"),
+        (r"^(\d{4})\D(\d+)\D(\d+)$", "$1-$2-$3", "yyyy-MM-dd"),
+        (r"^(\d{1,2})\D(\d+)\D(\d{4})$", "$3-$2-$1", "dd-MM-yyyy"),
+        (r"^(\d{1,2})\D(\d+)\D(\d{4})$", "$3-$1-$2", "MM-dd-yyyy"),
     )
     found = F.lit(None).cast("string")
     for pattern, iso, form in reversed(orders):
@@ -146,7 +147,9 @@ def date(written: Column, key: str) -> Column:
         place = F.datediff(day, F.lit(FIRST_DAY).cast("date"))
         moved = F.date_add(F.lit(FIRST_DAY).cast("date"), permute(place, *DAYS, key, "date").cast("int"))
         found = F.when((place >= 0) & (place < DAYS[0] * DAYS[1]), F.date_format(moved, form)).otherwise(found)
-    return F.coalesce(found, written)
+    # Days and months below ten have one digit if the date was written so.
+    found = F.when(written.rlike(r"\b\d\b"), F.regexp_replace(found, r"\b0", "")).otherwise(found)
+    return F.coalesce(F.replace(found, F.lit("-"), F.regexp_extract(written, r"\D", 0)), written)
 
 
 def pseudonym(written: Column, key: str) -> Column:
@@ -156,7 +159,7 @@ def pseudonym(written: Column, key: str) -> Column:
         F.when(written.contains("@"), F.concat(F.lit("p"), F.substring(keyed_digest(key, "mail", F.lower(written)), 1, 16), F.lit("@mail.invalid")))
         .when(written.rlike("^[0-9A-Fa-f]{32,}$"), credential(written, key))
         .when(written.rlike(r"^\d+(\.\d+){3}$"), address(written, key))
-        .when(written.rlike(r"^(\d{4}-\d{2}-\d{2}|\d{2}[./]\d{2}[./]\d{4})$"), date(written, key))
+        .when(written.rlike(r"^(\d{4}([./-])\d{1,2}\2\d{1,2}|\d{1,2}([./-])\d{1,2}\3\d{4})$"), date(written, key))
         .when(written.rlike(r"^\d{3}-\d{2}-\d{4}$"), social_security(written, digits, key))
         .when(written.startswith("+") | (F.length(digits) == 10), phone(written, digits, key))
         .otherwise(card(written, digits, key))

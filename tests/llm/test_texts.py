@@ -73,6 +73,31 @@ def test_valid_numbers_change_within_their_format(spark):
     assert found[4] == f"born {day}.{month}.{year}"
 
 
+def test_everyday_ways_of_writing_dates(spark):
+    # Made-up personal data.
+    first, *others = replaced(spark, "1984-02-29", "1984/02/29", "1984.02.29", "29-02-1984", "29/02/1984", "02/29/1984", "02-29-1984", "1984-2-29", "29/2/1984", "29.2.1984", "2-29-1984")
+    year, month, day = first.split("-")
+    m, d = int(month), int(day)
+    padded = [f"{year}/{month}/{day}", f"{year}.{month}.{day}", f"{day}-{month}-{year}", f"{day}/{month}/{year}", f"{month}/{day}/{year}", f"{month}-{day}-{year}"]
+    assert first != "1984-02-29" and others == [*padded, f"{year}-{m}-{d}", f"{d}/{m}/{year}", f"{d}.{m}.{year}", f"{m}-{d}-{year}"]
+    assert replaced(spark, "3/5/1984-03/05/1984")[0].count("/") == 4 and "1984" not in replaced(spark, "3/5/1984-03/05/1984")[0]
+    odd = ["29-02/1984", "2023-2-29", "31/4/1984", "x.org/1984/02/29/", "1-2-3-1984", "1984-2-29-1"]
+    assert replaced(spark, *odd) == odd
+
+
+def test_everyday_ways_of_writing_phone_numbers(spark):
+    # Made-up personal data.
+    texts = ["+33 1 42 68 53 00", "+33 (0)1 42 68 53 00", "+33142685300", "+55 11 9 1234-5678", "+61 2 9374 4000", "(212)555-0123", "(212) 555-0123", "212-555-0123"]
+    found = replaced(spark, *texts)
+    digits = ["".join(c for c in text if c.isdigit()) for text in found]
+    assert all(new[-7:] != old[-7:] and len(new) == len(old) for new, old in zip(found, texts))
+    assert digits[0] == digits[2] and digits[5] == digits[6] == digits[7]
+    card = "4111 1111 1111 1111"
+    assert replaced(spark, f"{texts[0]} {card}") == [f"{found[0]} {replaced(spark, card)[0]}"]
+    odd = ["+10 000", "+1234", "+5 6 7"]
+    assert replaced(spark, *odd) == odd
+
+
 def test_neighbouring_values_are_told_apart(spark):
     # Made-up personal data.
     phone, address, card = "+1 (826) 555-4081", "190.137.223.204", "4111111111111111"
