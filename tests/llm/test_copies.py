@@ -7,6 +7,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from crease.llm import edit_fingerprints, exact_copies, near_copies
 
@@ -128,3 +129,21 @@ def test_similar_texts_groups_edited_copies(spark):
     found = edit_fingerprints.add_fingerprints(spark.createDataFrame(rows, "doc_id long, text string"), {"text": "fingerprint"})
     groups = {row.doc_id: row.class_id for row in edit_fingerprints.similar_texts(found).collect()}
     assert groups == {**{i: i for i in range(5)}, **{i + 10: i for i in range(5)}, 20: 20, 21: 20, None: None}
+
+
+def test_similar_texts_are_verified_on_whole_walks(spark):
+    """Pairs on both sides of the threshold, where samples alone often err."""
+    random.seed(9)
+    rows = []
+    for pair in range(150):
+        text = "".join(random.choices("abcdefgh ", k=600))
+        kept = random.randrange(420, 540)
+        rows += [(2 * pair, text), (2 * pair + 1, text[:kept] + "".join(random.choices("stuvwxyz", k=600 - kept)))]
+    docs = spark.createDataFrame([*rows, (None, None), (1000, "")], "doc_id long, text string")
+    hashed = docs.withColumn("text_hash", F.xxhash64(F.coalesce("text", F.lit(""))))
+    found = edit_fingerprints.add_fingerprints(hashed, {"text": "fingerprint"})
+    links = {row.doc_id: row.n_links for row in edit_fingerprints.similar_texts(found, texts=docs).collect()}
+    walks = {i: edit_fingerprints.walk(text) for i, text in rows}
+    near = {i: int(edit_fingerprints.whole_likeness(walks[i], walks[i ^ 1]) >= 0.8) for i in walks}
+    assert 50 < sum(near.values()) < 250
+    assert links == {**near, None: 1, 1000: 1}
