@@ -19,7 +19,11 @@ from pyspark.sql import functions as F
 from crease.llm.support import text_of
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-INVISIBLE = set("head title script style template noscript iframe object svg math canvas audio video datalist".split())
+INVISIBLE = set("head title script style template noscript iframe object canvas audio video datalist".split())
+# What drawings and formulas hold besides what they show.
+UNSEEN_WITHIN = dict.fromkeys("defs desc metadata symbol clippath mask marker pattern".split(), "svg") | dict.fromkeys(("annotation", "annotation-xml"), "math")
+# Formula parts whose children stand apart, and would otherwise read as one number.
+APART = {"mfrac", "mroot", "mtable", "mtr"}
 # Blocks, with the blank lines around them.
 BLOCKS = dict.fromkeys("html body div section article header footer nav main aside address form fieldset legend figcaption li dt dd tr summary details option center".split(), 0)
 BLOCKS |= dict.fromkeys("p h1 h2 h3 h4 h5 h6 ul ol dl menu pre table blockquote figure hr caption".split(), 1)
@@ -87,13 +91,18 @@ class TreeBuilder(HTMLParser):
         if tag == "body" and any(element.tag == "head" for element in self.open):
             self.close_to({"head"}, set())
         element = Element(tag, dict(attrs))
+        if tag in UNSEEN_WITHIN and self.open_tags[UNSEEN_WITHIN[tag]]:
+            element.attributes["hidden"] = None
         self.open[-1].children.append(element)
         if tag not in VOID:
             self.open.append(element)
             self.open_tags[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        """Only drawings and formulas have elements that end where they start."""
         self.handle_starttag(tag, attrs)
+        if tag not in VOID and (self.open_tags["svg"] or self.open_tags["math"]):
+            self.close_from(len(self.open) - 1)
 
     def handle_endtag(self, tag: str) -> None:
         if not self.open_tags[tag]:
@@ -212,8 +221,11 @@ def render(root: Element) -> str:
             elif tag in ("td", "th") and tables:
                 pages.append((page, preformatted))
                 page, preformatted = Page(), 0
+            elif tag == "text":  # a label in a drawing
+                page.write(" ")
             todo.append((node, True))
-            todo += [(child, False) for child in reversed(node.children)]
+            children = [part for child in node.children for part in (child, " ")] if tag in APART else node.children
+            todo += [(child, False) for child in reversed(children)]
             continue
         if tag in ("td", "th") and tables:
             cell = page.text()

@@ -163,6 +163,14 @@ def test_html_layout():
     assert html_text.visible_text(html) == "A bc\n\none\n\ntwo\nthree\n\nfour\n\n- x\n- y\n\naaa  b\nc    dd\n\n p\n  q\n\n& end"
 
 
+def test_text_of_formulas_and_drawings():
+    formula = "<p>If <math><semantics><mrow><mi>x</mi><mo>=</mo><mfrac><mn>1</mn><mn>2</mn></mfrac></mrow><annotation>no</annotation></semantics></math> then"
+    assert html_text.visible_text(formula) == "If x=1 2 then"
+    drawing = "<p>See <svg><title>no</title><desc>no</desc><defs><text>no</text></defs><defs/><path d='M0'/><text>North</text><text>South</text></svg> here"
+    assert html_text.visible_text(drawing) == "See North South here"
+    assert html_text.visible_text("<svg/>a<desc>b</desc>") == "ab"
+
+
 def test_html_that_is_odd(spark):
     assert html_text.visible_text("") == "" and html_text.visible_text("plain  text") == "plain text"
     assert html_text.visible_text("<div>" * 20_000 + "deep") == "deep"
