@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.llm import byte_bpe, exact_copies, html_text, language, near_copies, packing, pseudonyms, token_counts
+from crease.llm import byte_bpe, exact_copies, html_text, language, mixing, near_copies, packing, phrases, pseudonyms, token_counts
 
 # Session setting with the secret that pseudonyms depend on.  Without it they
 # are stable but could be recomputed by anyone.
@@ -76,3 +76,13 @@ def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Exact copies among all documents and which of each group stays."""
     return exact_copies.copy_groups(documents(spark, sf_dir))
+
+
+def document_phrases(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The best collocations of each language among all documents."""
+    return phrases.collocations(documents(spark, sf_dir))
+
+
+def document_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How often to take each document; sources weigh 3, 1 and 2 in turn."""
+    return mixing.mix_sources(documents(spark, sf_dir), lambda place: F.get(F.array(F.lit(3), F.lit(1), F.lit(2)), place % 3))

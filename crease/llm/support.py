@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import ctypes
 import os
-from collections.abc import Callable, Iterator
+import sys
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -54,22 +56,54 @@ def text_chunks(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndar
         first = last
 
 
+Task = Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
+
+def released(task: Task) -> Task:
+    """The task, which then gives its memory back to the machine.
+
+    Python workers outlive their tasks; without this each keeps the most that
+    any of its tasks has needed.
+    """
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        try:
+            yield from task(batches)
+        finally:
+            release_memory()
+
+    return run
+
+
+def release_memory() -> None:
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # glibc's
+        trim(0)
+
+
 class WordCache(dict):
     """Results of ``compute`` by word, for one Python worker.
 
-    Holds at most ``limit`` words of at most ``longest`` characters; when full
-    it starts again from ``always``.  Looking a word up never fails.
+    Holds words of at most ``longest`` characters, in about ``limit`` bytes; when
+    full it starts again from ``always``.  Looking a word up never fails.
     """
 
-    def __init__(self, compute: Callable[[str], object], always: dict | None = None, limit: int = 1 << 19, longest: int = 64):
+    ENTRY = 150  # bytes besides those of word and result
+
+    def __init__(self, compute: Callable[[str], object], always: dict | None = None, limit: int = 48 << 20, longest: int = 64):
         super().__init__(always or {})
-        self.compute, self.always, self.limit, self.longest = compute, always or {}, limit, longest
+        self.compute, self.always, self.limit, self.longest, self.used = compute, always or {}, limit, longest, 0
 
     def __missing__(self, word: str):
         value = self.compute(word)
         if len(word) <= self.longest:
-            if len(self) >= self.limit:
-                self.clear()
-                self.update(self.always)
+            if self.used >= self.limit:
+                self.restart()
             self[word] = value
+            self.used += self.ENTRY + len(word) + sys.getsizeof(value)
         return value
+
+    def restart(self) -> None:
+        self.clear()
+        self.update(self.always)
+        self.used = 0
