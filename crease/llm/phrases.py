@@ -21,7 +21,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -35,7 +35,7 @@ KIND[list(b".,;:!?\n\v\f\r")] = BREAK
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
 BLOCK_BYTES = 1 << 20  # of text read at a time
-BLOCK_WORDS = 1 << 21  # counted at a time
+BLOCK_WORDS = 1 << 20  # counted at a time
 ROW_WORDS = 1 << 16  # in a row of a relation, but a piece is never cut
 MOST_BITS = 1 << 28  # 32 MB
 
@@ -104,6 +104,11 @@ def words_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, Wo
                 yield LOWER[data], (starts, ends, hashes, new), of, names
 
 
+def dealt(counts: DataFrame, *key: str) -> GroupedData:
+    """Groups of counts that were added up before, so doing it again ahead of the shuffle would only take memory."""
+    return counts.repartition(*key).groupBy(*key)
+
+
 def count_words(texts: DataFrame) -> DataFrame:
     """``lang``, ``word``, its ``id`` and number ``a`` of occurrences; a row without a word has those of all."""
 
@@ -126,13 +131,13 @@ def count_words(texts: DataFrame) -> DataFrame:
                 chosen = own[index]
                 parts.append((names[place], ids, counts, [text[start:end] for start, end in zip(starts[chosen].tolist(), ends[chosen].tolist())]))
                 size += len(ids)
-            if size >= BLOCK_WORDS // 4:
+            if size >= BLOCK_WORDS // 4:  # distinct ones, as text
                 yield from counted(parts)
                 parts, size = [], 0
         yield from counted(parts)
 
     found = texts.mapInArrow(released(count), "lang string, word binary, id long, a long")
-    return found.groupBy("lang", "id", "word").agg(F.sum("a").alias("a")).withColumn("word", F.col("word").cast("string"))
+    return dealt(found, "lang", "id", "word").agg(F.sum("a").alias("a")).withColumn("word", F.col("word").cast("string"))
 
 
 class Frequent:
@@ -210,13 +215,16 @@ def word_occurrences(texts: DataFrame, frequent: Frequent) -> DataFrame:
 
 def next_ids(ids: np.ndarray) -> np.ndarray:
     """Join a relation's row with itself on the next position."""
-    both = (ids[:-1] != 0) & (ids[1:] != 0)
-    return np.where(both, phrase_ids(ids[:-1], ids[1:]), np.uint64(0))
+    found = phrase_ids(ids[:-1], ids[1:])
+    found[(ids[:-1] == 0) | (ids[1:] == 0)] = 0
+    return found
 
 
 def phrase_ids(first: np.ndarray, last: np.ndarray) -> np.ndarray:
     """The id of a phrase, from those of the phrases that lack its last and its first word."""
-    return mix(first * WEIGHTS[7] + mix(last * WEIGHTS[8])) | np.uint64(1)
+    found = mix(last * WEIGHTS[8])
+    found += first * WEIGHTS[7]
+    return mix(found) | np.uint64(1)
 
 
 def longer_occurrences(relation: DataFrame, frequent: Frequent) -> DataFrame:
@@ -248,7 +256,8 @@ def count_longer(relation: DataFrame) -> DataFrame:
                 rows, size = [], 0
         yield counted(rows)
 
-    return relation.mapInArrow(released(count), "first long, last long, a long").groupBy("first", "last").agg(F.sum("a").alias("a"))
+    found = relation.mapInArrow(released(count), "first long, last long, a long")
+    return dealt(found, "first", "last").agg(F.sum("a").alias("a"))
 
 
 def with_ids(phrases: DataFrame) -> DataFrame:
