@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crease import session
 from crease.operators import aggregates, enrich
-from crease.plans import analytics, quality, reports, scorecards, seasons, teams
+from crease.plans import analytics, fixtures, players, quality, reports, scorecards, seasons, teams, warehouse
 from crease.sources import schemas
 from crease.sources.tables import load_tables, read_table, table_path
 from crease.streaming import feeds
@@ -422,6 +422,58 @@ def quarantine_bad_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.read_quarantine(deliveries, path)
 
 
+# ---- clean tables --------------------------------------------------------
+
+
+def clean_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the feed as clean, linked tables and return the kept deliveries."""
+    t = _t(spark, data_dir)
+    path = session.new_output_dir(spark, "warehouse")
+    written = warehouse.write_warehouse(t.deliveries, t.matches, t.appearances, t.players, path)
+    return warehouse.warehouse_deliveries(written, t.teams)
+
+
+# ---- players and fixtures ------------------------------------------------
+
+
+def player_season_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Appearances, awards, batting, bowling and fielding per player and season."""
+    t = _t(spark, data_dir)
+    return players.player_season_profiles(t.deliveries, t.matches, t.appearances)
+
+
+def runs_versus_expected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of each batter and bowler against the season's mean in the same overs."""
+    return players.runs_versus_expected(*_bm(spark, data_dir))
+
+
+def player_recent_form(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every player did in the 90 days before each match."""
+    t = _t(spark, data_dir)
+    return players.player_recent_form(t.deliveries, t.appearances)
+
+
+def player_identity_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Player ids that are probably one person."""
+    t = _t(spark, data_dir)
+    return players.player_identity_links(t.players, t.appearances)
+
+
+def pre_match_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rest, season record, meetings and record at the ground of each side before each match."""
+    return fixtures.pre_match_features(read_table(spark, data_dir, "matches"))
+
+
+def team_net_run_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net run rate per team and season."""
+    return fixtures.team_net_run_rates(*_bm(spark, data_dir))
+
+
+def batting_partnership_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Highest partnership for each wicket in each season."""
+    return fixtures.batting_partnership_records(*_bm(spark, data_dir))
+
+
 # ---- analytics -----------------------------------------------------------
 
 
