@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crease import session
 from crease.operators import aggregates, enrich
-from crease.plans import analytics, fixtures, players, quality, reports, scorecards, seasons, teams, warehouse
+from crease.plans import analytics, fixtures, players, quality, reports, scorecards, seasons, strengths, teams, warehouse
 from crease.sources import schemas
 from crease.sources.tables import load_tables, read_table, table_path
-from crease.streaming import feeds
+from crease.streaming import feeds, milestones
 
 
 def _t(spark: SparkSession, data_dir: str):
@@ -503,6 +503,21 @@ def match_winner_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.match_winner_classifier(m, b)
 
 
+def team_strengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strength of each team per season, by whom it beat and lost to."""
+    return strengths.team_strengths(read_table(spark, data_dir, "matches"))
+
+
+def adjusted_matchup_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs per ball of batters and bowlers against an average opponent."""
+    return strengths.adjusted_matchup_ratings(read_table(spark, data_dir, "ball_by_ball"))
+
+
+def chase_win_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Odds of the side batting second after every ball."""
+    return strengths.chase_win_probability(*_bm(spark, data_dir))
+
+
 # ---- streaming -------------------------------------------------------------
 
 
@@ -556,6 +571,11 @@ def stream_legal_deliveries_sink(spark: SparkSession, data_dir: str, work_dir: s
     return feeds.stream_legal_deliveries_sink(spark, _feed(spark, data_dir), *dirs)
 
 
+def stream_milestones(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Announce every fifty, hundred and five-wicket haul of the feed once."""
+    return milestones.stream_milestones(spark, _feed(spark, data_dir), *_stream_dirs(spark, "stream_milestones", work_dir))
+
+
 def team_season_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Team Elo ratings after the last season, updated season by season."""
     return analytics.team_season_ratings(read_table(spark, data_dir, "matches"))
