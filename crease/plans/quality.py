@@ -19,6 +19,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crease.operators.versions import row_hash
 from crease.sources.schemas import DELIVERY_COLUMNS
 
 DELIVERY_KEY = ["match_id", "innings_no", "over_id", "ball_id"]
@@ -280,15 +281,14 @@ def read_quarantine(b: DataFrame, path: str) -> DataFrame:
 def _delivery_row_checks(b: DataFrame) -> DataFrame:
     """Repeated rows, repeated positions and quarantined rows, counted in one scan.
 
-    Copies of a row collapse first; a position then holds its number of rows
-    and of different rows, and every other count is a sum over positions.
+    Copies of a row are told by a hash of its 48 columns, so only positions,
+    hashes and counts are shuffled.
     """
-    versions = b.groupBy(*DELIVERY_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
-    versions = versions.withColumn("_reason", quarantine_reason())
+    rows = b.select(*DELIVERY_KEY, row_hash().alias("_hash"), quarantine_reason().alias("_reason"))
+    flagged = [F.count_if(F.col("_reason") == r).alias(r) for r in QUARANTINE_REASONS]
+    versions = rows.groupBy(*DELIVERY_KEY, "_hash").agg(F.count(F.lit(1)).alias("_n"), *flagged)
     positions = versions.groupBy(*DELIVERY_KEY).agg(
-        F.sum("_n").alias("rows"),
-        F.count(F.lit(1)).alias("versions"),
-        *[F.sum(F.when(F.col("_reason") == r, F.col("_n"))).alias(r) for r in QUARANTINE_REASONS],
+        F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("versions"), *[F.sum(r).alias(r) for r in QUARANTINE_REASONS]
     )
     return positions.agg(
         F.sum(F.col("rows") - F.col("versions")).alias("repeated_delivery_rows"),

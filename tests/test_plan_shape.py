@@ -60,3 +60,9 @@ def test_top_k_is_take_ordered(spark, sf_dir, name):
 def test_quality_reports_scan_deliveries_twice(spark, sf_dir, name):
     plan = formatted(getattr(jobs, name)(spark, sf_dir))
     assert len([x for x in plan.splitlines() if x.startswith("Location") and "ball_by_ball" in x]) == 2
+
+
+def test_quality_summary_never_shuffles_whole_deliveries(spark, sf_dir):
+    lines = formatted(jobs.data_quality_summary(spark, sf_dir)).splitlines()
+    shuffled = [lines[at + 1] for at, line in enumerate(lines) if "Exchange" in line and at + 1 < len(lines) and lines[at + 1].startswith("Input")]
+    assert shuffled and not any("keeper_catch" in line for line in shuffled)
