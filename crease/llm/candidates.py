@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crease.llm.support import stored
+from crease.llm.support import released, stored
 
 BLOCK = 1024  # nodes
 PAIRS = 1 << 17  # compared at a time
@@ -116,7 +116,7 @@ def compare_cells(members: DataFrame, described_by: list[str], compare: Compare)
 
     half = F.when(F.col("across"), F.col("half")).otherwise(-1).alias("half")
     rows = members.select("cell", "band", half, "node", "copies", *described_by)
-    return rows.repartition("cell").sortWithinPartitions("cell").mapInArrow(compare_task, "node long, part long, links long")
+    return rows.repartition("cell").sortWithinPartitions("cell").mapInArrow(released(compare_task), "node long, part long, links long")
 
 
 def connect(parts: DataFrame) -> DataFrame:

@@ -17,9 +17,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crease.llm.support import stored, text_of
+from crease.llm.support import released, stored, text_of
 
 FILTER = "shard long, quotients binary, runs binary, remainders binary, counts binary"
+FILTER_COLUMNS = [field.split()[0] for field in FILTER.split(", ")]
 
 
 def build_filter(fingerprints: np.ndarray, counts: np.ndarray) -> tuple[bytes, bytes, bytes, bytes]:
@@ -47,30 +48,47 @@ def merge_filters(filters: Iterable[tuple[bytes, bytes, bytes, bytes]]) -> tuple
     return build_filter(np.concatenate([part[0] for part in parts]), np.concatenate([part[1] for part in parts]))
 
 
-def repeated_fingerprints(fingerprints: DataFrame, shard_rows: int = 1 << 20) -> DataFrame:
-    """Fingerprints (the one column, 64-bit) that occur on more than one row.
+def task_filters(fingerprints: DataFrame, bits: int, task_rows: int = 1 << 21) -> DataFrame:
+    """The filters of each task: one per shard, told by the first ``bits`` of a fingerprint.
 
-    Shards are so many that each merges about ``shard_rows`` fingerprints.
+    A task with more than ``task_rows`` rows (16 MB) builds one per shard for each
+    as many.
     """
-    rows = fingerprints.count()
-    bits = max(4, (rows // shard_rows).bit_length())
+
+    def filters(parts: list[np.ndarray]) -> pa.RecordBatch:
+        values = np.sort(np.concatenate(parts))
+        present, starts = np.unique((values >> np.uint64(64 - bits)).astype(np.int64), return_index=True)
+        found = (build_filter(part, np.ones(len(part), np.int64)) for part in np.split(values, starts[1:]))
+        return pa.RecordBatch.from_pylist([dict(zip(FILTER_COLUMNS, (shard, *each))) for shard, each in zip(present.tolist(), found)], schema)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, size = [], 0
         for batch in batches:
-            values = np.sort(batch.column(0).to_numpy(zero_copy_only=False).view(np.uint64))
-            shards = (values >> np.uint64(64 - bits)).astype(np.int64)
-            present, starts = np.unique(shards, return_index=True)
-            filters = [build_filter(part, np.ones(len(part), np.int64)) for part in np.split(values, starts[1:])] if len(values) else []
-            yield pa.RecordBatch.from_pylist([dict(zip(names, (shard, *found))) for shard, found in zip(present.tolist(), filters)], schema)
+            parts.append(batch.column(0).to_numpy(zero_copy_only=False).view(np.uint64))
+            size += len(batch)
+            if size >= task_rows:
+                yield filters(parts)
+                parts, size = [], 0
+        if size:
+            yield filters(parts)
+
+    schema = pa.schema([(FILTER_COLUMNS[0], pa.int64()), *((name, pa.binary()) for name in FILTER_COLUMNS[1:])])
+    return fingerprints.mapInArrow(released(count), FILTER)
+
+
+def repeated_fingerprints(fingerprints: DataFrame, shard_rows: int = 1 << 20) -> DataFrame:
+    """Fingerprints (the one column, 64-bit) that occur on more than one row.
+
+    Shards are so many that each merges about ``shard_rows`` fingerprints.
+    """
+    bits = max(4, (fingerprints.count() // shard_rows).bit_length())
 
     def merge(table: pa.Table) -> pa.Table:
-        filters = zip(*(table.column(name).to_pylist() for name in names[1:]))
+        filters = zip(*(table.column(name).to_pylist() for name in FILTER_COLUMNS[1:]))
         found, counts = read_filter(*merge_filters(filters))
         return pa.table({"fingerprint": pa.array(found[counts > 1].view(np.int64))})
 
-    names = [field.split()[0] for field in FILTER.split(", ")]
-    schema = pa.schema([(names[0], pa.int64()), *((name, pa.binary()) for name in names[1:])])
-    return fingerprints.mapInArrow(count, FILTER).groupBy("shard").applyInArrow(merge, "fingerprint long")
+    return task_filters(fingerprints, bits).groupBy("shard").applyInArrow(merge, "fingerprint long")
 
 
 def copy_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", normalise: Callable[[Column], Column] | None = None) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from crease.llm.support import stored, text_chunks, text_of
+from crease.llm.support import released, stored, text_chunks, text_of
 
 GRAMS = 1 << 16  # hashed sequences of three bytes
 UNKNOWN = "und"
@@ -38,19 +38,22 @@ def readable(column: str) -> Column:
     return F.concat(F.lower(text_of(column)), F.lit("   "))
 
 
-def train(texts: DataFrame, rows_per_language: int = 1000, least_rows: int = 10) -> tuple[list[str], np.ndarray]:
+def train(texts: DataFrame, rows_per_language: int = 1000, least_rows: int = 10, most_languages: int = 256) -> tuple[list[str], np.ndarray]:
     """Languages and the log probability of each three bytes in them.
 
     ``texts`` has the columns ``text`` and ``declared``.  About
     ``rows_per_language`` rows of each declared language are read, or all if
-    it has fewer, so a rare language is learnt as well as a common one.  Only
-    those with less than ``least_rows`` rows, too few to learn from, are left
-    out.  The last row is the unknown language, in which all are equally likely.
+    it has fewer, so a rare language is learnt as well as a common one.  Which
+    rows those are follows from their texts alone.  Labels that are no language
+    code of two or three letters are left out, as are those with less than
+    ``least_rows`` rows, too few to learn from.  If more than ``most_languages``
+    are left, the most frequent are learnt; each takes 256 KB.  The last row is the unknown language, in which all are equally likely.
     """
-    labelled = texts.where(F.col("declared") != UNKNOWN)
+    labelled = texts.where((F.col("declared") != UNKNOWN) & F.col("declared").rlike("^[a-z]{2,3}$"))
     shares = labelled.groupBy("declared").agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") >= least_rows)
-    shares = shares.select("declared", (rows_per_language / F.col("rows")).alias("share"))
-    sample = labelled.join(F.broadcast(shares), "declared").where(F.rand(5) < F.col("share")).select("text", "declared")
+    shares = shares.orderBy(F.desc("rows"), "declared").limit(most_languages).select("declared", (rows_per_language / F.col("rows")).alias("share"))
+    drawn = F.pmod(F.xxhash64("text", F.lit(5)), F.lit(1 << 30)) / (1 << 30)
+    sample = labelled.join(F.broadcast(shares), "declared").where(drawn < F.col("share")).select("text", "declared")
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         language, counts = None, np.zeros(GRAMS, np.int64)
@@ -101,7 +104,7 @@ def text_evidence(rows: DataFrame, model: np.ndarray) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(scores, pa.list_(pa.float64()))], [*columns, "likelihood"])
 
     schema = rows.select(*columns).schema.add("likelihood", T.ArrayType(T.DoubleType()))
-    return rows.select(*columns, "text").mapInArrow(score, schema)
+    return rows.select(*columns, "text").mapInArrow(released(score), schema)
 
 
 def host_of(address: Column) -> Column:
@@ -182,4 +185,4 @@ def drop_unknown_languages(docs: DataFrame, id_column: str = "doc_id", text_colu
     """
     found = identify(docs, id_column, text_column, declared, host)
     rejected = stored(found.where(F.col("language") == UNKNOWN).select(F.col(id_column).alias("rejected")), "unknown-language")
-    return docs.join(rejected, F.col(id_column) == F.col("rejected"), "left_anti")
+    return docs.join(rejected, docs[id_column] == rejected["rejected"], "left_anti")

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from crease.llm.candidates import Compare, bucket_cells, compare_cells, connect, linked, shared_buckets
 from crease.llm.shingles import WEIGHTS, mix, shingle_sets, shingle_text, signatures
-from crease.llm.support import stored
+from crease.llm.support import released, stored
 
 ROWS, BANDS = 4, 24  # at a similarity of 0.8, 3 pairs in a million share no band
 STEP = 16  # hashes compared at a time
@@ -82,7 +82,7 @@ def sketch(texts: DataFrame, words: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(shapes(sets)), bands], ["id", "shape", "bands"])
 
     schema = texts.select("id").schema.add("shape", "long").add("bands", T.ArrayType(T.LongType()))
-    return texts.mapInArrow(sketch_task, schema)
+    return texts.mapInArrow(released(sketch_task), schema)
 
 
 def shapes(sets: list[np.ndarray]) -> np.ndarray:
@@ -146,7 +146,7 @@ def describe(texts: DataFrame, words: int) -> DataFrame:
             columns = [pa.array(shapes(sets)), pa.array([row.tobytes() for row in signatures(sets, ROWS * BANDS)]), pa.array([each.tobytes() for each in sets])]
             yield pa.RecordBatch.from_arrays(columns, ["shape", "signature", "shingles"])
 
-    return texts.mapInArrow(describe_task, "shape long, signature binary, shingles binary")
+    return texts.mapInArrow(released(describe_task), "shape long, signature binary, shingles binary")
 
 
 def drop_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -156,4 +156,5 @@ def drop_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: st
     """
     groups = near_copies(docs, id_column, text_column)
     dropped = groups.where(F.col(id_column) > F.col("class_id")).select(F.col(id_column).alias("dropped"))
-    return docs.join(stored(dropped, "dropped-near-copies"), F.col(id_column) == F.col("dropped"), "left_anti")
+    dropped = stored(dropped, "dropped-near-copies")
+    return docs.join(dropped, docs[id_column] == dropped["dropped"], "left_anti")

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crease.llm.byte_bpe import PATTERN, RANKS, read_ranks, spaced_words
-from crease.llm.support import WordCache, text_of, vocabulary_path
+from crease.llm.support import WordCache, released, text_of, vocabulary_path
 
 Piece = tuple[int, int, int]  # document, its tokens before the piece, length
 
@@ -160,7 +160,7 @@ def pack_documents(
         sequence = TaskContext.get().partitionId() << 40
         ids, tokens, size = [], [], 0
         for batch in batches:
-            for document, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            for document, text in zip(batch.column(0).to_pylist(), (text.as_py() for text in batch.column(1))):
                 words = spaced_words(text)
                 found = (encode(text) if words is None else b"".join(map(cached.__getitem__, words))) + end
                 ids.append(document)
@@ -172,6 +172,7 @@ def pack_documents(
                     ids, tokens, size = [], [], 0
         if ids:
             yield packed(ids, tokens, sequence)[0]
+        cached.restart()
 
     names = ["id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
     texts = docs.select(F.col(id_column).alias("id"), text_of(text_column).alias("text"))
@@ -179,7 +180,7 @@ def pack_documents(
     for name in names[1:]:
         schema = schema.add(name, "long")
     id_type = _arrow_type(schema["id"].dataType)
-    return texts.mapInArrow(pack_task, schema).withColumnRenamed("id", id_column)
+    return texts.mapInArrow(released(pack_task), schema).withColumnRenamed("id", id_column)
 
 
 def _arrow_type(kind) -> pa.DataType:

@@ -14,14 +14,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
 DIGIT = r"\d[ .()-]{0,3}"  # of a phone number, with what may follow it
 # One alternative per kind of value, longest formats first.
 PATTERNS = (
-    r"(?<![\w.+%@-])[\w.+%-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)+",  # e-mail address
-    r"(?<!\w)(?=[A-Fa-f]*\d)[0-9A-Fa-f]{32,128}(?!\w)",  # hexadecimal credential
+    r"(?<![\w.+%@-])[\w.+%-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",  # e-mail address
+    r"(?<!\w)(?=[A-Fa-f]*\d)[0-9A-Fa-f]{32,}+(?!\w)",  # hexadecimal credential
     r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)",  # IPv4 address
-    r"(?<![\w-])(?:\d{4}-\d{1,2}-\d{1,2}|\d{1,2}-\d{1,2}-\d{4})(?![\w-])",  # date with hyphens, year first or last
+    r"(?<![\w-])(?:\d{4}-\d{1,2}-\d{1,2}|\d{1,2}-\d{1,2}-\d{4})(?!-|(?!T\d\d:)\w)",  # date with hyphens, year first or last, or a timestamp's
     r"(?<![\w./])(?:\d{4}([./])\d{1,2}\1\d{1,2}|\d{1,2}([./])\d{1,2}\2\d{4})(?!\w|[./]\d)",  # date with dots or slashes
+    r"(?<!\w)(?:\d{1,2} " + MONTH + "|" + MONTH + r" \d{1,2},) \d{4}(?!\w)",  # date with the month's name
+    r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}+(?: ?[A-Z0-9]{1,3})?+(?!\w)",  # bank account number (IBAN)
     r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",  # social security number
     r"(?<![\w+])\+1[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}(?!\w)",  # North American phone number with country code
     # Phone number of another country, with 7 to 15 digits in all.
@@ -30,7 +33,7 @@ PATTERNS = (
     r"(?<!\w)(?:\d{13,19}|\d{4}([ -])\d{4}\3\d{4}\3\d{4}|\d{4}([ -])\d{6}\4\d{5})(?!\w)",  # payment card number
 )
 PATTERN = "|".join(PATTERNS)
-FIRST_DAY, DAYS = "1900-01-01", (319, 229)  # 200 years: 73,049 days
+FIRST_DAY, DAYS = "1900-01-01", (319, 229)  # 200 years; other dates are nobody's and stay
 ROUNDS = 8
 
 
@@ -97,14 +100,17 @@ def card(written: Column, digits: Column, key: str) -> Column:
 
 
 def phone(written: Column, digits: Column, key: str) -> Column:
-    """North American numbers keep valid area and exchange codes; others keep two digits."""
+    """North American numbers keep valid area and exchange codes; others keep two digits.
+
+    A number with a country code other than 1 is never taken for American.
+    """
     local = F.substr(digits, F.length(digits) - 9, F.lit(10))
     area, exchange, line = (F.substr(local, F.lit(at), F.lit(size)).cast("long") for at, size in ((1, 3), (4, 3), (7, 4)))
     moved = permute((area - 200) * 8_000_000 + (exchange - 200) * 10_000 + line, 800, 8_000_000, key, "phone")
     split = lambda m: F.concat(padded(F.floor(m / 8_000_000) + 200, 3), padded(F.floor(m / 10_000) % 800 + 200, 3), padded(m % 10_000, 4))
     american = F.concat(F.substr(digits, F.lit(1), F.length(digits) - 10), F.transform(F.array(moved), split)[0])
     other = F.concat(F.substr(digits, F.lit(1), F.lit(2)), permute_digits(F.substr(digits, F.lit(3), F.length(digits) - 2), key, "phone"))
-    return with_digits(written, F.when(digits.rlike(r"^1?[2-9]\d{2}[2-9]\d{6}$"), american).otherwise(other))
+    return with_digits(written, F.when(digits.rlike(r"^1?[2-9]\d{2}[2-9]\d{6}$") & ~written.rlike(r"^\+[^1]"), american).otherwise(other))
 
 
 def social_security(written: Column, digits: Column, key: str) -> Column:
@@ -122,7 +128,10 @@ def social_security(written: Column, digits: Column, key: str) -> Column:
 
 def credential(written: Column, key: str) -> Column:
     """As many hexadecimal digits, in capitals if the credential has any."""
-    digits = F.substr(F.sha2(F.concat(F.lit(key + "|credential|"), F.lower(written)), 512), F.lit(1), F.length(written))
+    parts = F.sequence(F.lit(0), F.floor((F.length(written) - 1) / 128).cast("int"))
+    secret = lambda part: F.when(part == 0, F.lit(key + "|credential|")).otherwise(F.concat(F.lit(key + "|credential "), part.cast("string"), F.lit("|")))
+    digests = F.transform(parts, lambda part: F.sha2(F.concat(secret(part), F.lower(written)), 512))
+    digits = F.substr(F.array_join(digests, ""), F.lit(1), F.length(written))
     return F.when(written.rlike("[A-F]"), F.upper(digits)).otherwise(digits)
 
 
@@ -134,6 +143,43 @@ def address(written: Column, key: str) -> Column:
     return F.when(F.forall(parts, lambda part: part < 256), moved).otherwise(written)
 
 
+def checksum(characters: Column) -> Column:
+    """The rest of a bank account number by 97, its letters read as 10 to 35."""
+
+    def add(total: Column, at: Column) -> Column:
+        code = F.ascii(F.substr(characters, at, F.lit(1)))
+        return F.when(code > 57, total * 100 + code - 55).otherwise(total * 10 + code - 48) % 97
+
+    return F.aggregate(F.sequence(F.lit(1), F.length(characters)), F.lit(0), add)
+
+
+def bank_account(written: Column, digits: Column, key: str) -> Column:
+    """Country and bank stay; the last ten digits change, and the check digits with them."""
+    compact = F.replace(written, F.lit(" "), F.lit(""))
+    country, account = F.substr(compact, F.lit(1), F.lit(2)), F.substr(compact, F.lit(5), F.length(compact))
+    moved = F.concat(F.substr(digits, F.lit(3), F.length(digits) - 12), permute_digits(F.right(digits, F.lit(10)), key, "account"))
+
+    def write(moved: Column) -> Column:
+        check = 98 - checksum(F.concat(with_digits(account, moved), country, F.lit("00")))
+        return with_digits(written, F.concat(padded(check, 2), moved))
+
+    valid = (checksum(F.concat(account, F.substr(compact, F.lit(1), F.lit(4)))) == 1) & (F.length(digits) >= 12)
+    return F.when(valid, F.transform(F.array(moved), write)[0]).otherwise(written)
+
+
+def move_day(day: Column, form: str, key: str) -> Column:
+    """Another day in the form of the date's own; NULL outside the years that have pseudonyms."""
+    first = F.lit(FIRST_DAY).cast("date")
+    place = F.datediff(day, first)
+    moved = F.date_add(first, permute(place, *DAYS, key, "date").cast("int"))
+    return F.when((place >= 0) & (place < DAYS[0] * DAYS[1]), F.date_format(moved, form))
+
+
+def named_date(written: Column, key: str) -> Column:
+    day_first = move_day(F.try_to_timestamp(written, F.lit("d MMMM yyyy")).cast("date"), "d MMMM yyyy", key)
+    return F.coalesce(day_first, move_day(F.try_to_timestamp(written, F.lit("MMMM d, yyyy")).cast("date"), "MMMM d, yyyy", key), written)
+
+
 def date(written: Column, key: str) -> Column:
     """Dates keep their way of writing; day first is tried before month first."""
     orders = (
@@ -144,9 +190,7 @@ def date(written: Column, key: str) -> Column:
     found = F.lit(None).cast("string")
     for pattern, iso, form in reversed(orders):
         day = F.when(written.rlike(pattern), F.regexp_replace(written, pattern, iso)).try_cast("date")
-        place = F.datediff(day, F.lit(FIRST_DAY).cast("date"))
-        moved = F.date_add(F.lit(FIRST_DAY).cast("date"), permute(place, *DAYS, key, "date").cast("int"))
-        found = F.when((place >= 0) & (place < DAYS[0] * DAYS[1]), F.date_format(moved, form)).otherwise(found)
+        found = F.coalesce(move_day(day, form, key), found)
     # Days and months below ten have one digit if the date was written so.
     found = F.when(written.rlike(r"\b\d\b"), F.regexp_replace(found, r"\b0", "")).otherwise(found)
     return F.coalesce(F.replace(found, F.lit("-"), F.regexp_extract(written, r"\D", 0)), written)
@@ -160,6 +204,8 @@ def pseudonym(written: Column, key: str) -> Column:
         .when(written.rlike("^[0-9A-Fa-f]{32,}$"), credential(written, key))
         .when(written.rlike(r"^\d+(\.\d+){3}$"), address(written, key))
         .when(written.rlike(r"^(\d{4}([./-])\d{1,2}\2\d{1,2}|\d{1,2}([./-])\d{1,2}\3\d{4})$"), date(written, key))
+        .when(written.rlike(MONTH), named_date(written, key))
+        .when(written.rlike(r"^[A-Z]{2}\d"), bank_account(written, digits, key))
         .when(written.rlike(r"^\d{3}-\d{2}-\d{4}$"), social_security(written, digits, key))
         .when(written.startswith("+") | (F.length(digits) == 10), phone(written, digits, key))
         .otherwise(card(written, digits, key))

@@ -6,13 +6,15 @@ works on the whole table and returns a DataFrame.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.llm import byte_bpe, exact_copies, html_text, language, mixing, near_copies, packing, phrases, pseudonyms, token_counts
 
-# Session setting with the secret that pseudonyms depend on.  Without it they
-# are stable but could be recomputed by anyone.
+# Session setting with the secret that pseudonyms depend on.  A session without
+# it draws one of its own, so pseudonyms then agree within the session only.
 KEY_SETTING = "crease.pseudonym.key"
 
 
@@ -44,7 +46,10 @@ def pseudonymised_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def pseudonymise(docs: DataFrame) -> DataFrame:
     """Pseudonyms by the session's key; ``n_chars`` follows the text."""
-    key = docs.sparkSession.conf.get(KEY_SETTING, "")
+    conf = docs.sparkSession.conf
+    if not conf.get(KEY_SETTING, ""):
+        conf.set(KEY_SETTING, secrets.token_hex(32))
+    key = conf.get(KEY_SETTING)
     return pseudonyms.pseudonymise_documents(docs, key).withColumn("n_chars", F.length("text").cast("long"))
 
 

@@ -109,7 +109,7 @@ def test_walker_reads_every_character_in_turn():
             left = int(edit_fingerprints.NEXT[kind][time])
             on += [place] * ((left - time) % edit_fingerprints.PERIOD)
             time = left
-        assert edit_fingerprints.characters_at(kinds, np.arange(len(on))).tolist() == on
+        assert edit_fingerprints.walker(kinds)(np.arange(len(on))).tolist() == on
 
 
 def test_few_edits_change_few_symbols():
@@ -147,3 +147,37 @@ def test_similar_texts_are_verified_on_whole_walks(spark):
     near = {i: int(edit_fingerprints.whole_likeness(walks[i], walks[i ^ 1]) >= 0.8) for i in walks}
     assert 50 < sum(near.values()) < 250
     assert links == {**near, None: 1, 1000: 1}
+
+
+def test_filters_are_built_per_task(spark):
+    """With small batches too, a shard gets one filter from each task."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "100")
+    try:
+        rows = spark.range(0, 4000, 1, 2).select(F.xxhash64(F.col("id") % 3900).alias("fingerprint"))
+        assert exact_copies.task_filters(rows, bits=4).count() == 2 * 16
+        assert exact_copies.task_filters(rows, bits=4, task_rows=1000).count() == 4 * 16
+        assert exact_copies.repeated_fingerprints(rows).count() == 100
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+@pytest.mark.parametrize("drop", [near_copies.drop_near_copies, exact_copies.drop_copies])
+def test_dropping_keeps_columns_with_clashing_names(spark, drop):
+    rows = [(1, "one two three four five six", 1, 2, 3), (2, "one two three four five six", 1, 2, 3), (3, None, 4, 5, 6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, dropped long, rejected long, fingerprint long")
+    found = drop(docs)
+    assert found.columns == docs.columns and found.count() == 2
+
+
+def test_fingerprints_replace_a_column_of_that_name(spark):
+    docs = spark.createDataFrame([(1, "some text", "old")], "doc_id long, text string, fingerprint string")
+    row = edit_fingerprints.add_fingerprints(docs, {"text": "fingerprint"}).first()
+    assert row.asDict() == {"doc_id": 1, "fingerprint": edit_fingerprints.fingerprint("some text")}
+
+
+def test_long_texts_are_walked_in_pieces(monkeypatch):
+    random.seed(6)
+    text = "".join(random.choices("abcdef ", k=5000))
+    whole = edit_fingerprints.walk(text)
+    monkeypatch.setattr(edit_fingerprints, "TIMES_AT_ONCE", 77)
+    assert (edit_fingerprints.walk(text) == whole).all()

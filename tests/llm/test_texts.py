@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import random
 
 from pyspark.sql import functions as F
@@ -54,6 +55,22 @@ def test_rare_languages_are_known(spark):
     assert language.drop_unknown_languages(docs, declared=F.col("lang")).count() == len(spoken)
 
 
+def test_labels_that_are_no_languages(spark):
+    """A thousand made-up labels change neither the model nor the result."""
+    texts = [("kalomi tukalo", "aa")] * 20 + [("scheinurg ost", "bb")] * 20
+    junk = [("kalomi tukalo", f"x{i % 1000}") for i in range(10_000)]
+    rows = spark.createDataFrame(texts + junk, "text string, declared string")
+    languages, model = language.train(rows)
+    assert languages == ["aa", "bb", "und"] and (model == language.train(rows.where("length(declared) = 2 AND declared < 'x'"))[1]).all()
+    assert language.train(rows, most_languages=1)[0] == ["aa", "und"]
+
+
+def test_clashing_columns_stay(spark):
+    docs = spark.createDataFrame([(i, "kalomi tukalo", "aa", 7) for i in range(20)] + [(20, "", "aa", 8)], "doc_id long, text string, lang string, rejected long")
+    kept = language.drop_unknown_languages(docs, declared=F.col("lang"))
+    assert kept.columns == docs.columns and {row.rejected for row in kept.collect()} == {7}
+
+
 def replaced(spark, *texts):
     docs = spark.createDataFrame([(text,) for text in texts], "text string")
     return [row.text for row in pseudonyms.pseudonymise_documents(docs, "key").collect()]
@@ -107,6 +124,38 @@ def test_neighbouring_values_are_told_apart(spark):
     assert replaced(spark, f"{abroad} {address}") == [" ".join(replaced(spark, abroad, address))]
 
 
+def test_dates_with_times_and_names_of_months(spark):
+    # Made-up personal data.
+    plain, timed, named, american = replaced(spark, "1984-02-29", "1984-02-29T10:00:00Z", "29 February 1984", "February 29, 1984")
+    assert timed == plain + "T10:00:00Z" != "1984-02-29T10:00:00Z"
+    moved = datetime.date.fromisoformat(plain)
+    assert named == f"{moved.day} {moved:%B %Y}" and american == f"{moved:%B} {moved.day}, {moved.year}"
+
+
+def test_country_codes_stay(spark):
+    # Made-up personal data.
+    danish, american = replaced(spark, "+45 32 12 34 56", "+1 212 555 0123")
+    assert danish.startswith("+45 ") and danish != "+45 32 12 34 56" and american.startswith("+1 ")
+
+
+def test_bank_accounts_stay_valid(spark):
+    # Published example numbers.
+    texts = ["DE89 3704 0044 0532 0130 00", "DE89370400440532013000", "GB82 WEST 1234 5698 7654 32", "DE88 3704 0044 0532 0130 00"]
+    found = replaced(spark, *texts)
+    compact = [text.replace(" ", "") for text in found]
+    assert all(int("".join(str(int(c, 36)) for c in text[4:] + text[:4])) % 97 == 1 for text in compact[:3])
+    assert compact[0] == compact[1] != texts[1] and found[2].startswith("GB") and "WEST" in found[2] and found[2] != texts[2]
+    assert found[3] == texts[3]  # its check digits are wrong
+
+
+def test_very_long_values(spark):
+    # Made-up: patterns must not recurse, and long credentials are replaced whole.
+    address, credential, filler = "x@a" + ".a" * 50_000, "a1" * 300, "word " * 200_000
+    found = replaced(spark, address, credential, filler + "x@a.example")
+    assert found[0].endswith("@mail.invalid") and len(found[1]) == 600 and "a1a1" not in found[1]
+    assert found[2].startswith(filler) and found[2].endswith("@mail.invalid")
+
+
 def test_credentials_in_capitals_stay_linked(spark):
     token = "9233a8ecf7c5b09fe5949719b6b82bc439e9329b"  # made up
     lower, upper = replaced(spark, f'token = "{token}"', f'TOKEN = "{token.upper()}"')
