@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from crease.llm.shingles import WEIGHTS, mix
-from crease.llm.support import released, stored, text_chunks, text_of
+from crease.llm.support import IdSet, released, stored, text_chunks, text_of
 
 WORD, BLANK, BREAK = 0, 1, 2
 KIND = np.full(256, WORD, np.uint8)
@@ -37,7 +37,6 @@ LOWER[ord("A") : ord("Z") + 1] += 32
 BLOCK_BYTES = 1 << 20  # of text read at a time
 BLOCK_WORDS = 1 << 20  # counted at a time
 ROW_WORDS = 1 << 16  # in a row of a relation, but a piece is never cut
-MOST_BITS = 1 << 28  # 32 MB
 
 Words = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
@@ -140,30 +139,6 @@ def count_words(texts: DataFrame) -> DataFrame:
     return dealt(found, "lang", "id", "word").agg(F.sum("a").alias("a")).withColumn("word", F.col("word").cast("string"))
 
 
-class Frequent:
-    """A set of ids as bits, of at most :data:`MOST_BITS`.
-
-    It has all ids of the set and a few others, which cost time later but
-    change no count.
-    """
-
-    def __init__(self, ids: DataFrame, count: int):
-        size = min(MOST_BITS, max(1 << 15, 1 << (16 * count).bit_length()))
-        self.shift = np.uint64(64 - (size.bit_length() - 1))
-        slot = F.shiftrightunsigned("id", int(self.shift)) + 1
-        rows = ids.select(slot.alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits"))
-        bits = np.zeros(size // 8, np.uint8)
-        for row in rows.toLocalIterator():
-            bits[(row.bucket - 1) * 4096 : row.bucket * 4096] = np.frombuffer(row.bits, np.uint8)
-        self.bits = ids.sparkSession.sparkContext.broadcast(bits)
-
-    def keep(self, ids: np.ndarray) -> np.ndarray:
-        """The ids with 0 for those outside the set."""
-        slots = ids >> self.shift
-        inside = self.bits.value[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8) & 1
-        return np.where(inside, ids, np.uint64(0))
-
-
 def without_gaps(ids: np.ndarray) -> np.ndarray:
     """Successive zeros as one: only neighbours are ever joined."""
     return ids[np.append(True, (ids[1:] != 0) | (ids[:-1] != 0))] if len(ids) else ids
@@ -198,7 +173,7 @@ def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
             yield values[start:end]
 
 
-def word_occurrences(texts: DataFrame, frequent: Frequent) -> DataFrame:
+def word_occurrences(texts: DataFrame, frequent: IdSet) -> DataFrame:
     """The first relation: frequent words in the order of their texts."""
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -227,7 +202,7 @@ def phrase_ids(first: np.ndarray, last: np.ndarray) -> np.ndarray:
     return mix(found) | np.uint64(1)
 
 
-def longer_occurrences(relation: DataFrame, frequent: Frequent) -> DataFrame:
+def longer_occurrences(relation: DataFrame, frequent: IdSet) -> DataFrame:
     """The relation of phrases one word longer that are frequent."""
 
     def join(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -321,11 +296,11 @@ def collocations(
     words = stored(count_words(texts).where((F.col("a") >= least) | F.col("word").isNull()), "phrase-words")
     totals = words.where("word is null").select("lang", F.col("a").alias("n"))
     phrases = words.where("word is not null").select("id", "lang", F.array("word").alias("words"), "a", *(F.array().cast("array<long>").alias(side) for side in ("heads", "tails")))
-    relation = stored(word_occurrences(texts, Frequent(phrases, phrases.count())), "phrase-occurrences")
+    relation = stored(word_occurrences(texts, IdSet(phrases, phrases.count())), "phrase-occurrences")
     levels, longer = [], None
     for size in range(2, longest + 1):
         if longer is not None:
-            relation = stored(longer_occurrences(relation, Frequent(longer, longer.count())), "phrase-occurrences")
+            relation = stored(longer_occurrences(relation, IdSet(longer, longer.count())), "phrase-occurrences")
         longer = stored(with_ids(count_longer(relation).where(F.col("a") >= least)), "phrase-counts")
         ends = longer.select(F.explode(F.array("first", "last")).alias("id"), "a").groupBy("id").agg(F.max("a").alias("covered"))
         if levels:

@@ -8,20 +8,33 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crease.session import new_output_dir
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def stored(df: DataFrame, name: str, batch_bytes: int | None = None) -> DataFrame:
     """Write ``df`` once to the session's shared folder and return it reread.
 
     Later steps start from the written files, so a lost executor costs no
-    recomputation, and Spark plans joins with the table's real size.
+    recomputation, and Spark plans joins with the table's real size.  The
+    folder ``crease`` there can be removed when no job runs.  ``batch_bytes``
+    bounds what Python workers get at a time while this table is made.
     """
-    path = new_output_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    path, conf = new_output_dir(df.sparkSession, name), df.sparkSession.conf
+    usual = conf.get(BATCH_BYTES)
+    if batch_bytes:
+        conf.set(BATCH_BYTES, str(batch_bytes))
+    try:
+        df.write.parquet(path)
+    finally:
+        if batch_bytes:
+            conf.set(BATCH_BYTES, usual)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -39,6 +52,15 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def pack_text(text: str | None) -> bytes | None:
+    """A text compressed, for shuffles that move whole texts."""
+    return None if text is None else zstandard.ZstdCompressor(level=1).compress(text.encode("utf-8", "surrogatepass"))
+
+
+def open_text(packed: bytes | None) -> str | None:
+    return None if packed is None else zstandard.ZstdDecompressor().decompress(packed).decode("utf-8", "surrogatepass")
+
+
 def text_chunks(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Runs of texts of about a megabyte, which stay in the processor's cache.
 
@@ -102,3 +124,27 @@ class WordCache(dict):
     def restart(self) -> None:
         self.clear()
         self.update(self.always)
+
+
+class IdSet:
+    """A set of ids as bits, of at most ``most_bits`` (32 MB).
+
+    ``ids`` has the column ``id``, of hashes.  The set has all of them and a few
+    others, so whatever it lets pass must be looked at again.
+    """
+
+    def __init__(self, ids: DataFrame, count: int, most_bits: int = 1 << 28):
+        size = min(most_bits, max(1 << 15, 1 << (16 * count).bit_length()))
+        self.shift = np.uint64(64 - (size.bit_length() - 1))
+        slot = F.shiftrightunsigned("id", int(self.shift)) + 1
+        rows = ids.select(slot.alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits"))
+        bits = np.zeros(size // 8, np.uint8)
+        for row in rows.toLocalIterator():
+            bits[(row.bucket - 1) * 4096 : row.bucket * 4096] = np.frombuffer(row.bits, np.uint8)
+        self.bits = ids.sparkSession.sparkContext.broadcast(bits)
+
+    def keep(self, ids: np.ndarray) -> np.ndarray:
+        """The ids with 0 for those outside the set."""
+        slots = ids >> self.shift
+        inside = self.bits.value[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8) & 1
+        return np.where(inside, ids, np.uint64(0))

@@ -181,3 +181,23 @@ def test_long_texts_are_walked_in_pieces(monkeypatch):
     whole = edit_fingerprints.walk(text)
     monkeypatch.setattr(edit_fingerprints, "TIMES_AT_ONCE", 77)
     assert (edit_fingerprints.walk(text) == whole).all()
+
+
+def test_large_groups_take_linear_work(spark):
+    """Each text of a group meets one other, yet the group stays whole; texts apart stay apart."""
+    random.seed(13)
+    base = "".join(random.choices("abcdefgh ", k=1500))
+    rows = []
+    for i in range(400):
+        at = random.randrange(1400)
+        rows.append((i, base[:at] + "".join(random.choices("xyz", k=20)) + base[at + 20 :]))
+    rows += [(1000 + i, "".join(random.choices("abcdefgh ", k=1500))) for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("text_hash", F.xxhash64("text"))
+    found = edit_fingerprints.add_fingerprints(docs.select("*", F.col("text").alias("whole")), {"whole": "fingerprint"})
+    links = edit_fingerprints.candidate_links(found.select(F.col("text_hash").alias("node"), "fingerprint"), 0.66)
+    assert links.count() <= len(rows)
+    groups = {row.doc_id: row.class_id for row in edit_fingerprints.similar_texts(found, texts=docs).collect()}
+    walks = {i: edit_fingerprints.walk(text) for i, text in rows}
+    near = [(a, b) for a in walks for b in walks if a < b and edit_fingerprints.whole_likeness(walks[a], walks[b]) >= 0.8]
+    assert len(near) > 10_000 and sum(groups[a] == groups[b] for a, b in near) >= 0.99 * len(near)
+    assert all(groups[1000 + i] == 1000 + i for i in range(20))
