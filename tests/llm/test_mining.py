@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -64,7 +65,6 @@ def test_phrases_match_brute_force(spark, monkeypatch, sizes):
         rows = [(0, "\n".join(text or "" for _, text, *_ in rows), "aa", "s"), (1, "to ko mi " * 50, "aa", "s")]
     for name, size in sizes.items():
         monkeypatch.setattr(phrases, name, size)
-        monkeypatch.setattr("crease.llm.phrases.read_words", phrases.read_words)
     found = phrases.collocations(frame(spark, rows), least=5, top=40).collect()
     assert sorted(map(tuple, found)) == brute_force_phrases(rows, 5, 40)
 
@@ -79,6 +79,14 @@ def test_blocks_keep_pieces_together():
     assert pieces == 400_001
 
 
+def test_relations_are_cut_between_pieces(monkeypatch):
+    monkeypatch.setattr(phrases, "ROW_WORDS", 7)
+    ids = np.array([0, 1, 2, 3, 0, 4, 5, 0, 0, 6, 7, 8, 9, 10, 11, 12, 13, 0, 14], np.uint64)
+    rows = list(phrases.rows_of(phrases.relation_rows(np.array_split(ids, 6))))
+    pieces = lambda arrays: [piece.split() for each in arrays for piece in " ".join(map(str, each)).replace(" 0", " |").removeprefix("0").split("|") if piece.strip()]
+    assert len(rows) > 1 and pieces(rows) == pieces([ids]) and len(pieces(rows)) == 4
+
+
 def test_no_phrases(spark):
     assert phrases.collocations(frame(spark, made_up_texts()).where("false")).count() == 0
 
