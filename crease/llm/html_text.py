@@ -3,13 +3,16 @@
 A tree builder closes elements that HTML lets authors leave open.  The text of
 every visible element is written: blocks on lines of their own with blank
 lines where margins would be, list items with markers, preformatted text as it
-is, and table cells in aligned columns.
+is, and table cells in aligned columns, also where cells span several columns
+or rows.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
+from itertools import accumulate
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -40,9 +43,13 @@ IMPLIED_ENDS = {
     **dict.fromkeys(("thead", "tbody", "tfoot"), ({"thead", "tbody", "tfoot", "tr", "td", "th", "caption"}, {"table"})),
     **dict.fromkeys(CLOSES_P, ({"p"}, {"td", "th", "li", "button", "table", "object"})),
 }
-# Bounds on padding, so that deeply nested lists or one long cell do not fill the text with spaces.
-DEEPEST_INDENT, WIDEST_COLUMN = 64, 100
+CELLS = {"td", "th"}
+# Bounds on padding, so that deeply nested lists or tables, one long cell or made-up spans do not fill the text with spaces.
+DEEPEST_INDENT, WIDEST_COLUMN, DEEPEST_GRID, PLACES_PER_CELL = 64, 100, 16, 16
+WIDEST_SPAN, TALLEST_SPAN = 1000, 65534  # the limits that HTML sets
+NUMBER = re.compile(r"\s*([+-]?[0-9]{1,9})(?![0-9])")
 UNENDED = re.compile("<[A-Za-z/!?]")
+Cell = tuple[str, int, int]  # text, columns and rows
 
 
 class Element:
@@ -53,9 +60,26 @@ class Element:
     def __init__(self, tag: str, attributes: dict[str, str | None]):
         self.tag, self.attributes, self.children = tag, attributes, []
 
-    def visible(self) -> bool:
-        style = (self.attributes.get("style") or "").replace(" ", "").lower()
-        return self.tag not in INVISIBLE and "hidden" not in self.attributes and "display:none" not in style and "visibility:hidden" not in style
+    def style(self) -> str:
+        return "".join((self.attributes.get("style") or "").split()).lower()
+
+    def displayed(self) -> bool:
+        """Whether the element takes part in the layout; nothing inside it does otherwise."""
+        return self.tag not in INVISIBLE and "hidden" not in self.attributes and "display:none" not in self.style()
+
+    def visible(self, inherited: bool) -> bool:
+        """Whether the element's own text is seen; elements inside it may say otherwise."""
+        said = re.findall("visibility:([a-z]+)", self.style())
+        return said[-1] == "visible" if said and said[-1] in ("visible", "hidden", "collapse") else inherited
+
+    def number(self, attribute: str, default: int) -> int:
+        said = NUMBER.match(self.attributes.get(attribute) or "")
+        return int(said[1]) if said else default
+
+    def spans(self) -> tuple[int, int]:
+        """The columns and rows that a cell takes; 0 rows are all that follow."""
+        wide, tall = self.number("colspan", 1), self.number("rowspan", 1)
+        return min(max(wide, 1), WIDEST_SPAN), TALLEST_SPAN if tall == 0 else min(max(tall, 1), TALLEST_SPAN)
 
 
 class TreeBuilder(HTMLParser):
@@ -88,7 +112,7 @@ class TreeBuilder(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in IMPLIED_ENDS:
             self.close_to(*IMPLIED_ENDS[tag])
-        if tag == "body" and any(element.tag == "head" for element in self.open):
+        if tag == "body":
             self.close_to({"head"}, set())
         element = Element(tag, dict(attrs))
         if tag in UNSEEN_WITHIN and self.open_tags[UNSEEN_WITHIN[tag]]:
@@ -160,30 +184,105 @@ class Page:
         return "\n".join(self.lines)
 
 
-def aligned(rows: list[list[str]]) -> list[str]:
+def side_by_side(table: Element) -> bool:
+    """Whether any row of a table has several cells."""
+    rows = [table]
+    while rows:
+        cells, parts = 0, [rows.pop()]
+        while parts:
+            for child in parts.pop().children:
+                if isinstance(child, str) or child.tag == "table":
+                    continue
+                if child.tag in CELLS:
+                    cells += 1
+                elif child.tag == "tr":
+                    rows.append(child)
+                else:
+                    parts.append(child)
+        if cells > 1:
+            return True
+    return False
+
+
+def first_columns(rows: list[list[Cell]]) -> list[list[int]] | None:
+    """The column in which each cell starts, past those that taller cells of earlier rows fill.
+
+    None if the spans of a large table claim more than :data:`PLACES_PER_CELL` places for each cell.
+    """
+    left = 10 * WIDEST_SPAN + PLACES_PER_CELL * sum(map(len, rows))
+    found: list[list[int]] = []
+    filled: dict[int, int] = {}  # rows that a cell from above still fills, by column
+    for row in rows:
+        starts, column, below = [], 0, {}
+        left -= len(filled)
+        for _, wide, tall in row:
+            while column in filled:
+                column += 1
+            left -= wide
+            if left < 0:
+                return None
+            starts.append(column)
+            if tall > 1:
+                below |= dict.fromkeys(range(column, column + wide), tall)
+            column += wide
+        found.append(starts)
+        filled = {column: tall - 1 for column, tall in (filled | below).items() if tall > 1}
+    return found
+
+
+def aligned(rows: list[list[Cell]]) -> list[str]:
     """Lines of a table whose cells start at the same place in every row.
 
     A cell wider than :data:`WIDEST_COLUMN` moves the rest of its own line only.
+    Spans that claim far more room than the table has cells are ignored.
     """
-    grid = []
-    for row in rows:
-        cells = [cell.split("\n") for cell in row]
-        height = max(map(len, cells), default=0)
-        grid += [[cell[line] if line < len(cell) else "" for cell in cells] for line in range(height)]
-    widths = [max((len(row[place]) for row in grid if place < len(row) and len(row[place]) <= WIDEST_COLUMN), default=0) for place in range(max(map(len, grid), default=0))]
-    return ["  ".join(cell.ljust(width) for cell, width in zip(row, widths)).rstrip() for row in grid]
+    firsts = first_columns(rows)
+    if firsts is None:
+        rows = [[(text, 1, 1) for text, _, _ in row] for row in rows]
+        firsts = [list(range(len(row))) for row in rows]
+    # Columns in which no text starts take no room.
+    used = sorted({first for row, starts in zip(rows, firsts) for (text, _, _), first in zip(row, starts) if text})
+    grid = [
+        [(text.split("\n"), bisect_left(used, first), bisect_left(used, first + wide)) for (text, wide, _), first in zip(row, starts) if text]
+        for row, starts in zip(rows, firsts)
+    ]
+    widths = [0] * len(used)
+    for several in (False, True):
+        for lines, first, end in (cell for row in grid for cell in row):
+            if (end - first > 1) == several:
+                width = max((len(line) for line in lines if len(line) <= WIDEST_COLUMN), default=0)
+                widths[end - 1] += max(0, width - sum(widths[first:end]) - 2 * (end - first - 1))
+    places = [0, *accumulate(width + 2 for width in widths)]
+    written = []
+    for row in grid:
+        for number in range(max((len(lines) for lines, _, _ in row), default=0)):
+            line, moved = "", 0
+            for lines, first, _ in row:
+                if number < len(lines) and lines[number]:
+                    if line:
+                        moved = max(moved, len(line) + 2 - places[first])
+                    line = line.ljust(places[first] + moved) + lines[number]
+            written.append(line)
+    return written
 
 
 def render(root: Element) -> str:
-    """Write the visible text of a tree, without recursion, so that nesting may be deep."""
+    """Write the visible text of a tree, without recursion, so that nesting may be deep.
+
+    A table with one column is written as plain blocks, and so is one inside
+    :data:`DEEPEST_GRID` others with several columns.
+    """
     page, pages = Page(), []
-    tables: list[list[list[str]]] = []
-    lists: list[int | None] = []
+    tables: list[list[list[Cell]] | None] = []  # None for those written as blocks
+    grids = 0
+    lists: list[list[int] | None] = []  # next number and step
     preformatted = 0
-    todo: list[tuple[Element | str, bool]] = [(root, False)]
+    todo: list[tuple[Element | str, bool, bool]] = [(root, True, False)]
     while todo:
-        node, leaving = todo.pop()
+        node, seen, leaving = todo.pop()
         if isinstance(node, str):
+            if not seen:
+                continue
             if preformatted:
                 *ended, last = node.split("\n")
                 for text in ended:
@@ -195,43 +294,60 @@ def render(root: Element) -> str:
             continue
         tag = node.tag
         if not leaving:
-            if not node.visible():
+            if not node.displayed():
                 continue
+            seen = node.visible(seen)
             if tag == "br":
-                page.end_line() if page.words else page.line("")
+                if page.words:
+                    page.end_line()
+                elif seen:
+                    page.line("")
                 continue
             if tag in BLOCKS:
                 page.end_line(BLOCKS[tag] if not (lists and tag in ("ul", "ol")) else 0)
-            if tag in ("ul", "ol", "menu"):
-                lists.append(1 if tag == "ol" else None)
+            if tag == "ol":
+                step = -1 if "reversed" in node.attributes else 1
+                items = sum(not isinstance(child, str) and child.tag == "li" for child in node.children)
+                lists.append([node.number("start", 1 if step > 0 else items), step])
+            elif tag in ("ul", "menu"):
+                lists.append(None)
             elif tag == "li":
-                number = lists[-1] if lists else None
-                page.marker = "- " if number is None else f"{number}. "
-                page.indent += 4 if number else 2
-                if number:
-                    lists[-1] += 1
+                numbered = lists[-1] if lists else None
+                if numbered:
+                    number = node.number("value", numbered[0])
+                    numbered[0] = number + numbered[1]
+                page.marker = f"{number}. " if numbered else "- "
+                page.indent += 4 if numbered else 2
             elif tag in ("blockquote", "dd"):
                 page.indent += 2
             elif tag == "pre":
                 preformatted += 1
             elif tag == "table":
-                tables.append([])
-            elif tag == "tr" and tables:
+                tables.append([] if grids < DEEPEST_GRID and side_by_side(node) else None)
+                grids += tables[-1] is not None
+            elif tag == "tr" and tables and tables[-1] is not None:
                 tables[-1].append([])
-            elif tag in ("td", "th") and tables:
+            elif tag in CELLS and tables:
                 pages.append((page, preformatted))
-                page, preformatted = Page(), 0
+                preformatted = 0
+                if tables[-1] is None:
+                    page.end_line()
+                else:
+                    page = Page()
             elif tag == "text":  # a label in a drawing
                 page.write(" ")
-            todo.append((node, True))
+            todo.append((node, seen, True))
             children = [part for child in node.children for part in (child, " ")] if tag in APART else node.children
-            todo += [(child, False) for child in reversed(children)]
+            todo += [(child, seen, False) for child in reversed(children)]
             continue
-        if tag in ("td", "th") and tables:
-            cell = page.text()
+        if tag in CELLS and tables:
+            cell = page
             page, preformatted = pages.pop()
-            tables[-1] = tables[-1] or [[]]
-            tables[-1][-1].append(cell)
+            if tables[-1] is None:
+                page.end_line()
+            else:
+                tables[-1] = tables[-1] or [[]]
+                tables[-1][-1].append((cell.text(), *node.spans()))
             continue
         if tag in BLOCKS:
             page.end_line(BLOCKS[tag] if not (len(lists) > 1 and tag in ("ul", "ol")) else 0)
@@ -245,9 +361,12 @@ def render(root: Element) -> str:
         elif tag == "pre":
             preformatted -= 1
         elif tag == "table":
-            for line in aligned(tables.pop()):
-                page.line(line)
-            page.blank = 1
+            rows = tables.pop()
+            if rows is not None:
+                grids -= 1
+                for line in aligned(rows):
+                    page.line(line)
+                page.blank = 1
     return page.text()
 
 

@@ -240,3 +240,49 @@ def test_padding_is_bounded():
     assert nested.count("a") == 5_000 and max(map(len, nested.split("\n"))) <= html_text.DEEPEST_INDENT + 1
     long_cell = "<table><tr><td>" + "w" * 5_000 + "<td>x" + "<tr><td>a<td>b" * 3 + "</table>"
     assert html_text.visible_text(long_cell) == "w" * 5_000 + "  x" + "\na  b" * 3
+
+
+def test_table_cells_stand_on_a_grid():
+    html = "<table><tr><th>Batter<th colspan=2>Total runs<th>Balls<tr><td rowspan=2>Ann<td>10<td>4s<td>7<tr><td>6<td>6s<td>1</table>"
+    assert html_text.visible_text(html) == "Batter  Total runs  Balls\nAnn     10  4s      7\n        6   6s      1"
+    # Spans without columns of their own take no room, and unreadable ones count as one.
+    assert html_text.visible_text("<table><tr><td colspan=900>a<td>b<tr><td colspan=x rowspan=-1>c<td colspan=899><td>d</table>") == "a  b\nc  d"
+    # A table with one column is written as blocks.
+    assert html_text.visible_text("a<table><tr><td>b<tr><td><tr><td>c</table>d") == "a\n\nb\nc\n\nd"
+
+
+def test_cells_start_where_a_plain_grid_puts_them():
+    chance = random.Random(4)
+    for _ in range(200):
+        rows = [[(chance.randint(1, 3), chance.randint(0, 3)) for _ in range(chance.randint(0, 4))] for _ in range(chance.randint(1, 5))]
+        taken, expected = set(), []
+        for at, row in enumerate(rows):
+            expected.append([])
+            for wide, tall in row:
+                first = next(column for column in range(100) if (at, column) not in taken and column >= (expected[at] or [0])[-1])
+                expected[at].append(first)
+                taken |= {(at + down, first + right) for down in range(tall or len(rows)) for right in range(wide)}
+        cells = ["".join(f"<td colspan={wide} rowspan={tall}>{at}.{place}" for place, (wide, tall) in enumerate(row)) for at, row in enumerate(rows)]
+        lines = html_text.visible_text("<table><tr>" + "<tr>".join(cells) + "</table>").split("\n")
+        starts = {}
+        if max(map(len, rows)) > 1:
+            for at, (line, row) in enumerate(zip(lines, (row for row in enumerate(rows) if row[1]))):
+                for place, column in enumerate(expected[row[0]]):
+                    starts.setdefault(column, set()).add(line.index(f"{row[0]}.{place}"))
+        assert all(len(found) == 1 for found in starts.values())
+        assert [min(starts[column]) for column in sorted(starts)] == sorted(min(found) for found in starts.values())
+
+
+def test_list_numbers_and_visibility():
+    assert html_text.visible_text("<ol start=5><li>a<li>b<li value=0>c<li>d</ol>") == " 5. a\n 6. b\n 0. c\n 1. d"
+    assert html_text.visible_text("<ol reversed><li>a<li>b</ol><ol start=x><li>c</ol>") == " 2. a\n 1. b\n\n 1. c"
+    assert html_text.visible_text("<ol start=" + "9" * 5_000 + "><li>a</ol>") == " 1. a"
+    assert html_text.visible_text("a<div style='visibility: hidden'>no<b style='visibility:visible'>b</b><p>no</div>c") == "a\nb\n\nc"
+
+
+def test_deeply_nested_tables_take_linear_time():
+    for cells in ("<td>a", "<td>a<td>b"):
+        nested = html_text.visible_text(("<table><tr>" + cells) * 30_000)
+        assert nested.count("a") == 30_000 and len(nested) < 110 * 30_000
+    spans = html_text.visible_text("<table>" + "<tr><td rowspan=0 colspan=1000>a<td>b" * 20_000)
+    assert spans == "\n".join(["a  b"] * 20_000)
