@@ -47,13 +47,14 @@ def linked_appearances(pm: DataFrame, matches: DataFrame, players: DataFrame) ->
 def sorted_deliveries(b: DataFrame, matches: DataFrame, appearances: DataFrame) -> DataFrame:
     """Distinct deliveries with the first ``reason`` to reject them, NULL for none.
 
-    The two squads of a match travel as one array, so deliveries are shuffled
-    once, by match, for both their de-duplication and this check.
+    Copies meet by position, so a match that was sent many times is spread over
+    as many tasks as it has balls.  The two squads of a match travel as one array,
+    so one join checks the match and both players.
     """
     squads = appearances.groupBy("match_id").agg(F.collect_set("player_id").alias("_squads"))
     known = matches.select("match_id").join(squads, "match_id", "left")
     known = known.select(F.col("match_id").alias("_match"), F.coalesce("_squads", F.array().cast("array<bigint>")).alias("_squads"))
-    rows = b.select(*DELIVERY_COLUMNS).repartition("match_id").distinct()
+    rows = b.select(*DELIVERY_COLUMNS).repartition("match_id", "innings_no", "over_id", "ball_id").distinct()
     reason = (
         F.when(F.col("_match").isNull(), F.lit("match"))
         .when(~F.array_contains("_squads", F.col("striker")), F.lit("striker"))

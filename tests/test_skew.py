@@ -13,7 +13,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from crease.plans import jobs, quality, reports, scorecards, seasons
+from crease.plans import jobs, quality, reports, scorecards, seasons, warehouse
 from crease.sources.tables import read_table
 from tests.compare import assert_same_rows, duck
 
@@ -67,6 +67,7 @@ CASES = {
     "delivery_key_repeats": quality.DELIVERY_KEY_REPEATS_SQL,
     "orphan_deliveries": quality.ORPHAN_DELIVERIES_SQL,
     "deduplicate_deliveries": quality.DEDUPLICATE_DELIVERIES_SQL,
+    "clean_warehouse_load": warehouse.CLEAN_WAREHOUSE_LOAD_SQL,
 }
 
 
