@@ -194,7 +194,7 @@ def test_large_groups_take_linear_work(spark):
     rows += [(1000 + i, "".join(random.choices("abcdefgh ", k=1500))) for i in range(20)]
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("text_hash", F.xxhash64("text"))
     found = edit_fingerprints.add_fingerprints(docs.select("*", F.col("text").alias("whole")), {"whole": "fingerprint"})
-    links = edit_fingerprints.candidate_links(found.select(F.col("text_hash").alias("node"), "fingerprint"), 0.66)
+    links = edit_fingerprints.candidate_links(found.select(F.col("text_hash").alias("node"), F.unhex("fingerprint").alias("fingerprint")), 0.66)
     assert links.count() <= len(rows)
     groups = {row.doc_id: row.class_id for row in edit_fingerprints.similar_texts(found, texts=docs).collect()}
     walks = {i: edit_fingerprints.walk(text) for i, text in rows}
