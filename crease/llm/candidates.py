@@ -124,6 +124,8 @@ def connect(parts: DataFrame) -> DataFrame:
 
     Returns ``node`` and ``label``, the smallest node of its group.  Labels
     spread until none changes; every round is written to the shared folder.
+    A label that has met a lower one is replaced by it everywhere at once, so
+    long chains need few rounds.
     """
     parts = stored(parts.distinct(), "parts")
     labels = parts.select("node", F.col("node").alias("label")).distinct()
@@ -135,3 +137,5 @@ def connect(parts: DataFrame) -> DataFrame:
         labels = spread.select("node", "label")
         if spread.where("label < before").isEmpty():
             return labels
+        met = spread.select(F.explode(F.array("node", "before")).alias("label"), F.col("label").alias("lower")).groupBy("label").agg(F.min("lower").alias("lower"))
+        labels = labels.join(met, "label").select("node", F.col("lower").alias("label"))

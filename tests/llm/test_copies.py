@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from crease.llm import edit_fingerprints, exact_copies, near_copies
+from crease.llm import candidates, edit_fingerprints, exact_copies, near_copies
 
 SCHEMA = "doc_id long, text string, kept string, node long"  # with clashing names
 
@@ -201,3 +201,14 @@ def test_large_groups_take_linear_work(spark):
     near = [(a, b) for a in walks for b in walks if a < b and edit_fingerprints.whole_likeness(walks[a], walks[b]) >= 0.8]
     assert len(near) > 10_000 and sum(groups[a] == groups[b] for a, b in near) >= 0.99 * len(near)
     assert all(groups[1000 + i] == 1000 + i for i in range(20))
+
+
+def test_long_chains_connect_in_few_rounds(spark, monkeypatch):
+    random.seed(3)
+    rounds = []
+    monkeypatch.setattr(candidates, "stored", lambda df, name: rounds.append(name) or df.checkpoint())
+    chains = [list(range(600)), random.sample(range(1000, 1600), 600), [2000]]
+    parts = [(node, 10_000 * chain + at + side) for chain, nodes in enumerate(chains) for at, node in enumerate(nodes) for side in (0, 1)]
+    found = {row.node: row.label for row in candidates.connect(spark.createDataFrame(parts, "node long, part long")).collect()}
+    assert found == {node: min(nodes) for nodes in chains for node in nodes}
+    assert rounds.count("labels") <= 12
