@@ -22,13 +22,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crease.llm.candidates import connect
+from crease.llm.candidates import bucket_cells, compare_cells, connect, linked, shared_buckets
 from crease.llm.support import IdSet, open_text, pack_text, release_memory, released, stored, text_of
 
 SAMPLES = 128
 BAND = 4  # samples in a band
 TEXT_BATCH = 8 << 20  # bytes of texts given to a Python worker at a time
-CELL = 1024  # texts compared with a star in one place
+LONG = 8192  # characters; a longer text counts as several
 SYMBOL_WEIGHTS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 1], np.uint32)
 _random = np.random.default_rng(11)
 PERIOD = 256  # the shared random bits repeat after as many steps
@@ -179,12 +179,11 @@ def similar_texts(
     of each text, NULL read as empty.  Without it only the fingerprints' samples
     are compared, which errs for pairs near the threshold.
 
-    Every text is compared with the most similar representative of the buckets
-    that it is in, so work grows with the number of texts, however large their
-    groups are.  Returns the id, ``class_id`` (the smallest id of its group) and
-    ``n_links`` (other rows that are copies or were linked by such a comparison),
-    one row per input row.  Ids may be NULL or repeated; rows that share an id
-    are told apart by their texts.
+    All pairs of different texts that may be linked are compared, in blocks, so
+    none becomes a row and memory stays bounded.  Returns the id, ``class_id``
+    (the smallest id of its group) and ``n_links`` (other rows that are copies
+    or at least that similar), one row per input row.  Ids may be NULL or
+    repeated; rows that share an id are told apart by their texts.
     """
     node = F.xxhash64(fingerprint_column) if texts is None else F.col(hash_column)
     rows = fingerprints.select(F.col(id_column).alias("id"), F.col(fingerprint_column).alias("fingerprint"), node.alias("node"))
@@ -193,66 +192,91 @@ def similar_texts(
     # Samples that agree a little less also make candidates: at four standard
     # deviations below the threshold, 3 pairs in 100,000 are missed.
     least = threshold if texts is None else threshold - 4 * (threshold * (1 - threshold) / SAMPLES) ** 0.5
-    links = stored(candidate_links(nodes, least), "fingerprint-candidates")
-    if texts is not None:
-        links = stored(verified_links(nodes, links, texts.select(F.col(id_column).alias("first_id"), text_of(text_column).alias("text")), threshold), "verified-links", TEXT_BATCH)
-
-    ends = links.select(F.explode(F.array(F.struct("node", F.col("star").alias("other")), F.struct(F.col("star").alias("node"), F.col("node").alias("other")))).alias("end"), F.col("star").alias("part"))
-    labels = connect(ends.select("end.node", "part"))
-    linked = ends.select("end.node", "end.other").join(nodes.select(F.col("node").alias("other"), "copies"), "other").groupBy("node").agg(F.sum("copies").alias("links"))
-    grouped = nodes.join(linked, "node", "left").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    members = nodes.join(candidate_links(nodes, least), "node")
+    if texts is None:
+        members, symbols_in = members.select("node", "copies", "label", F.lit(0).alias("n_chars"), F.col("fingerprint").alias("described")), samples_of
+    else:
+        members, symbols_in = with_texts(members, texts.select(F.col(id_column).alias("first_id"), text_of(text_column).alias("text"))), walk_of
+    links = stored(linked_members(stored(members, "fingerprint-members", TEXT_BATCH), symbols_in, threshold), "fingerprint-links", TEXT_BATCH)
+
+    labels = connect(links.select("node", "part"))
+    counted = links.groupBy("node").agg(F.sum("links").alias("links"))
+    grouped = nodes.join(counted, "node", "left").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     firsts = grouped.groupBy("label").agg(F.min("first_id").alias("class_id"))
     groups = grouped.join(firsts, "label").select("node", "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     return rows.select("id", "node").join(stored(groups, "fingerprint-groups"), "node").select(F.col("id").alias(id_column), "class_id", "n_links")
 
 
 def candidate_links(nodes: DataFrame, least: float) -> DataFrame:
-    """For each ``node``, the most similar ``star`` of its buckets, if the share ``least`` of samples agree.
+    """The ``label`` of each ``node`` that may have links; nodes that may be linked have the same.
 
-    Nodes that agree on a band of samples share a bucket; its star is its
-    smallest node.  Fingerprints are moved as bytes, in half the space.
+    Those are nodes that agree on a band of samples and on the share ``least``
+    of all.  At a likeness of 0.8, fewer than one pair in ten million shares no band.
     """
-    bands = F.transform(F.sequence(F.lit(0), F.lit(SAMPLES // BAND - 1)), lambda band: F.substr("fingerprint", band * BAND + 1, F.lit(BAND)))
-    banded = nodes.select("node", F.posexplode(bands).alias("band", "key")).select("node", F.xxhash64("band", "key").alias("bucket"))
-    stars = banded.groupBy("bucket").agg(F.min("node").alias("star"), F.count(F.lit(1)).alias("size")).where("size > 1").drop("size")
-    pairs = stored(banded.join(stars, "bucket").where("node <> star").select("node", "star").distinct(), "fingerprint-pairs")
-    described = pairs.join(nodes.select("node", "fingerprint"), "node").join(nodes.select(F.col("node").alias("star"), F.col("fingerprint").alias("of_star")), "star")
-    described = described.select("node", "star", likeness(F.hex("fingerprint"), F.hex("of_star")).alias("share")).where(F.col("share") >= least)
-    return described.groupBy("node").agg(F.max_by("star", F.struct("share", "star")).alias("star"))
+    bands = F.transform(F.sequence(F.lit(0), F.lit(SAMPLES // BAND - 1)), lambda band: F.hash(F.substr("fingerprint", band * BAND + 1, F.lit(BAND))))
+    candidates = stored(shared_buckets(nodes.select("node", F.posexplode(bands).alias("band", "key"))), "fingerprint-buckets")
 
+    def compare(band: int, halves: np.ndarray, fingerprints: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        symbols = np.frombuffer(b"".join(fingerprints), np.uint8).reshape(-1, SAMPLES)
 
-def verified_links(nodes: DataFrame, links: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    """The links whose texts' whole walks agree on the share ``threshold`` of symbols.
+        def near(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            equal = symbols[left] == symbols[right]
+            # A pair that shares an earlier band too is left to that band's bucket.
+            earlier = equal[:, : band * BAND].reshape(len(equal), band, BAND).all(axis=2).any(axis=1)
+            on = (np.count_nonzero(equal, axis=1) >= least * SAMPLES) & ~earlier
+            return left[on], right[on]
 
-    A text meets its star in a cell; a star with many texts has several cells.
-    Texts are read one at a time, and only those of links are moved.
+        return linked(halves, near)
+
+    members = bucket_cells(candidates).join(nodes.select("node", "copies", "fingerprint"), "node")
+    return connect(compare_cells(members, ["fingerprint"], compare).select("node", "part"))
+
+
+def with_texts(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add each member's text, packed, as ``described``, and its length.
+
+    Texts are read one at a time, and only those of members are moved.
     """
-    sizes = links.groupBy("star").agg(F.ceil(F.count(F.lit(1)) / CELL).alias("cells"))
-    placed = links.join(sizes, "star").select("node", "star", F.xxhash64("star", F.pmod(F.xxhash64("node"), "cells")).alias("cell"))
-    centres = placed.select(F.col("star").alias("node"), "star", "cell").distinct()
-    members = placed.unionByName(centres).join(nodes.select("node", "first_id"), "node")
-    wanted = stored(members.select(F.xxhash64("first_id", "node").alias("id"), "node", "star", "cell"), "fingerprint-cells")
+    wanted = stored(members.select(F.xxhash64("first_id", "node").alias("id"), "node", "copies", "label"), "fingerprint-groups")
     needed = IdSet(wanted, wanted.count())
 
     def choose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            inside = needed.keep(batch.column(0).to_numpy(zero_copy_only=False).view(np.uint64)) != 0
-            texts = [pack_text(text.as_py()) for text in batch.column(1).filter(pa.array(inside))]
-            yield pa.RecordBatch.from_arrays([batch.column(0).filter(pa.array(inside)), pa.array(texts, pa.binary())], ["id", "text"])
+            inside = pa.array(needed.keep(batch.column(0).to_numpy(zero_copy_only=False).view(np.uint64)) != 0)
+            texts = [pack_text(text.as_py()) for text in batch.column(2).filter(inside)]
+            yield pa.RecordBatch.from_arrays([batch.column(0).filter(inside), batch.column(1).filter(inside), pa.array(texts, pa.binary())], ["id", "n_chars", "described"])
 
-    chosen = texts.select(F.xxhash64("first_id", F.xxhash64("text")).alias("id"), "text").mapInArrow(released(choose), "id long, text binary")
-    cells = wanted.join(chosen, "id").select("cell", "star", "node", "text").repartition("cell").sortWithinPartitions("cell", F.col("node") != F.col("star"))
+    read = texts.select(F.xxhash64("first_id", F.xxhash64("text")).alias("id"), F.length("text").alias("n_chars"), "text")
+    return wanted.join(read.mapInArrow(released(choose), "id long, n_chars int, described binary"), "id").drop("id")
 
-    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        centre, of = None, None
-        for batch in batches:
-            near = np.zeros(len(batch), bool)
-            for row, (cell, star, node, text) in enumerate(zip(*(column for column in batch.columns))):
-                if node.as_py() == star.as_py():
-                    if cell.as_py() != of:
-                        centre, of = walk(open_text(text.as_py())), cell.as_py()
-                else:
-                    near[row] = whole_likeness(centre, walk(open_text(text.as_py()))) >= threshold
-            yield batch.select(["node", "star"]).filter(pa.array(near))
-
-    return cells.mapInArrow(released(compare), "node long, star long").distinct()
+
+def samples_of(fingerprint: bytes) -> np.ndarray:
+    return np.frombuffer(fingerprint, np.uint8)
+
+
+def walk_of(packed: bytes) -> np.ndarray:
+    return walk(open_text(packed))
+
+
+def linked_members(members: DataFrame, symbols_in: Callable[[bytes], np.ndarray], threshold: float) -> DataFrame:
+    """Compare all members of the same ``label``; see :func:`compare_cells` for what is returned.
+
+    ``symbols_in`` gives a member's symbols from its column ``described``.  Long
+    texts count as several members, so that a block of them fits in memory.
+    """
+    sizes = members.groupBy("label").agg(F.sum(F.ceil((F.col("n_chars") + 1) / LONG)).alias("size"), F.countDistinct("node").alias("nodes")).where("nodes > 1")
+    placed = members.select("node", "label").distinct().join(sizes, "label").select("node", F.lit(0).alias("band"), F.col("label").alias("key"), "size")
+
+    def compare(band: int, halves: np.ndarray, described: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        symbols = [symbols_in(each) for each in described]
+        lengths = np.array([len(each) for each in symbols])
+
+        def near(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            on = np.minimum(lengths[left], lengths[right]) >= threshold * np.maximum(lengths[left], lengths[right])
+            left, right = left[on], right[on]
+            on = np.array([whole_likeness(symbols[a], symbols[b]) >= threshold for a, b in zip(left.tolist(), right.tolist())], bool)
+            return left[on], right[on]
+
+        return linked(halves, near)
+
+    return compare_cells(bucket_cells(placed).join(members.select("node", "copies", "described"), "node"), ["described"], compare)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -184,7 +185,7 @@ def test_long_texts_are_walked_in_pieces(monkeypatch):
 
 
 def test_large_groups_take_linear_work(spark):
-    """Each text of a group meets one other, yet the group stays whole; texts apart stay apart."""
+    """Pairs never become rows, yet no link is lost; texts apart stay apart."""
     random.seed(13)
     base = "".join(random.choices("abcdefgh ", k=1500))
     rows = []
@@ -194,13 +195,15 @@ def test_large_groups_take_linear_work(spark):
     rows += [(1000 + i, "".join(random.choices("abcdefgh ", k=1500))) for i in range(20)]
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("text_hash", F.xxhash64("text"))
     found = edit_fingerprints.add_fingerprints(docs.select("*", F.col("text").alias("whole")), {"whole": "fingerprint"})
-    links = edit_fingerprints.candidate_links(found.select(F.col("text_hash").alias("node"), F.unhex("fingerprint").alias("fingerprint")), 0.66)
+    links = edit_fingerprints.candidate_links(found.select(F.col("text_hash").alias("node"), F.lit(1).alias("copies"), F.unhex("fingerprint").alias("fingerprint")), 0.66)
     assert links.count() <= len(rows)
-    groups = {row.doc_id: row.class_id for row in edit_fingerprints.similar_texts(found, texts=docs).collect()}
+    groups = {row.doc_id: (row.class_id, row.n_links) for row in edit_fingerprints.similar_texts(found, texts=docs).collect()}
     walks = {i: edit_fingerprints.walk(text) for i, text in rows}
     near = [(a, b) for a in walks for b in walks if a < b and edit_fingerprints.whole_likeness(walks[a], walks[b]) >= 0.8]
-    assert len(near) > 10_000 and sum(groups[a] == groups[b] for a, b in near) >= 0.99 * len(near)
-    assert all(groups[1000 + i] == 1000 + i for i in range(20))
+    assert len(near) > 10_000 and all(groups[a][0] == groups[b][0] for a, b in near)
+    counts = Counter(i for pair in near for i in pair)
+    assert {i: links for i, (_, links) in groups.items()} == {i: counts[i] for i in walks}
+    assert all(groups[1000 + i] == (1000 + i, 0) for i in range(20))
 
 
 def test_long_chains_connect_in_few_rounds(spark, monkeypatch):
