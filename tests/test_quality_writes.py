@@ -83,3 +83,10 @@ def test_quarantine_of_clean_and_of_bad_feeds(spark, small_dir, tmp_path):
         quality.write_quarantine_split(feed, str(tmp_path / name))
         expected = feed.count() if name == "bad" else 0
         assert quality.read_quarantine(feed, str(tmp_path / name)).count() == expected
+
+
+def test_deduplication_spreads_rows_over_enough_tasks(spark, data_root, tmp_path, monkeypatch):
+    monkeypatch.setattr(quality, "TASK_ROWS", 100)
+    b = read_table(spark, f"{data_root}/sf0.001", "ball_by_ball")
+    quality.write_deduplicated_deliveries(b, str(tmp_path / "once"))
+    assert len(list((tmp_path / "once").glob("part-*"))) > b.count() // 200
