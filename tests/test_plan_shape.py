@@ -66,3 +66,9 @@ def test_quality_summary_never_shuffles_whole_deliveries(spark, sf_dir):
     lines = formatted(jobs.data_quality_summary(spark, sf_dir)).splitlines()
     shuffled = [lines[at + 1] for at, line in enumerate(lines) if "Exchange" in line and at + 1 < len(lines) and lines[at + 1].startswith("Input")]
     assert shuffled and not any("keeper_catch" in line for line in shuffled)
+
+
+def test_repeats_are_counted_without_shuffling_whole_deliveries(spark, sf_dir):
+    lines = formatted(jobs.delivery_key_repeats(spark, sf_dir)).splitlines()
+    shuffled = [lines[at + 1] for at, line in enumerate(lines) if "Exchange" in line and at + 1 < len(lines) and lines[at + 1].startswith("Input")]
+    assert shuffled and not any("keeper_catch" in line for line in shuffled)
