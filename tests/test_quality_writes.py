@@ -6,6 +6,7 @@ import os
 import tempfile
 from collections import Counter
 
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from crease.plans import quality
@@ -90,3 +91,12 @@ def test_deduplication_spreads_rows_over_enough_tasks(spark, data_root, tmp_path
     b = read_table(spark, f"{data_root}/sf0.001", "ball_by_ball")
     quality.write_deduplicated_deliveries(b, str(tmp_path / "once"))
     assert len(list((tmp_path / "once").glob("part-*"))) > b.count() // 200
+
+
+def test_quarantine_split_writes_without_sorting(spark, small_dir, tmp_path, monkeypatch):
+    seen = []
+    write = DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path: seen.append(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) or write(self, path))
+    before = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    quality.write_quarantine_split(read_table(spark, small_dir, "ball_by_ball"), str(tmp_path / "split"))
+    assert seen == ["2"] and spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before
