@@ -43,8 +43,12 @@ def read_current(spark: SparkSession, path: str) -> DataFrame:
     stored = _loads(spark, path)
     if stored is None:
         return spark.createDataFrame([], DELIVERY_SCHEMA)
+    # Nothing replaces the last load, so only earlier rows have to meet their match's newest load.
+    last = stored.agg(F.max("load")).first()[0]
     newest = stored.groupBy("match_id").agg(F.max("load").alias("load"))
-    return stored.join(newest, ["match_id", "load"], "left_semi").select(*DELIVERY_COLUMNS)
+    earlier = stored.filter(F.col("load") < F.lit(last)).join(newest, ["match_id", "load"], "left_semi")
+    current = stored.filter((F.col("load") == F.lit(last)) & F.col("match_id").isNotNull())
+    return current.select(*DELIVERY_COLUMNS).unionByName(earlier.select(*DELIVERY_COLUMNS))
 
 
 def compact(spark: SparkSession, path: str, new_path: str) -> str:

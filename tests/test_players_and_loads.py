@@ -16,6 +16,7 @@ import pytest
 from crease.plans import fixtures, players, warehouse
 from crease.sources import delivery_store
 from crease.sources.schemas import APPEARANCE_SCHEMA, DELIVERY_SCHEMA, MATCH_SCHEMA, PLAYER_SCHEMA, TEAM_SCHEMA
+from crease.sources.tables import read_table
 from crease.streaming import feeds, milestones
 from tests.golden import D, frame
 
@@ -179,3 +180,13 @@ def test_milestones_come_once_with_the_batch_that_completes_them(spark):
         found = milestones.stream_milestones(spark, stream, f"{out}/result", f"{out}/checkpoint")  # each time a restart
         seen.append(sorted((row.player_id, row.milestone) for row in found.collect()))
     assert seen == [[(3, "five wickets")], [(3, "five wickets")], [(1, "fifty"), (3, "five wickets")], [(1, "fifty"), (1, "hundred"), (3, "five wickets")]]
+
+
+def test_the_last_export_is_read_without_a_join(spark, small_dir, tmp_path):
+    store = str(tmp_path / "store")
+    balls = read_table(spark, small_dir, "ball_by_ball")
+    delivery_store.load_export(balls.filter("innings_no = 1"), store)
+    delivery_store.load_export(balls.filter("match_id % 2 <> 0"), store)
+    plan = delivery_store.read_current(spark, store)._jdf.queryExecution().optimizedPlan().toString()
+    whole, joined = plan.split("Join LeftSemi")
+    assert "< 2" in joined and "= 2" in whole
