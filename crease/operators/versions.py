@@ -7,6 +7,17 @@ from pyspark.sql import functions as F
 
 from crease.sources.schemas import DELIVERY_COLUMNS
 
+TASK_ROWS = 100_000
+
+
+def in_small_tasks(rows: DataFrame, *by: str) -> DataFrame:
+    """Spread rows by the columns ``by`` over as many tasks as keep each to about ``TASK_ROWS`` rows.
+
+    What a task then sorts or groups in memory does not grow with the table.
+    Later groupings by these and other columns need no further shuffle.
+    """
+    return rows.repartition(max(1, rows.count() // TASK_ROWS), *by)
+
 
 def latest_rows(df: DataFrame, key: list[str], version: str) -> DataFrame:
     """One row per ``key``: the one with the highest ``version``.

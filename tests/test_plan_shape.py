@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from crease.operators import versions
 from crease.plans import jobs
 
 
@@ -72,3 +73,10 @@ def test_repeats_are_counted_without_shuffling_whole_deliveries(spark, sf_dir):
     lines = formatted(jobs.delivery_key_repeats(spark, sf_dir)).splitlines()
     shuffled = [lines[at + 1] for at, line in enumerate(lines) if "Exchange" in line and at + 1 < len(lines) and lines[at + 1].startswith("Input")]
     assert shuffled and not any("keeper_catch" in line for line in shuffled)
+
+
+@pytest.mark.parametrize("name", ["orphan_deliveries", "data_quality_summary"])
+def test_deliveries_are_dealt_into_tasks_of_bounded_size(spark, sf_dir, name, monkeypatch):
+    monkeypatch.setattr(versions, "TASK_ROWS", 1000)
+    tasks = spark.read.parquet(f"{sf_dir}/ball_by_ball.parquet").count() // 1000
+    assert f", {tasks}), REPARTITION_BY_NUM" in formatted(getattr(jobs, name)(spark, sf_dir))
