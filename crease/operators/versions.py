@@ -37,9 +37,9 @@ def distinct_deliveries(b: DataFrame, *columns: str) -> DataFrame:
     """``columns`` of every delivery, rows that repeat in all 48 columns once.
 
     The whole row takes part as a hash, so only the wanted columns and eight
-    bytes are shuffled.
+    bytes are shuffled, into tasks of bounded size.
     """
-    return b.select(*columns, row_hash().alias("_hash")).distinct().drop("_hash")
+    return in_small_tasks(b.select(*columns, row_hash().alias("_hash")), "_hash").distinct().drop("_hash")
 
 
 def match_seasons(m: DataFrame) -> DataFrame:

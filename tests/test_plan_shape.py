@@ -75,7 +75,7 @@ def test_repeats_are_counted_without_shuffling_whole_deliveries(spark, sf_dir):
     assert shuffled and not any("keeper_catch" in line for line in shuffled)
 
 
-@pytest.mark.parametrize("name", ["orphan_deliveries", "data_quality_summary"])
+@pytest.mark.parametrize("name", ["orphan_deliveries", "data_quality_summary", "player_season_profiles"])
 def test_deliveries_are_dealt_into_tasks_of_bounded_size(spark, sf_dir, name, monkeypatch):
     monkeypatch.setattr(versions, "TASK_ROWS", 1000)
     tasks = spark.read.parquet(f"{sf_dir}/ball_by_ball.parquet").count() // 1000
