@@ -8,6 +8,7 @@ import random
 import zlib
 from array import array
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -47,6 +48,17 @@ def test_own_encoder_merges_as_the_library_does(codec, text):
         assert [i for word in words for i in own.encode(word)] == library.encode_ordinary(text)
 
 
+@settings(max_examples=100, deadline=None)
+@given(st.lists(st.text(alphabet=st.sampled_from("\n\tabcdehinorstuéäß.,'1▁人🙂"), min_size=1, max_size=60), max_size=30))
+def test_words_encoded_side_by_side_are_merged_as_the_library_does(codec, words):
+    own, library = codec
+    known = byte_bpe.EncodedWords(own)
+    known.learn({" " + word for word in words})
+    inside = [word for word in words if not word[-1].isspace()]
+    assert all(" " + word in known for word in inside)
+    assert all(np.frombuffer(known[" " + word], np.uint32).tolist() == library.encode_ordinary(" " + word) for word in words)
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.text(alphabet=st.sampled_from(" \n\tabcdehinorstuéäß.,'1▁人🙂"), max_size=80))
 def test_word_lengths_add_up_to_the_text(text):
