@@ -187,8 +187,10 @@ def running_total_runs(b: DataFrame, per_ball: bool = False) -> DataFrame:
     running sum is a window over those few rows per innings, and the totals
     are joined back to every delivery on the position, where a missing
     ``over_id`` or ``ball_id`` is a key of its own.  The join is on plain
-    equality, so Spark leaves it out where the total is not used.  No task ever has to sort all deliveries of an innings, and a
-    very large position is split by adaptive skew handling of the join.
+    equality, so Spark leaves it out where the total is not used.  The totals
+    of overs are looked up in a hash table, so whole deliveries pass through
+    without being sorted or spilled.  A very large position is split by adaptive
+    skew handling of the join.
     """
     position = ["over_id", "ball_id"] if per_ball else ["over_id"]
     keys = {"match_id": F.col("match_id"), "innings_no": F.col("innings_no")}
@@ -203,6 +205,8 @@ def running_total_runs(b: DataFrame, per_ball: bool = False) -> DataFrame:
     )
     totals = per_position.select(*keys, F.sum("_position_runs").over(w).alias("running_total_runs"))
     on = [key == F.col(name) for name, key in keys.items()]
+    if not per_ball:  # else there are about as many totals as deliveries
+        totals = totals.hint("shuffle_hash")
     return b.join(totals, on, "left").drop(*keys)
 
 

@@ -80,3 +80,16 @@ def test_deliveries_are_dealt_into_tasks_of_bounded_size(spark, sf_dir, name, mo
     monkeypatch.setattr(versions, "TASK_ROWS", 1000)
     tasks = spark.read.parquet(f"{sf_dir}/ball_by_ball.parquet").count() // 1000
     assert f", {tasks}), REPARTITION_BY_NUM" in formatted(getattr(jobs, name)(spark, sf_dir))
+
+
+@pytest.fixture
+def no_broadcast(spark):
+    """Plans as for tables too large to broadcast."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_running_totals_reach_whole_deliveries_without_sorting_them(spark, sf_dir, no_broadcast):
+    plan = formatted(jobs.enrich_deliveries(spark, sf_dir))
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
