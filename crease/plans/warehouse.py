@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crease.functions import team_key
-from crease.operators.versions import latest_rows
+from crease.operators.versions import in_small_tasks, latest_rows
 from crease.plans.seasons import team_sql
 from crease.sources.schemas import DELIVERY_COLUMNS
 
@@ -47,20 +47,25 @@ def linked_appearances(pm: DataFrame, matches: DataFrame, players: DataFrame) ->
 def sorted_deliveries(b: DataFrame, matches: DataFrame, appearances: DataFrame) -> DataFrame:
     """Distinct deliveries with the first ``reason`` to reject them, NULL for none.
 
-    Copies meet by position, so a match that was sent many times is spread over
-    as many tasks as it has balls.  The two squads of a match travel as one array,
-    so one join checks the match and both players.
+    The match and both players are checked once for each pair of striker and
+    bowler in a match, where the match's two squads travel as one array.  Whole
+    deliveries are shuffled once, by that pair: copies meet there, and so does
+    the reason.  A match that was sent many times is spread over as many tasks
+    as it has pairs.
     """
     squads = appearances.groupBy("match_id").agg(F.collect_set("player_id").alias("_squads"))
     known = matches.select("match_id").join(squads, "match_id", "left")
     known = known.select(F.col("match_id").alias("_match"), F.coalesce("_squads", F.array().cast("array<bigint>")).alias("_squads"))
-    rows = b.select(*DELIVERY_COLUMNS).repartition("match_id", "innings_no", "over_id", "ball_id").distinct()
     reason = (
         F.when(F.col("_match").isNull(), F.lit("match"))
         .when(~F.array_contains("_squads", F.col("striker")), F.lit("striker"))
         .when(~F.array_contains("_squads", F.col("bowler")), F.lit("bowler"))
     )
-    return rows.join(known, rows["match_id"] == known["_match"], "left").select(*DELIVERY_COLUMNS, reason.alias("reason"))
+    pair = F.struct("match_id", "striker", "bowler").alias("_pair")  # equal also where a part is NULL
+    pairs = in_small_tasks(b.select("match_id", "striker", "bowler"), "match_id").distinct()
+    rejected = pairs.join(known, pairs["match_id"] == known["_match"], "left").select(pair, reason.alias("reason")).filter("reason IS NOT NULL")
+    rows = in_small_tasks(b.select(*DELIVERY_COLUMNS, pair), "_pair").distinct()
+    return rows.join(rejected, "_pair", "left").select(*DELIVERY_COLUMNS, "reason")
 
 
 def write_warehouse(b: DataFrame, m: DataFrame, pm: DataFrame, p: DataFrame, path: str) -> Warehouse:

@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from crease.operators import versions
-from crease.plans import jobs
+from crease.plans import jobs, warehouse
+from crease.sources.tables import load_tables
 
 
 def formatted(df) -> str:
@@ -93,3 +94,11 @@ def no_broadcast(spark):
 def test_running_totals_reach_whole_deliveries_without_sorting_them(spark, sf_dir, no_broadcast):
     plan = formatted(jobs.enrich_deliveries(spark, sf_dir))
     assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_a_load_shuffles_whole_deliveries_once(spark, sf_dir, no_broadcast, monkeypatch):
+    monkeypatch.setattr(versions, "TASK_ROWS", 1000)
+    t = load_tables(spark, sf_dir)
+    lines = formatted(warehouse.sorted_deliveries(t.deliveries, t.matches, t.appearances)).splitlines()
+    shuffled = [lines[at + 1] for at, line in enumerate(lines[:-1]) if ") Exchange" in line and lines[at + 1].startswith("Input")]
+    assert len([line for line in shuffled if "keeper_catch" in line]) == 1
