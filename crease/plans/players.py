@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crease.functions import is_legal, null_safe_ratio
-from crease.operators.versions import distinct_deliveries, match_seasons
+from crease.operators.versions import distinct_deliveries, in_small_tasks, match_seasons
 
 BATTING = ["runs", "balls_faced", "outs"]
 BOWLING = ["legal_balls", "runs_conceded", "wickets"]
@@ -179,6 +179,9 @@ def player_identity_links(p: DataFrame, pm: DataFrame) -> DataFrame:
     Two ids are linked if they have the same birth date and names at most two
     edits apart on some of their rows, and never played in the same match.
     Names are compared as lower-case letters and digits of any script.
+
+    Appearances compress so well that Spark takes them for a small table; they
+    are merged, as a hash table of them would fill a task's memory.
     """
     name = F.regexp_replace(F.lower("player_name"), r"[^\p{L}\p{Nd}]", "").alias("name")
     records = p.select("player_id", "dob", name).unionByName(pm.select("player_id", "dob", name)).distinct()
@@ -187,7 +190,7 @@ def player_identity_links(p: DataFrame, pm: DataFrame) -> DataFrame:
     ids = lambda name, player: records.select("dob", F.col("name").alias(name), F.col("player_id").alias(player))
     linked = pairs.join(ids("name", "one"), ["dob", "name"]).join(ids("other", "two"), ["dob", "other"]).filter("one <> two")
     linked = linked.select(F.greatest("one", "two").alias("player_id"), F.least("one", "two").alias("same_player_id")).distinct()
-    played = pm.select("match_id", "player_id").distinct()
+    played = in_small_tasks(pm.select("match_id", "player_id"), "match_id").distinct().hint("merge")
     together = linked.join(played, "player_id").join(played.withColumnRenamed("player_id", "same_player_id"), ["match_id", "same_player_id"])
     apart = linked.join(together.select("player_id", "same_player_id").distinct(), ["player_id", "same_player_id"], "left_anti")
     return apart.groupBy("player_id").agg(F.min("same_player_id").alias("same_player_id"))

@@ -102,3 +102,9 @@ def test_a_load_shuffles_whole_deliveries_once(spark, sf_dir, no_broadcast, monk
     lines = formatted(warehouse.sorted_deliveries(t.deliveries, t.matches, t.appearances)).splitlines()
     shuffled = [lines[at + 1] for at, line in enumerate(lines[:-1]) if ") Exchange" in line and lines[at + 1].startswith("Input")]
     assert len([line for line in shuffled if "keeper_catch" in line]) == 1
+
+
+def test_appearances_are_never_broadcast_to_find_who_played_together(spark, sf_dir):
+    lines = formatted(jobs.player_identity_links(spark, sf_dir)).splitlines()
+    sent = [lines[at + 1] for at, line in enumerate(lines[:-1]) if ") BroadcastExchange" in line and lines[at + 1].startswith("Input")]
+    assert not any("match_id" in line for line in sent)
