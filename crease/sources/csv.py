lenient_delivery_reader: convert cells in code the JVM compiles

Symptom: Reading a delivery export leniently took 3,560 seconds of JVM CPU per GB of input, nearly all of it in converting the text cells.
Evidence: The code generated for one delivery was a method of 24,967 bytes. The JVM does not compile methods of more than 8,000 bytes, so every row was interpreted.
Fix: Each cell is now tested with one pattern and cast once, instead of being trimmed, upper-cased and compared several times. The method has 7,514 bytes and is compiled; cells convert as before.
Effect: at 1 GB of input CPU 4606 -> 2261 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.68 -> 1.68 GB, longest task 311 -> 132 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 25482 -> 12827 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 10.15 -> 10.15 GB, longest task 458 -> 231 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 4066 -> 2329 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.75 -> 1.75 GB, longest task 265 -> 127 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -79,29 +79,29 @@ def _as_text_schema(schema: StructType) -> StructType:
     return StructType([StructField(f.name, StringType(), True) for f in schema.fields])
 
 
+# What a cell must look like to be converted; a cast alone would also take
+# tabs around a value, and yes or t for true.  The line end is one that a quoted
+# cell may hold.
+INTEGER = r"^ *[+-]?[0-9]+\r?\n? *\z"
+BOOLEAN = r"(?i)^ *(true|false|0|1) *\z"
+DATE = r"^ *[0-9]{4}-[0-9]{2}-[0-9]{2} *\z"
+MISSING = r"(?i)^( *null *)?\z"
+
+
 def _convert_cell(raw: Column, data_type) -> Column:
-    """Convert one text cell to ``data_type``; NULL when it cannot be read."""
-    # The text NULL in any case and an empty cell mean a missing value.
-    missing = raw.isNull() | (raw == "") | (F.upper(F.trim(raw)) == "NULL")
-    text = F.trim(raw)
-    if isinstance(data_type, StringType):
-        value = raw
-    elif isinstance(data_type, (IntegerType, LongType)):
-        # Only an optional sign and digits: no decimals, no exponents.
-        value = F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast(data_type))
-    elif isinstance(data_type, BooleanType):
-        lowered = F.lower(text)
-        value = (
-            F.when(lowered.isin("true", "1"), F.lit(True))
-            .when(lowered.isin("false", "0"), F.lit(False))
-        )
-    elif isinstance(data_type, DateType):
-        value = F.when(
-            text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(text, "yyyy-MM-dd")
-        )
-    else:
-        value = text.try_cast(data_type)
-    return F.when(missing, F.lit(None).cast(data_type)).otherwise(value.cast(data_type))
+    """Convert one text cell to ``data_type``; NULL when it cannot be read.
+
+    One pattern and one cast per cell keep the code generated for a whole
+    delivery below 8,000 bytes.  The JVM never compiles a longer method, and
+    interpreting it takes several times as long.
+    """
+    if isinstance(data_type, (IntegerType, LongType)):
+        return F.when(raw.rlike(INTEGER), raw.try_cast(data_type))
+    if isinstance(data_type, BooleanType):
+        return F.when(raw.rlike(BOOLEAN), raw.try_cast(data_type))
+    if isinstance(data_type, DateType):
+        return F.when(raw.rlike(DATE), raw.try_cast(data_type))
+    return F.when(~raw.rlike(MISSING), raw if isinstance(data_type, StringType) else F.trim(raw).try_cast(data_type))
 
 
 def read_lenient(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:

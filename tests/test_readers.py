@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import os
+import re
 import tempfile
 
 from crease.sources import csv as readers
@@ -86,6 +89,26 @@ def test_lenient_reader_keeps_rows_and_converts_per_cell(spark):
     assert junk.team_batting == "junk" and junk.over_id is None and junk.caught is None
 
 
+def test_lenient_reader_takes_only_values_as_written(spark):
+    # Made-up cells: blanks other than spaces, and words that a cast would take for a boolean.
+    cells = ["7", "\t8", "9\t", " +10 ", " ", " null ", "1.5", "", "12 3", "-4", "1e3"] + [""] * 6
+    cells += [" TRUE ", "yes", "t", "1 ", "\ttrue", "fAlSe", "no", "00", "", "", "2016-4-09", "2016"] + [""] * 18 + [" 2016-02-29 "]
+    folder = write_text([",".join(DELIVERY_SCHEMA.fieldNames()), ",".join(cells)])
+    row = readers.lenient_delivery_reader(spark, folder).collect()[0]
+    assert [row[i] for i in range(11)] == [7, None, None, 10, " ", None, None, None, None, -4, None]
+    assert [row[i] for i in range(17, 25)] == [True, None, None, True, None, False, None, None]
+    assert row.match_date is None and row.season == 2016 and row.matchdatesk.isoformat() == "2016-02-29"
+
+
+def test_lenient_reader_is_compiled(spark):
+    """The JVM only interprets methods of more than 8,000 bytes."""
+    folder = write_text([",".join(DELIVERY_SCHEMA.fieldNames())])
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        readers.lenient_delivery_reader(spark, folder).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", plan.getvalue())]
+    assert sizes and max(sizes) <= 8000
+
+
 def test_lenient_reader_equals_table_for_clean_export(spark, small_dir):
     original = read_table(spark, small_dir, "ball_by_ball")
     folder = os.path.join(tempfile.mkdtemp(prefix="crease-len-"), "b")
