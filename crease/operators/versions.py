player_recent_form: shuffle deliveries once and then only sums

Symptom: The report wrote 630 MB and read 639 MB of shuffle data for 0.09 GB of input.
Evidence: Deliveries were dealt out twice by a hash of the row, 139 MB each time, once for the sums and once only for the match dates. Dealt like that, the rows of a player were all over the tasks, so nearly as many rows were shuffled again (182 and 99 MB).
Fix: Deliveries are dealt out once, by match, striker and bowler, and summed where they arrive. Match dates come from a scan of their own that sends one row per match and task.
Effect: at 1 GB of input CPU 1284 -> 728 s, shuffle 7.86 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 1.60 -> 0.94 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 749 -> 1023 MB; at 6 GB of input CPU 6508 -> 2885 s, shuffle 51.30 -> 15.73 GB, spill 0.00 -> 0.14 GB, read 9.62 -> 5.63 GB, longest task 27 -> 23 s, peak JVM execution memory of a task 990 -> 1342 MB; with hot keys, at 1 GB of input CPU 1301 -> 737 s, shuffle 7.57 -> 2.58 GB, spill 0.00 -> 0.12 GB, read 1.65 -> 0.97 GB, longest task 24 -> 21 s, peak JVM execution memory of a task 563 -> 772 MB.

@@ -33,13 +33,14 @@ def row_hash() -> Column:
     return F.xxhash64(*DELIVERY_COLUMNS, F.array(*[F.col(c).isNull() for c in DELIVERY_COLUMNS]))
 
 
-def distinct_deliveries(b: DataFrame, *columns: str) -> DataFrame:
+def distinct_deliveries(b: DataFrame, *columns: str, by: tuple[str, ...] = ("_hash",)) -> DataFrame:
     """``columns`` of every delivery, rows that repeat in all 48 columns once.
 
     The whole row takes part as a hash, so only the wanted columns and eight
-    bytes are shuffled, into tasks of bounded size.
+    bytes are shuffled, into tasks of bounded size.  Rows are dealt out by that
+    hash, or by some of the ``columns`` so that grouping by them needs no shuffle.
     """
-    return in_small_tasks(b.select(*columns, row_hash().alias("_hash")), "_hash").distinct().drop("_hash")
+    return in_small_tasks(b.select(*columns, row_hash().alias("_hash")), *by).distinct().drop("_hash")
 
 
 def match_seasons(m: DataFrame) -> DataFrame:

@@ -112,18 +112,23 @@ def player_recent_form(b: DataFrame, pm: DataFrame, days: int = 90) -> DataFrame
 
     A match's date is the earliest on its deliveries.  Matches of the same
     date don't count, nor does the match itself.  Deliveries are summed per
-    player and date, so the window over a player is as long as their career
-    in days.
+    striker and bowler of a match where their copies are dropped, so that only
+    sums are shuffled again.  They end up per player and date, so the window
+    over a player is as long as their career in days.
     """
     columns = ["match_id", "match_date", "striker", "bowler", "runs_scored", "wides", "noballs", "bowler_wicket"]
+    pair = ("match_id", "striker", "bowler")
     counts = ["runs", "balls_faced", *BOWLING]
-    events = player_events(distinct_deliveries(b, *columns), {"striker": _batting(), "bowler": _bowling()}, "match_id", "match_date")
-    per_match = events.groupBy("match_id", "player_id").agg(F.min("match_date").alias("_date"), *[F.sum(c).alias(c) for c in counts])
-    per_match = per_match.withColumn("match_date", F.min("_date").over(Window.partitionBy("match_id"))).drop("_date")
-    dates = per_match.select("match_id", "match_date").distinct()
+    known = F.col("striker").isNotNull() | F.col("bowler").isNotNull()
+    sums = [F.sum(c).alias(name) for name, c in {**_batting(), **_bowling()}.items()]
+    pairs = distinct_deliveries(b, *columns, by=pair).filter(known).groupBy(*pair).agg(F.min("match_date").alias("_date"), *sums)
+    pairs = pairs.withColumn("match_date", F.min("_date").over(Window.partitionBy("match_id")))
+    parts = {"striker": ["runs", "balls_faced"], "bowler": BOWLING}
+    events = player_events(pairs, {player: {c: F.col(c) for c in names} for player, names in parts.items()}, "match_date")
+    dates = b.filter(known).groupBy("match_id").agg(F.min("match_date").alias("match_date"))
     listed = pm.select("match_id", "player_id").distinct().join(dates, "match_id")
     # A date with a listed match has a row, also if the player did nothing on it.
-    daily = per_match.drop("match_id").unionByName(listed.drop("match_id"), allowMissingColumns=True)
+    daily = events.unionByName(listed.drop("match_id"), allowMissingColumns=True)
     daily = daily.groupBy("player_id", "match_date").agg(*[F.sum(c).alias(c) for c in counts])
     before = Window.partitionBy("player_id").orderBy(F.unix_date("match_date")).rangeBetween(-days, -1)
     form = daily.select("player_id", "match_date", *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(c) for c in counts])

@@ -108,3 +108,7 @@ def test_appearances_are_never_broadcast_to_find_who_played_together(spark, sf_d
     lines = formatted(jobs.player_identity_links(spark, sf_dir)).splitlines()
     sent = [lines[at + 1] for at, line in enumerate(lines[:-1]) if ") BroadcastExchange" in line and lines[at + 1].startswith("Input")]
     assert not any("match_id" in line for line in sent)
+
+
+def test_recent_form_deals_out_deliveries_once(spark, sf_dir):
+    assert formatted(jobs.player_recent_form(spark, sf_dir)).count("REPARTITION_BY_NUM") == 1

@@ -63,6 +63,24 @@ def test_form_leaves_out_the_day_itself(spark):
     assert {row.match_id: row.runs for row in found.collect()} == {1: 0, 2: 1, 3: 1, 4: 6, 5: 9}
 
 
+def test_form_with_missing_players_and_repeats(spark):
+    balls = [
+        ball(runs=4, date="2020-01-03"), ball(runs=4, date="2020-01-03"),  # an exact repeat
+        ball(ball=2, striker=None, runs=2, date="2020-01-02"),
+        ball(ball=3, striker=None, bowler=None, date="2019-06-01"),  # nobody's, so it doesn't date the match
+        ball(match=2, striker=None, bowler=None, date="2020-01-01"),
+        ball(match=None, runs=6, date="2020-01-04"), ball(match=None, striker=3, date="2020-01-01"),
+        ball(match=3, bowler=1, date="2020-02-01"),
+    ]
+    listed = [(i, match, player, "x", None, None) for i, (match, player) in enumerate([(1, 1), (1, 1), (2, 1), (3, 1), (3, 2), (3, None), (None, 1)])]
+    found = players.player_recent_form(frame(spark, DELIVERY_SCHEMA, BALL, balls), frame(spark, APPEARANCE_SCHEMA, APPEARANCE, listed))
+    assert sorted(tuple(row) for row in found.collect()) == [
+        (1, 1, D("2020-01-02"), 6, 1, 600.0, 0, 0, 0, None),
+        (3, 1, D("2020-02-01"), 10, 2, 500.0, 0, 0, 0, None),
+        (3, 2, D("2020-02-01"), 0, 0, None, 4, 12, 0, 18.0),
+    ]
+
+
 def test_expected_runs_add_up(spark):
     random.seed(2)
     balls = [ball(match=i % 5, over=random.choice((1, 2, None)), ball=i, striker=i % 7, bowler=i % 4, runs=random.choice((0, 1, 4, None))) for i in range(300)]
