@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from crease.functions import team_key
 from crease.operators.versions import in_small_tasks, latest_rows
+from crease.plans.quality import OPEN_FILES
 from crease.plans.seasons import team_sql
+from crease.session import changed_setting
 from crease.sources.schemas import DELIVERY_COLUMNS
 
 SHOWN = [
@@ -51,7 +53,8 @@ def sorted_deliveries(b: DataFrame, matches: DataFrame, appearances: DataFrame)
     bowler in a match, where the match's two squads travel as one array.  Whole
     deliveries are shuffled once, by that pair: copies meet there, and so does
     the reason.  A match that was sent many times is spread over as many tasks
-    as it has pairs.
+    as it has pairs.  Reasons are looked up in a hash table, as a merge would
+    sort whole deliveries in memory.
     """
     squads = appearances.groupBy("match_id").agg(F.collect_set("player_id").alias("_squads"))
     known = matches.select("match_id").join(squads, "match_id", "left")
@@ -65,7 +68,7 @@ def sorted_deliveries(b: DataFrame, matches: DataFrame, appearances: DataFrame)
     pairs = in_small_tasks(b.select("match_id", "striker", "bowler"), "match_id").distinct()
     rejected = pairs.join(known, pairs["match_id"] == known["_match"], "left").select(pair, reason.alias("reason")).filter("reason IS NOT NULL")
     rows = in_small_tasks(b.select(*DELIVERY_COLUMNS, pair), "_pair").distinct()
-    return rows.join(rejected, "_pair", "left").select(*DELIVERY_COLUMNS, "reason")
+    return rows.join(rejected.hint("shuffle_hash"), "_pair", "left").select(*DELIVERY_COLUMNS, "reason")
 
 
 def write_warehouse(b: DataFrame, m: DataFrame, pm: DataFrame, p: DataFrame, path: str) -> Warehouse:
@@ -87,7 +90,9 @@ def write_warehouse(b: DataFrame, m: DataFrame, pm: DataFrame, p: DataFrame, pat
     rows = sorted_deliveries(b, matches, appearances)
     outcome = F.when(F.col("reason").isNull(), F.lit("kept")).otherwise(F.lit("rejected"))
     rows = rows.withColumn("outcome", outcome)
-    rows.write.mode("errorifexists").partitionBy("outcome").parquet(f"{path}/deliveries")
+    # Both outcomes' files stay open at once, or a task would sort its deliveries by outcome.
+    with changed_setting(b.sparkSession, OPEN_FILES, "2"):
+        rows.write.mode("errorifexists").partitionBy("outcome").parquet(f"{path}/deliveries")
     both = b.sparkSession.read.schema(rows.schema).parquet(f"{path}/deliveries")
     return Warehouse(
         matches,

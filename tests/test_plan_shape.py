@@ -104,6 +104,12 @@ def test_a_load_shuffles_whole_deliveries_once(spark, sf_dir, no_broadcast, monk
     assert len([line for line in shuffled if "keeper_catch" in line]) == 1
 
 
+def test_a_load_never_sorts_whole_deliveries(spark, sf_dir, no_broadcast):
+    t = load_tables(spark, sf_dir)
+    lines = formatted(warehouse.sorted_deliveries(t.deliveries, t.matches, t.appearances)).splitlines()
+    assert not any(") Sort" in line and "keeper_catch" in lines[at + 1] for at, line in enumerate(lines[:-1]))
+
+
 def test_appearances_are_never_broadcast_to_find_who_played_together(spark, sf_dir):
     lines = formatted(jobs.player_identity_links(spark, sf_dir)).splitlines()
     sent = [lines[at + 1] for at, line in enumerate(lines[:-1]) if ") BroadcastExchange" in line and lines[at + 1].startswith("Input")]

@@ -208,3 +208,13 @@ def test_the_last_export_is_read_without_a_join(spark, small_dir, tmp_path):
     plan = delivery_store.read_current(spark, store)._jdf.queryExecution().optimizedPlan().toString()
     whole, joined = plan.split("Join LeftSemi")
     assert "< 2" in joined and "= 2" in whole
+
+
+def test_a_load_gives_reasons_also_where_keys_are_missing(spark):
+    balls = [ball(), ball(), ball(match=None), ball(match=5), ball(striker=3), ball(bowler=3), ball(striker=None, bowler=3)]
+    matches = frame(spark, MATCH_SCHEMA, MATCH, [(1, 1, 2019, None, "A", "B", "A", None)])
+    listed = frame(spark, APPEARANCE_SCHEMA, APPEARANCE, [(1, 1, 1, "x", None, None), (2, 1, 2, "y", None, None)])
+    found = warehouse.sorted_deliveries(frame(spark, DELIVERY_SCHEMA, BALL, balls), matches, listed)
+    assert Counter((row.match_id, row.striker, row.bowler, row.reason) for row in found.collect()) == Counter(
+        [(1, 1, 2, None), (None, 1, 2, "match"), (5, 1, 2, "match"), (1, 3, 2, "striker"), (1, 1, 3, "bowler"), (1, None, 3, "bowler")]
+    )
